@@ -16,6 +16,11 @@ a burst where a third of all rows share one arrival second is split evenly):
 
 The per-bucket table has one row per bucket, so its broadcast is bounded by
 the bucket count, not by the data.
+
+Steps 1 and 3 must see the same buckets. Two range shuffles of the same rows
+may sample different bounds, so the bucketed rows are checkpointed once into
+the cluster's checkpoint folder; both steps read that copy, and a lost
+executor re-reads it instead of re-sampling.
 """
 
 from __future__ import annotations
@@ -25,6 +30,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.session import ensure_checkpoint_dir
+
 BUCKET = "_arrival_bucket"
 
 
@@ -37,9 +44,14 @@ def _bucket_count(df: DataFrame, buckets: int | None) -> int:
 def with_arrival_buckets(
     df: DataFrame, order: Sequence[str], buckets: int | None = None
 ) -> DataFrame:
-    """Add ``_arrival_bucket``: contiguous, ordered slices of the arrival order."""
+    """Add ``_arrival_bucket``: contiguous, ordered slices of the arrival order.
+
+    The result is checkpointed (eagerly), so every later use sees the same buckets.
+    """
     n = _bucket_count(df, buckets)
-    return df.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    bucketed = df.repartitionByRange(n, *order).withColumn(BUCKET, F.spark_partition_id())
+    return bucketed.checkpoint(eager=True)
 
 
 def _before(order: Sequence[str], *partition: str) -> Window:
@@ -103,3 +115,33 @@ def with_running_count(
         .withColumn(out_col, (F.col("_earlier_rows") + F.col("_within_rank")).cast("bigint"))
         .drop("_within_rank", "_earlier_rows", BUCKET)
     )
+
+
+def with_arrival_prefix(
+    df: DataFrame,
+    order: Sequence[str],
+    value: Column,
+    max_col: str,
+    rank_col: str,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Add both the prior max of ``value`` and the 1-based arrival position, in one pass."""
+    b = with_arrival_buckets(df.withColumn("_v", value), order, buckets)
+    per_bucket = b.groupBy(BUCKET).agg(
+        F.max("_v").alias("_bucket_max"), F.count(F.lit(1)).alias("_bucket_rows")
+    )
+    earlier = per_bucket.select(
+        BUCKET,
+        F.max("_bucket_max").over(_before([BUCKET])).alias("_earlier_max"),
+        F.coalesce(F.sum("_bucket_rows").over(_before([BUCKET])), F.lit(0)).alias("_earlier_rows"),
+    )
+    inside = Window.partitionBy(BUCKET).orderBy(*order)
+    within = b.withColumn("_within_max", F.max("_v").over(_before(order, BUCKET))).withColumn(
+        "_within_rank", F.row_number().over(inside)
+    )
+    return (
+        within.join(F.broadcast(earlier), BUCKET)
+        .withColumn(max_col, F.greatest("_within_max", "_earlier_max"))
+        .withColumn(rank_col, (F.col("_earlier_rows") + F.col("_within_rank")).cast("bigint"))
+        .drop("_v", "_within_max", "_earlier_max", "_within_rank", "_earlier_rows", BUCKET)
+    )

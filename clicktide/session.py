@@ -38,6 +38,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make ``DataFrame.checkpoint()`` write under :func:`checkpoint_root`."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    sc.setCheckpointDir(checkpoint_root(spark))
+    return sc.getCheckpointDir()
+
+
 def fresh_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name under the checkpoint root for ``purpose``."""
     return f"{checkpoint_root(spark)}/clicktide/{purpose}-{uuid.uuid4().hex[:12]}"
