@@ -19,6 +19,13 @@ BEHAVIOR_COLUMNS = ["line_id", "user_id", "item_id", "category_id", "behavior",
 ACCESS_COLUMNS = ["line_id", "ip", "user_id", "event_time", "method", "url"]
 REJECT_COLUMNS = [*LINE_COLUMNS, "reason"]
 PARSED = "_parsed"
+# Source files are named <feed>/YYYYMMDD/HH/<node>; the hour folder is the arrival unit.
+HOUR_FOLDER = r"^(.*/[0-9]{8}/[0-9]{2})/"
+
+
+def hour_folder(file_name: Column) -> Column:
+    """The hour folder (``<feed>/YYYYMMDD/HH``) a line's file belongs to."""
+    return F.regexp_extract(file_name, HOUR_FOLDER, 1)
 
 
 def _parsed(lines: DataFrame, parser: Column, strict: bool) -> DataFrame:

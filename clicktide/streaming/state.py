@@ -1,0 +1,41 @@
+"""Closing windows at the end of a bounded run, from the stream's own state.
+
+An append-mode windowed aggregation emits a window once the watermark passes
+its end, so when a bounded input stops, the newest windows are still held in
+the state store. Spark's state data source reads that state as a table: the
+windows still open and their partial aggregates, at the last committed batch.
+Emitting them "closes all windows at end of input" without feeding a fake
+far-future row through the stream, and without touching the checkpoint, so
+the stream can later resume and close the same windows for real.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+def open_windows(spark: SparkSession, checkpoint: str, key_names: list[str], operator_id: int = 0) -> DataFrame:
+    """Rows of the aggregation state: ``window_end`` (epoch ms), the other keys, the values.
+
+    ``key_names`` names the grouping keys after the window, in grouping order.
+    """
+    state = (
+        spark.read.format("statestore")
+        .option("operatorId", operator_id)
+        .load(checkpoint)
+    )
+    key_fields = state.schema["key"].dataType.fieldNames()
+    value_fields = state.schema["value"].dataType.fieldNames()
+    renamed = [F.col(f"key.{k}").alias(n) for k, n in zip(key_fields[1:], key_names)]
+    return state.select(
+        F.unix_millis(F.col(f"key.{key_fields[0]}.end")).alias("window_end"),
+        *renamed,
+        *[F.col(f"value.{v}").alias(v) for v in value_fields],
+    )
+
+
+def key_width(spark: SparkSession, checkpoint: str, operator_id: int) -> int:
+    """Number of grouping keys (the window included) of a stateful operator."""
+    state = spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)
+    return len(state.schema["key"].dataType.fieldNames())
