@@ -29,6 +29,7 @@ from clicktide.operators.lateness import (
     fan_out_runs,
 )
 from clicktide.operators.reports import leaderboards
+from clicktide.operators.topn import top_n
 from clicktide.plans.behavior import ITEM_SLIDE, ITEM_WINDOW, views
 from clicktide.plans.requests import PAGE_SLIDE, PAGE_WINDOW, event_second, is_get, rank_urls
 from clicktide.sources.tables import page_requests, user_behavior
@@ -224,6 +225,30 @@ def counted_gets(spark: SparkSession, base_dir: str, statuses: tuple[str, ...])
     return status_counts(rows, F.col("t"), F.col("wm"), ["url"], statuses, PAGE_WINDOW, PAGE_SLIDE, LATENESS)
 
 
+def first_and_final_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """``ranking, window_end, rk, url, cnt`` for both published rankings, from one pass.
+
+    One fan-out yields both counts per window and URL (on-time GETs for the
+    first ranking, on-time plus late for the final one); both rankings come
+    from one top-N over (ranking, window).
+    """
+    rows = get_requests_with_watermark(spark, base_dir, ["url"]).select("url", "t", "wm")
+    runs = status_runs(rows, F.col("t"), F.col("wm"), ["url"], PAGE_WINDOW, PAGE_SLIDE, LATENESS)
+    runs = runs.where(F.col("status") != EXPIRED)
+    per_window = fan_out_runs(runs, PAGE_SLIDE).groupBy("window_end", "url").agg(
+        F.sum(F.when(F.col("status") == ON_TIME, F.col("n")).otherwise(0)).cast("bigint").alias("first"),
+        F.sum("n").cast("bigint").alias("final"),
+    )
+    both = per_window.select(
+        "window_end", "url", F.explode(F.array(
+            F.struct(F.lit("first").alias("ranking"), F.col("first").alias("cnt")),
+            F.struct(F.lit("final").alias("ranking"), F.col("final").alias("cnt")),
+        )).alias("_c")
+    ).select("window_end", "url", "_c.ranking", "_c.cnt").where(F.col("cnt") > 0)
+    ranked = top_n(both, ["ranking", "window_end"], [F.desc("cnt"), F.asc("url")], 5)
+    return ranked.select("ranking", "window_end", "rk", "url", "cnt")
+
+
 def page_counts_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest GET count per window and URL once late rows within the allowance are added."""
     return counted_gets(spark, base_dir, (ON_TIME, LATE)).select("window_end", "url", "cnt")
@@ -241,9 +266,11 @@ def hot_pages_final(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def ranking_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retractions and additions turning the first published URL ranking into the final one."""
-    diff = table_diff(
-        hot_pages_first(spark, base_dir), hot_pages_final(spark, base_dir), ["window_end", "rk"], ["url", "cnt"]
-    )
+    both = first_and_final_rankings(spark, base_dir)
+    cols = ["window_end", "rk", "url", "cnt"]
+    first = both.where(F.col("ranking") == "first").select(*cols)
+    final = both.where(F.col("ranking") == "final").select(*cols)
+    diff = table_diff(first, final, ["window_end", "rk"], ["url", "cnt"])
     return diff.select("window_end", "rk", "url", "cnt", "is_add")
 
 
