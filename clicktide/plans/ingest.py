@@ -27,7 +27,7 @@ fields AS (
   SELECT *, trim(parts[1], ' ' || chr(9) || chr(13)) AS f0, trim(parts[2], ' ' || chr(9) || chr(13)) AS f1,
          trim(parts[3], ' ' || chr(9) || chr(13)) AS f2, trim(parts[5], ' ' || chr(9) || chr(13)) AS f4
   FROM split),
-judged AS (
+checked AS (
   SELECT *, CASE
     WHEN regexp_full_match(line, '\s*') THEN 'empty'
     WHEN len(parts) < 5 THEN 'too_few_fields'
@@ -47,11 +47,11 @@ BEHAVIOR_INGEST_SQL = _BEHAVIOR_PARSE_CTE + """
 SELECT line_id, CAST(f0 AS BIGINT) AS user_id, CAST(f1 AS BIGINT) AS item_id,
        CAST(f2 AS INTEGER) AS category_id, parts[4] AS behavior, CAST(f4 AS BIGINT) AS ts,
        make_timestamp(CAST(f4 AS BIGINT) * 1000000) AS event_time
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 """
 
 BEHAVIOR_REJECTS_SQL = _BEHAVIOR_PARSE_CTE + """
-SELECT line_id, file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT line_id, file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
 _ACCESS_PARSE_CTE = r"""
@@ -67,7 +67,7 @@ timed AS (
               * (CAST(substr(toks[5], 2, 2) AS INTEGER) * 3600 + CAST(substr(toks[5], 4, 2) AS INTEGER) * 60)
     END AS offset_s
   FROM split),
-judged AS (
+checked AS (
   SELECT *, CASE
     WHEN regexp_full_match(line, '\s*') THEN 'empty'
     WHEN len(toks) < 7 THEN 'too_few_tokens'
@@ -81,24 +81,24 @@ ACCESS_LOG_INGEST_SQL = _ACCESS_PARSE_CTE + """
 SELECT line_id, toks[1] AS ip, toks[2] AS user_id,
        make_timestamp((epoch_us(local_time) // 1000000 - offset_s) * 1000000) AS event_time,
        toks[6] AS method, toks[7] AS url
-FROM judged WHERE reason IS NULL
+FROM checked WHERE reason IS NULL
 """
 
 ACCESS_LOG_REJECTS_SQL = _ACCESS_PARSE_CTE + """
-SELECT line_id, file_name, line_no, line, reason FROM judged WHERE reason IS NOT NULL
+SELECT line_id, file_name, line_no, line, reason FROM checked WHERE reason IS NOT NULL
 """
 
 INGEST_FILE_SUMMARY_SQL = (
-    "WITH behavior_judged AS (" + _BEHAVIOR_PARSE_CTE + " SELECT file_name, line_no, reason FROM judged), "
-    "access_judged AS (" + _ACCESS_PARSE_CTE + " SELECT file_name, line_no, reason FROM judged) "
+    "WITH behavior_checked AS (" + _BEHAVIOR_PARSE_CTE + " SELECT file_name, line_no, reason FROM checked), "
+    "access_checked AS (" + _ACCESS_PARSE_CTE + " SELECT file_name, line_no, reason FROM checked) "
     """
 SELECT 'behavior' AS source, file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected, max(line_no) AS max_line_no
-FROM behavior_judged GROUP BY file_name
+FROM behavior_checked GROUP BY file_name
 UNION ALL
 SELECT 'access' AS source, file_name, count(*) AS lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
        count(*) FILTER (WHERE reason IS NOT NULL) AS rejected, max(line_no) AS max_line_no
-FROM access_judged GROUP BY file_name
+FROM access_checked GROUP BY file_name
 """
 )
 
