@@ -10,8 +10,9 @@ null for the first row). For each of its windows with end ``e``:
 
 The windows of a row form a contiguous run of window indices, and each status
 covers a contiguous sub-run, so instead of expanding every row into all its
-windows the rows are counted per (key, first index, last index) and only those
-groups are fanned out - the pane idea applied to per-row ranges.
+windows the rows are counted per (key, status, first index, last index) and
+those runs are summed per window with the change-point sum of
+:func:`clicktide.operators.windows.run_totals`.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clicktide.operators.windows import INDEX, run_segments, run_totals
+
 ON_TIME = "on_time"
 LATE = "late"
 EXPIRED = "expired"
@@ -58,11 +61,26 @@ def status_runs(
     return runs.groupBy(*keys, "_run.status", "_run.lo", "_run.hi").agg(F.count(F.lit(1)).alias("n"))
 
 
-def fan_out_runs(runs: DataFrame, slide: int) -> DataFrame:
-    """Expand each run into one row per window: adds ``window_end`` (epoch ms)."""
-    rest = [c for c in runs.columns if c not in ("lo", "hi")]
-    exploded = runs.select(*rest, F.explode(F.sequence("lo", "hi")).alias("_index"))
-    return exploded.select(*rest, (F.col("_index") * F.lit(slide * 1000)).alias("window_end"))
+def window_totals(runs: DataFrame, keys: Sequence[str], values: Sequence[str], size: int, slide: int) -> DataFrame:
+    """``window_end, keys, values``: sums of ``values`` over the runs covering each window."""
+    totals = run_totals(runs, keys, values, size // slide)
+    return totals.select((F.col(INDEX) * F.lit(slide * 1000)).alias("window_end"), *keys, *values)
+
+
+def status_segments(
+    rows: DataFrame,
+    t: Column,
+    wm: Column,
+    keys: Sequence[str],
+    statuses: Sequence[str],
+    size: int,
+    slide: int,
+    lateness: int,
+    count_col: str = "cnt",
+) -> DataFrame:
+    """Stretches of windows over which a key's count of rows with a status in ``statuses`` is constant."""
+    runs = status_runs(rows, t, wm, keys, size, slide, lateness).where(F.col("status").isin(*statuses))
+    return run_segments(runs.withColumnRenamed("n", count_col), keys, [count_col], size // slide)
 
 
 def status_counts(
@@ -78,8 +96,7 @@ def status_counts(
 ) -> DataFrame:
     """``window_end, keys, count_col``: rows per window and key whose status is in ``statuses``."""
     runs = status_runs(rows, t, wm, keys, size, slide, lateness).where(F.col("status").isin(*statuses))
-    per_window = fan_out_runs(runs.groupBy(*keys, "lo", "hi").agg(F.sum("n").alias("n")), slide)
-    return per_window.groupBy("window_end", *keys).agg(F.sum("n").cast("bigint").alias(count_col))
+    return window_totals(runs.withColumnRenamed("n", count_col), keys, [count_col], size, slide)
 
 
 def status_per_window(rows: DataFrame, t: Column, wm: Column, size: int, slide: int, lateness: int) -> DataFrame:

@@ -1,30 +1,43 @@
 """Keyed counts over tumbling and sliding event-time windows.
 
-Sliding windows use panes: rows are first counted per slide-wide pane and key
-(a partial-then-final aggregation, so a hot key is combined map-side), and
-only the pane counts are fanned out to the ``size / slide`` windows that
-contain each pane. For the 10 min / 5 s windows of the page analyses this
-replaces a 120-fold expansion of every row by a fan-out of far fewer pane
-rows. A row at epoch second ``t`` lies in windows with end
-``e = (floor(t / slide) + i) * slide`` for ``i = 1 .. size / slide``.
+A window is named by its index ``i``: it is ``[(i - k) * slide, i * slide)``
+with ``k = size / slide``, so a row at epoch second ``t`` lies in the ``k``
+windows ``floor(t / slide) + 1 .. floor(t / slide) + k``.
+
+Sliding counts never expand every row into its ``k`` windows. Rows are first
+counted per slide-wide pane and key (a partial-then-final aggregation, so a hot
+key is combined map-side). Each pane covers one contiguous run of window
+indices, and so does every lateness status of a row (see
+:mod:`clicktide.operators.lateness`). A run is turned into two change points,
+``+n`` where it starts and ``-n`` after it ends; the change points are summed
+per (time bucket, key, index) - again partial-then-final - and a running sum
+per (time bucket, key) gives the count on each stretch of windows where it is
+constant. Only those stretches are expanded to one row per window.
+
+Buckets are ``bucket_span`` window indices wide (one window length by
+default), so a run touches at most two buckets, and a (bucket, key) group holds
+at most ``bucket_span + 1`` change points however hot the key is: no task ever
+holds a key's whole history, and parallelism grows with time span and key
+count alike.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import to_millis, tumbling_end, window_index
+from clicktide.operators.topn import top_n
 
 PANE = "_pane"
 PANE_ROWS = "_pane_rows"
-END_INDEX = "_end_index"
-
-
-def _names(cols: Sequence[str | Column]) -> list[Column]:
-    return [F.col(c) if isinstance(c, str) else c for c in cols]
+BUCKET = "_bucket"
+INDEX = "_index"
+AT = "_at"
+UNTIL = "_until"
+PRESENT = "_present"
 
 
 def windows_per_row(size: int, slide: int) -> int:
@@ -33,14 +46,125 @@ def windows_per_row(size: int, slide: int) -> int:
     return size // slide
 
 
-def pane_fan_out(panes: DataFrame, size: int, slide: int) -> DataFrame:
-    """Replace column ``_pane`` by ``_end_index``, one row per window holding the pane."""
+def run_segments(
+    runs: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    bucket_span: int,
+    lo: str = "lo",
+    hi: str = "hi",
+) -> DataFrame:
+    """Stretches of window indices where the per-key sums of ``values`` are constant.
+
+    ``runs`` has one row per run of window indices ``[lo, hi]`` (inclusive)
+    carrying additive ``values``. Returns ``_bucket, keys, _at, _until, values``:
+    for every index ``_at <= i < _until`` the sum over the key's runs covering
+    ``i`` equals ``values``. Stretches where every value is zero are left out;
+    stretches never cross a bucket boundary.
+    """
+    width = F.lit(bucket_span)
+    b = F.col(BUCKET)
+    per_bucket = runs.select(
+        *keys,
+        F.col(lo).alias(lo),
+        F.col(hi).alias(hi),
+        *[F.col(v) for v in values],
+        F.explode(F.sequence(F.floor(F.col(lo) / width), F.floor(F.col(hi) / width))).alias(BUCKET),
+    )
+    bucket_end = (b + 1) * width
+    enter = F.struct(F.greatest(F.col(lo), b * width).alias(AT), *[F.col(v).alias(v) for v in values])
+    leave = F.struct((F.col(hi) + 1).alias(AT), *[(-F.col(v)).alias(v) for v in values])
+    points = per_bucket.select(BUCKET, *keys, F.explode(F.array(enter, leave)).alias("_p"))
+    points = points.select(BUCKET, *keys, "_p.*").where(F.col(AT) < bucket_end)
+    # Change points meeting at one index are combined map-side before the shuffle.
+    summed = points.groupBy(BUCKET, *keys, AT).agg(*[F.sum(v).alias(v) for v in values])
+    order = Window.partitionBy(BUCKET, *keys).orderBy(AT)
+    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = summed.select(
+        BUCKET,
+        *keys,
+        AT,
+        F.coalesce(F.lead(AT).over(order), bucket_end).alias(UNTIL),
+        *[F.sum(v).over(upto).alias(v) for v in values],
+    )
+    nonzero = None
+    for v in values:
+        cond = F.col(v) != 0
+        nonzero = cond if nonzero is None else nonzero | cond
+    return levels.where(nonzero)
+
+
+def expand_segments(segments: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """One row per window index of every stretch: ``_index, keys, values``."""
+    return segments.select(
+        F.explode(F.sequence(F.col(AT), F.col(UNTIL) - 1)).alias(INDEX), *keys, *values
+    )
+
+
+def run_totals(
+    runs: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    bucket_span: int,
+    lo: str = "lo",
+    hi: str = "hi",
+) -> DataFrame:
+    """``_index, keys, values``: per window index and key, the sums over covering runs (nonzero only)."""
+    return expand_segments(run_segments(runs, keys, values, bucket_span, lo, hi), keys, values)
+
+
+def _pane_runs(panes: DataFrame, k: int, others: Sequence[str]) -> DataFrame:
+    return panes.select(*others, (F.col(PANE) + 1).alias("lo"), (F.col(PANE) + k).alias("hi"))
+
+
+def sliding_segments(
+    df: DataFrame, seconds: Column, keys: Sequence[str], size: int, slide: int, count_col: str = "cnt"
+) -> DataFrame:
+    """Stretches of constant row count per key: ``_bucket, keys, _at, _until, count_col``."""
+    k = windows_per_row(size, slide)
+    panes = df.groupBy(window_index(seconds, slide).alias(PANE), *keys).agg(
+        F.count(F.lit(1)).alias(PANE_ROWS)
+    )
+    segments = run_segments(_pane_runs(panes, k, [*keys, PANE_ROWS]), keys, [PANE_ROWS], k)
+    return segments.withColumnRenamed(PANE_ROWS, count_col)
+
+
+def sliding_distinct_segments(
+    df: DataFrame,
+    seconds: Column,
+    keys: Sequence[str],
+    distinct_col: str,
+    size: int,
+    slide: int,
+    distinct_name: str,
+    count_col: str = "cnt",
+) -> DataFrame:
+    """Stretches of constant distinct and row counts per key.
+
+    Two levels of the same change-point sum. First, per (key, value), the
+    stretches of windows in which the value occurs at all, with its row count.
+    Those stretches do not overlap, so second, per key, each stretch adds 1 to
+    the distinct count and its row count to the total on every window it
+    covers. Neither level holds a window's whole set of values in one group.
+    """
     k = windows_per_row(size, slide)
-    others = [c for c in panes.columns if c != PANE]
-    return panes.select(
-        *others,
-        F.explode(F.sequence(F.col(PANE) + 1, F.col(PANE) + F.lit(k))).alias(END_INDEX),
+    panes = df.groupBy(window_index(seconds, slide).alias(PANE), *keys, F.col(distinct_col)).agg(
+        F.count(F.lit(1)).alias(PANE_ROWS)
+    )
+    per_value = run_segments(
+        _pane_runs(panes, k, [*keys, distinct_col, PANE_ROWS]), [*keys, distinct_col], [PANE_ROWS], k
+    )
+    stretches = per_value.select(
+        *keys, F.col(AT).alias("lo"), (F.col(UNTIL) - 1).alias("hi"), F.lit(1).cast("bigint").alias(PRESENT), PANE_ROWS
     )
+    segments = run_segments(stretches, keys, [PRESENT, PANE_ROWS], k)
+    return segments.withColumnRenamed(PRESENT, distinct_name).withColumnRenamed(PANE_ROWS, count_col)
+
+
+def segments_to_windows(segments: DataFrame, keys: Sequence[str], values: Sequence[str], slide: int) -> DataFrame:
+    """``window_end`` (epoch ms), keys and values: one row per window of every stretch."""
+    rows = expand_segments(segments, keys, values)
+    return rows.select(to_millis(F.col(INDEX) * F.lit(slide)).alias("window_end"), *keys, *values)
 
 
 def sliding_counts(
@@ -56,13 +180,8 @@ def sliding_counts(
     Returns ``window_end`` (epoch ms), the keys and ``count_col``; only windows
     and keys with at least one row appear.
     """
-    panes = df.groupBy(window_index(seconds, slide).alias(PANE), *_names(keys)).agg(
-        F.count(F.lit(1)).alias(PANE_ROWS)
-    )
-    fanned = pane_fan_out(panes, size, slide)
-    return fanned.groupBy(
-        to_millis(F.col(END_INDEX) * F.lit(slide)).alias("window_end"), *_names(keys)
-    ).agg(F.sum(PANE_ROWS).alias(count_col))
+    segments = sliding_segments(df, seconds, keys, size, slide, count_col)
+    return segments_to_windows(segments, keys, [count_col], slide)
 
 
 def sliding_distinct_counts(
@@ -75,23 +194,32 @@ def sliding_distinct_counts(
     distinct_name: str,
     count_col: str = "cnt",
 ) -> DataFrame:
-    """Exact distinct ``distinct_col`` and row count per key and sliding window.
+    """Exact distinct ``distinct_col`` and row count per key and sliding window."""
+    segments = sliding_distinct_segments(df, seconds, keys, distinct_col, size, slide, distinct_name, count_col)
+    return segments_to_windows(segments, keys, [distinct_name, count_col], slide)
+
+
+def ranked_windows(
+    segments: DataFrame,
+    keys: Sequence[str],
+    values: Sequence[str],
+    order_cols: Sequence[Column],
+    n: int,
+    slide: int,
+    groups: Sequence[str] = (),
+    rank_col: str = "rk",
+) -> DataFrame:
+    """Top ``n`` keys per window (and ``groups``) from stretches of constant counts.
 
-    Rows are reduced to one per pane, key and distinct value before the fan-out,
-    so a visitor repeating inside a pane costs one row. The final distinct count
-    is planned by Spark as a two-level aggregation that shuffles on
-    (window, key, value) first, so no task holds a whole window's set.
+    ``order_cols`` must end with the keys so the order is total. Stretches are
+    expanded where they are partitioned, by (bucket, key); the ranking keeps
+    at most ``n`` rows per window in every task before the shuffle on the
+    window (``WindowGroupLimit``).
     """
-    panes = df.groupBy(
-        window_index(seconds, slide).alias(PANE), *_names(keys), F.col(distinct_col)
-    ).agg(F.count(F.lit(1)).alias(PANE_ROWS))
-    fanned = pane_fan_out(panes, size, slide)
-    return fanned.groupBy(
-        to_millis(F.col(END_INDEX) * F.lit(slide)).alias("window_end"), *_names(keys)
-    ).agg(
-        F.count_distinct(distinct_col).alias(distinct_name),
-        F.sum(PANE_ROWS).alias(count_col),
+    rows = expand_segments(segments, [*groups, *keys], values).select(
+        *groups, to_millis(F.col(INDEX) * F.lit(slide)).alias("window_end"), *keys, *values
     )
+    return top_n(rows, [*groups, "window_end"], order_cols, n, rank_col)
 
 
 def tumbling_window_end(seconds: Column, size: int) -> Column:

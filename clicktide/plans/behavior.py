@@ -19,8 +19,11 @@ from clicktide.operators.reports import leaderboards
 from clicktide.operators.sketches import approx_distinct, heavy_hitters
 from clicktide.operators.topn import top_n
 from clicktide.operators.windows import (
-    sliding_counts,
+    ranked_windows,
+    segments_to_windows,
     sliding_distinct_counts,
+    sliding_distinct_segments,
+    sliding_segments,
     tumbling_window_end,
 )
 from clicktide.sources.tables import user_behavior
@@ -98,25 +101,25 @@ FROM counts QUALIFY rk <= 5
 """
 
 
-def item_window_counts(events: DataFrame, size: int = ITEM_WINDOW, slide: int = ITEM_SLIDE) -> DataFrame:
-    """``window_end, item_id, cnt``: views per item in every sliding window."""
-    return sliding_counts(views(events), F.col("ts"), ["item_id"], size, slide)
+def item_segments(events: DataFrame, size: int = ITEM_WINDOW, slide: int = ITEM_SLIDE) -> DataFrame:
+    """Stretches of windows over which an item's view count ``cnt`` is constant."""
+    return sliding_segments(views(events), F.col("ts"), ["item_id"], size, slide)
 
 
-def rank_items(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+def rank_items(segments: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` items per window by views, ties broken by the smaller item id."""
-    ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("item_id")], n)
+    ranked = ranked_windows(segments, ["item_id"], ["cnt"], [F.desc("cnt"), F.asc("item_id")], n, ITEM_SLIDE)
     return ranked.select("window_end", "rk", "item_id", "cnt")
 
 
 def item_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Views per item in every 1 h window sliding every 5 min."""
-    return item_window_counts(user_behavior(spark, base_dir))
+    return segments_to_windows(item_segments(user_behavior(spark, base_dir)), ["item_id"], ["cnt"], ITEM_SLIDE)
 
 
 def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 most viewed items per 1 h window sliding every 5 min."""
-    return rank_items(item_window_counts(user_behavior(spark, base_dir)))
+    return rank_items(item_segments(user_behavior(spark, base_dir)))
 
 
 HOT_ITEMS_REPORT_SQL = f"""
@@ -143,7 +146,7 @@ HOT_ITEMS_DEDUPED_SQL = HOT_ITEMS_SQL.replace(
 
 def hot_items_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 items per sliding window after removing redelivered events."""
-    return rank_items(item_window_counts(dedup_events(user_behavior(spark, base_dir))))
+    return rank_items(item_segments(dedup_events(user_behavior(spark, base_dir))))
 
 
 HOT_CATEGORIES_SQL = """
@@ -161,8 +164,10 @@ FROM counts QUALIFY rk <= 5
 def hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 most viewed categories per 1 h window sliding every 5 min (each row's own category)."""
     ev = views(user_behavior(spark, base_dir)).where(F.col("category_id").isNotNull())
-    counts = sliding_counts(ev, F.col("ts"), ["category_id"], ITEM_WINDOW, ITEM_SLIDE)
-    ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("category_id")], TOP_N)
+    segments = sliding_segments(ev, F.col("ts"), ["category_id"], ITEM_WINDOW, ITEM_SLIDE)
+    ranked = ranked_windows(
+        segments, ["category_id"], ["cnt"], [F.desc("cnt"), F.asc("category_id")], TOP_N, ITEM_SLIDE
+    )
     return ranked.select("window_end", "rk", "category_id", "cnt")
 
 
@@ -183,11 +188,12 @@ FROM counts QUALIFY rk <= 5
 def hot_items_by_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 items per sliding window by exact distinct viewers, then views."""
     ev = views(user_behavior(spark, base_dir))
-    counts = sliding_distinct_counts(
+    segments = sliding_distinct_segments(
         ev, F.col("ts"), ["item_id"], "user_id", ITEM_WINDOW, ITEM_SLIDE, "visitors"
     )
-    ranked = top_n(
-        counts, ["window_end"], [F.desc("visitors"), F.desc("cnt"), F.asc("item_id")], TOP_N
+    ranked = ranked_windows(
+        segments, ["item_id"], ["visitors", "cnt"], [F.desc("visitors"), F.desc("cnt"), F.asc("item_id")],
+        TOP_N, ITEM_SLIDE,
     )
     return ranked.select("window_end", "rk", "item_id", "visitors", "cnt")
 

@@ -23,14 +23,14 @@ from clicktide.operators.lateness import (
     EXPIRED,
     LATE,
     ON_TIME,
-    status_counts,
     status_per_window,
     status_runs,
-    fan_out_runs,
+    status_segments,
+    window_totals,
 )
 from clicktide.operators.reports import leaderboards
-from clicktide.operators.topn import top_n
 from clicktide.plans.behavior import ITEM_SLIDE, ITEM_WINDOW, views
+from clicktide.operators.windows import AT, BUCKET, UNTIL, ranked_windows, run_segments, segments_to_windows
 from clicktide.plans.requests import PAGE_SLIDE, PAGE_WINDOW, event_second, is_get, rank_urls
 from clicktide.sources.tables import page_requests, user_behavior
 
@@ -219,49 +219,51 @@ FROM final_rank GROUP BY window_end
 """
 
 
-def counted_gets(spark: SparkSession, base_dir: str, statuses: tuple[str, ...]) -> DataFrame:
-    """``window_end, url, cnt``: GETs per window and URL with a status in ``statuses``."""
+def counted_get_segments(spark: SparkSession, base_dir: str, statuses: tuple[str, ...]) -> DataFrame:
+    """Stretches of windows over which a URL's count of GETs with a status in ``statuses`` is constant."""
     rows = get_requests_with_watermark(spark, base_dir, ["url"]).select("url", "t", "wm")
-    return status_counts(rows, F.col("t"), F.col("wm"), ["url"], statuses, PAGE_WINDOW, PAGE_SLIDE, LATENESS)
+    return status_segments(rows, F.col("t"), F.col("wm"), ["url"], statuses, PAGE_WINDOW, PAGE_SLIDE, LATENESS)
 
 
 def first_and_final_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
     """``ranking, window_end, rk, url, cnt`` for both published rankings, from one pass.
 
-    One fan-out yields both counts per window and URL (on-time GETs for the
-    first ranking, on-time plus late for the final one); both rankings come
-    from one top-N over (ranking, window).
+    One change-point sum yields both counts per URL and stretch of windows
+    (on-time GETs for the first ranking, on-time plus late for the final one);
+    both rankings come from one top-N over (ranking, window).
     """
     rows = get_requests_with_watermark(spark, base_dir, ["url"]).select("url", "t", "wm")
     runs = status_runs(rows, F.col("t"), F.col("wm"), ["url"], PAGE_WINDOW, PAGE_SLIDE, LATENESS)
-    runs = runs.where(F.col("status") != EXPIRED)
-    per_window = fan_out_runs(runs, PAGE_SLIDE).groupBy("window_end", "url").agg(
-        F.sum(F.when(F.col("status") == ON_TIME, F.col("n")).otherwise(0)).cast("bigint").alias("first"),
-        F.sum("n").cast("bigint").alias("final"),
+    runs = runs.where(F.col("status") != EXPIRED).select(
+        "url", "lo", "hi",
+        F.when(F.col("status") == ON_TIME, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("first"),
+        F.col("n").cast("bigint").alias("final"),
     )
-    both = per_window.select(
-        "window_end", "url", F.explode(F.array(
+    segments = run_segments(runs, ["url"], ["first", "final"], PAGE_WINDOW // PAGE_SLIDE)
+    both = segments.select(
+        BUCKET, "url", AT, UNTIL, F.explode(F.array(
             F.struct(F.lit("first").alias("ranking"), F.col("first").alias("cnt")),
             F.struct(F.lit("final").alias("ranking"), F.col("final").alias("cnt")),
         )).alias("_c")
-    ).select("window_end", "url", "_c.ranking", "_c.cnt").where(F.col("cnt") > 0)
-    ranked = top_n(both, ["ranking", "window_end"], [F.desc("cnt"), F.asc("url")], 5)
+    ).select("_c.ranking", BUCKET, "url", AT, UNTIL, "_c.cnt").where(F.col("cnt") > 0)
+    ranked = ranked_windows(both, ["url"], ["cnt"], [F.desc("cnt"), F.asc("url")], 5, PAGE_SLIDE, groups=["ranking"])
     return ranked.select("ranking", "window_end", "rk", "url", "cnt")
 
 
 def page_counts_latest(spark: SparkSession, base_dir: str) -> DataFrame:
     """Latest GET count per window and URL once late rows within the allowance are added."""
-    return counted_gets(spark, base_dir, (ON_TIME, LATE)).select("window_end", "url", "cnt")
+    segments = counted_get_segments(spark, base_dir, (ON_TIME, LATE))
+    return segments_to_windows(segments, ["url"], ["cnt"], PAGE_SLIDE)
 
 
 def hot_pages_first(spark: SparkSession, base_dir: str) -> DataFrame:
     """The first top 5 URLs published per window: GETs on time when the window fired."""
-    return rank_urls(counted_gets(spark, base_dir, (ON_TIME,)))
+    return rank_urls(counted_get_segments(spark, base_dir, (ON_TIME,)))
 
 
 def hot_pages_final(spark: SparkSession, base_dir: str) -> DataFrame:
     """The final top 5 URLs per window, late GETs within the allowance included."""
-    return rank_urls(counted_gets(spark, base_dir, (ON_TIME, LATE)))
+    return rank_urls(counted_get_segments(spark, base_dir, (ON_TIME, LATE)))
 
 
 def ranking_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -291,11 +293,12 @@ def expired_requests_per_window(spark: SparkSession, base_dir: str) -> DataFrame
     """Per window: GETs on time, late, and lost after the lateness allowance."""
     rows = get_requests_with_watermark(spark, base_dir, []).select("t", "wm")
     runs = status_runs(rows, F.col("t"), F.col("wm"), [], PAGE_WINDOW, PAGE_SLIDE, LATENESS)
-    per_window = fan_out_runs(runs, PAGE_SLIDE)
-    return per_window.groupBy("window_end").agg(
-        *[F.sum(F.when(F.col("status") == s, F.col("n")).otherwise(0)).cast("bigint").alias(s)
-          for s in (ON_TIME, LATE, EXPIRED)]
+    runs = runs.select(
+        "lo", "hi",
+        *[F.when(F.col("status") == s, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias(s)
+          for s in (ON_TIME, LATE, EXPIRED)],
     )
+    return window_totals(runs, [], [ON_TIME, LATE, EXPIRED], PAGE_WINDOW, PAGE_SLIDE)
 
 
 # --------------------------------------------------------------------------- behaviour feed

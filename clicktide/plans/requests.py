@@ -14,8 +14,13 @@ from pyspark.sql import functions as F
 from clicktide.functions.time import HOUR, seconds_of
 from clicktide.operators.dedup import first_arrival
 from clicktide.operators.sketches import approx_distinct
-from clicktide.operators.topn import top_n
-from clicktide.operators.windows import sliding_counts, sliding_distinct_counts, tumbling_window_end
+from clicktide.operators.windows import (
+    ranked_windows,
+    segments_to_windows,
+    sliding_distinct_segments,
+    sliding_segments,
+    tumbling_window_end,
+)
 from clicktide.sources.tables import page_requests
 
 # Page windows: 10 minutes sliding every 5 seconds; rankings keep the top 5.
@@ -70,25 +75,25 @@ FROM counts QUALIFY rk <= 5
 """
 
 
-def url_window_counts(requests: DataFrame, size: int = PAGE_WINDOW, slide: int = PAGE_SLIDE) -> DataFrame:
-    """``window_end, url, cnt``: GETs per URL in every sliding window."""
-    return sliding_counts(gets(requests), event_second(), ["url"], size, slide)
+def url_segments(requests: DataFrame, size: int = PAGE_WINDOW, slide: int = PAGE_SLIDE) -> DataFrame:
+    """Stretches of windows over which a URL's GET count ``cnt`` is constant."""
+    return sliding_segments(gets(requests), event_second(), ["url"], size, slide)
 
 
-def rank_urls(counts: DataFrame, n: int = TOP_N) -> DataFrame:
+def rank_urls(segments: DataFrame, n: int = TOP_N, slide: int = PAGE_SLIDE) -> DataFrame:
     """Top ``n`` URLs per window by count, ties broken by URL code points."""
-    ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("url")], n)
+    ranked = ranked_windows(segments, ["url"], ["cnt"], [F.desc("cnt"), F.asc("url")], n, slide)
     return ranked.select("window_end", "rk", "url", "cnt")
 
 
 def url_view_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """GETs per URL in every 10 min window sliding every 5 s."""
-    return url_window_counts(page_requests(spark, base_dir))
+    return segments_to_windows(url_segments(page_requests(spark, base_dir)), ["url"], ["cnt"], PAGE_SLIDE)
 
 
 def hot_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 URLs by GETs per 10 min window sliding every 5 s."""
-    return rank_urls(url_window_counts(page_requests(spark, base_dir)))
+    return rank_urls(url_segments(page_requests(spark, base_dir)))
 
 
 HOT_PAGES_DEDUPED_SQL = HOT_PAGES_SQL.replace(
@@ -98,7 +103,7 @@ HOT_PAGES_DEDUPED_SQL = HOT_PAGES_SQL.replace(
 
 def hot_pages_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 URLs per sliding window after removing redelivered requests."""
-    return rank_urls(url_window_counts(dedup_requests(page_requests(spark, base_dir))))
+    return rank_urls(url_segments(dedup_requests(page_requests(spark, base_dir))))
 
 
 HOT_IPS_SQL = """
@@ -116,8 +121,8 @@ FROM counts QUALIFY rk <= 5
 def hot_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 client addresses by requests (any method) per sliding window, with distinct URLs."""
     req = page_requests(spark, base_dir)
-    counts = sliding_distinct_counts(req, event_second(), ["ip"], "url", PAGE_WINDOW, PAGE_SLIDE, "urls")
-    ranked = top_n(counts, ["window_end"], [F.desc("cnt"), F.asc("ip")], TOP_N)
+    segments = sliding_distinct_segments(req, event_second(), ["ip"], "url", PAGE_WINDOW, PAGE_SLIDE, "urls")
+    ranked = ranked_windows(segments, ["ip"], ["cnt", "urls"], [F.desc("cnt"), F.asc("ip")], TOP_N, PAGE_SLIDE)
     return ranked.select("window_end", "rk", "ip", "cnt", "urls")
 
 

@@ -112,3 +112,62 @@ def test_empty_input_gives_empty_results(spark):
                            T.StructField("v", T.LongType())])
     empty = spark.createDataFrame([], schema)
     assert with_prior_max(empty, F.col("v"), ["arrival", "seq"], "m", buckets=2).count() == 0
+
+
+def test_run_totals_match_a_per_index_sum(spark):
+    from clicktide.operators.windows import run_totals
+
+    rng = random.Random(11)
+    rows = []
+    for _ in range(600):
+        lo = rng.randint(-30, 200)
+        hi = lo + rng.randint(0, 25)
+        key = rng.choice(["a", "b", "c", None])
+        rows.append((key, lo, hi, rng.randint(1, 4), rng.randint(0, 2)))
+    # Runs that end where another starts, and two that cancel out exactly on one index.
+    rows += [("a", 10, 19, 2, 0), ("a", 20, 29, 2, 0), ("d", 5, 5, 3, 0), ("d", 5, 5, -3, 0)]
+    df = spark.createDataFrame(rows, "k string, lo long, hi long, x long, y long")
+    got = run_totals(df, ["k"], ["x", "y"], bucket_span=12).toPandas()
+    want: dict[tuple, list[int]] = {}
+    for k, lo, hi, x, y in rows:
+        for i in range(lo, hi + 1):
+            cell = want.setdefault((k, i), [0, 0])
+            cell[0] += x
+            cell[1] += y
+    want = {key: tuple(v) for key, v in want.items() if v != [0, 0]}
+    have = {
+        (None if pd.isna(k) else k, int(i)): (int(x), int(y))
+        for k, i, x, y in zip(got["k"], got["_index"], got["x"], got["y"])
+    }
+    assert len(got) == len(have)
+    assert have == want
+
+    no_keys = run_totals(df, [], ["x"], bucket_span=7).toPandas()
+    per_index: dict[int, int] = {}
+    for _, lo, hi, x, _ in rows:
+        for i in range(lo, hi + 1):
+            per_index[i] = per_index.get(i, 0) + x
+    assert dict(zip(no_keys["_index"].astype(int), no_keys["x"].astype(int))) == {
+        i: v for i, v in per_index.items() if v
+    }
+
+
+def test_sliding_distinct_counts_match_brute_force(spark):
+    from clicktide.operators.windows import sliding_counts, sliding_distinct_counts
+
+    rng = random.Random(5)
+    # Repeated users in one pane, a hot key and seconds on window edges.
+    rows = [(rng.choice([1, 1, 1, 2, 3]), rng.randint(0, 6), rng.choice([0, 59, 60, 61, 119, 120]) + 60 * rng.randint(0, 20))
+            for _ in range(800)]
+    df = spark.createDataFrame(rows, "key long, user long, t long")
+    got = sliding_distinct_counts(df, F.col("t"), ["key"], "user", 300, 60, "users").toPandas()
+    counts = sliding_counts(df, F.col("t"), ["key"], 300, 60).toPandas()
+    want_users: dict[tuple, set] = {}
+    want_rows: dict[tuple, int] = {}
+    for key, user, t in rows:
+        for i in range(t // 60 + 1, t // 60 + 6):
+            want_users.setdefault((i * 60000, key), set()).add(user)
+            want_rows[(i * 60000, key)] = want_rows.get((i * 60000, key), 0) + 1
+    have = {(int(r.window_end), int(r.key)): (int(r.users), int(r.cnt)) for r in got.itertuples()}
+    assert have == {w: (len(u), want_rows[w]) for w, u in want_users.items()}
+    assert {(int(r.window_end), int(r.key)): int(r.cnt) for r in counts.itertuples()} == want_rows
