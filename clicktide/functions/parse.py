@@ -37,16 +37,26 @@ def _number_check(text: Column, type_name: str) -> Column:
     )
 
 
-def parse_behavior_line(line: Column) -> Column:
+def behavior_fields(line: Column) -> Column:
+    """The comma-separated fields of a behaviour line, empty ones kept."""
+    return F.split(line, ",", -1)
+
+
+def parse_behavior_line(line: Column, parts: Column | None = None) -> Column:
     """Parse ``user_id,item_id,category_id,behavior,ts[,...]``.
 
+    ``parts`` is :func:`behavior_fields` of the line; pass it as a column
+    computed once in an earlier projection so the split is not repeated for
+    every check and field.
+
     Fields 0, 1, 2 and 4 must be signed decimal integers after trimming spaces,
     tabs and carriage returns, fitting BIGINT (INT for the category). Field 3 is
     kept exactly as written. Extra fields are ignored. The first failing check
     names the reason: empty, too_few_fields, then bad_number / out_of_range for
     the first bad field in the order 0, 1, 2, 4.
     """
-    parts = F.split(line, ",", -1)
+    if parts is None:
+        parts = behavior_fields(line)
     user, item, category, ts = (_field(parts, i) for i in (0, 1, 2, 4))
     reason = F.coalesce(
         F.when(line.rlike(BLANK_LINE), F.lit("empty")),
@@ -92,14 +102,23 @@ def _tok(toks: Column, i: int) -> Column:
     return F.get(toks, i)
 
 
-def parse_access_line(line: Column) -> Column:
+def access_tokens(line: Column) -> Column:
+    """The tokens of an access-log line, split at every single space."""
+    return F.split(line, " ", -1)
+
+
+def parse_access_line(line: Column, toks: Column | None = None) -> Column:
     """Parse ``ip user - dd/MM/yyyy:HH:mm:ss +hhmm METHOD URL[ ...]``.
 
+    ``toks`` is :func:`access_tokens` of the line, best computed once in an
+    earlier projection.
+
     Tokens are split at every single space. Tokens 0, 1, 5 and 6 must be
     non-empty. The event time is the local time minus its zone offset. Reasons:
     empty, too_few_tokens, empty_token, bad_time.
     """
-    toks = F.split(line, " ", -1)
+    if toks is None:
+        toks = access_tokens(line)
     local = log_local_seconds(_tok(toks, 3))
     offset = _offset_seconds(_tok(toks, 4))
     reason = F.coalesce(

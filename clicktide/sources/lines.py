@@ -12,13 +12,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clicktide.functions.parse import parse_access_line, parse_behavior_line
+from clicktide.functions.parse import access_tokens, behavior_fields, parse_access_line, parse_behavior_line
 
 LINE_COLUMNS = ["line_id", "file_name", "line_no", "line"]
 BEHAVIOR_COLUMNS = ["line_id", "user_id", "item_id", "category_id", "behavior", "ts", "event_time"]
 ACCESS_COLUMNS = ["line_id", "ip", "user_id", "event_time", "method", "url"]
 REJECT_COLUMNS = [*LINE_COLUMNS, "reason"]
 PARSED = "_parsed"
+TOKENS = "_tokens"
 # Source files are named <feed>/YYYYMMDD/HH/<node>; the hour folder is the arrival unit.
 HOUR_FOLDER = r"^(.*/[0-9]{8}/[0-9]{2})/"
 
@@ -42,12 +43,16 @@ def _parsed(lines: DataFrame, parser: Column, strict: bool) -> DataFrame:
 
 def parse_behavior_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Line columns plus the parse struct (reason and typed behaviour fields)."""
-    return _parsed(lines, parse_behavior_line(F.col("line")), strict)
+    # The split is its own column, referenced by every check and field, so
+    # Catalyst keeps it in one projection and each line is split once.
+    staged = lines.withColumn(TOKENS, behavior_fields(F.col("line")))
+    return _parsed(staged, parse_behavior_line(F.col("line"), F.col(TOKENS)), strict).drop(TOKENS)
 
 
 def parse_access_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Line columns plus the parse struct (reason and typed request fields)."""
-    return _parsed(lines, parse_access_line(F.col("line")), strict)
+    staged = lines.withColumn(TOKENS, access_tokens(F.col("line")))
+    return _parsed(staged, parse_access_line(F.col("line"), F.col(TOKENS)), strict).drop(TOKENS)
 
 
 def accepted_behavior(parsed: DataFrame) -> DataFrame:
