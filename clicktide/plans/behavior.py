@@ -122,6 +122,42 @@ def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_items(item_segments(user_behavior(spark, base_dir)))
 
 
+# The hot items ranking as two SQL statements over registered views: a count
+# per item and hopping window, then the top 5 per window by row number.
+HOT_ITEMS_COUNT_STATEMENT = """
+SELECT item_id, count(item_id) AS cnt, unix_millis(window.end) AS window_end
+FROM {events}
+WHERE behavior = 'pv'
+GROUP BY item_id, window(et, '1 hour', '5 minutes')
+"""
+
+HOT_ITEMS_RANK_STATEMENT = """
+SELECT rk, item_id, cnt, window_end
+FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS BIGINT) AS rk
+  FROM {counts}) t
+WHERE t.rk <= 5
+"""
+
+HOT_ITEMS_SQL_SQL = f"""
+SELECT rk, item_id, cnt, window_end FROM ({HOT_ITEMS_SQL})
+"""
+
+
+def hot_items_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hot items written in SQL: ``rk, item_id, cnt, window_end`` per 1 h window sliding 5 min.
+
+    The behaviour feed is exposed as a view with an event-time column ``et``;
+    the counts are a second view. Both are passed to ``spark.sql`` as
+    DataFrame arguments, so no session-wide view name is taken.
+    """
+    events = user_behavior(spark, base_dir).select(
+        "item_id", "behavior", "ts", utc_timestamp(F.col("ts")).alias("et")
+    )
+    counts = spark.sql(HOT_ITEMS_COUNT_STATEMENT, events=events)
+    return spark.sql(HOT_ITEMS_RANK_STATEMENT, counts=counts)
+
+
 HOT_ITEMS_REPORT_SQL = f"""
 WITH hot AS ({HOT_ITEMS_SQL})
 SELECT window_end,
@@ -329,6 +365,43 @@ def unique_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# Salt keys of the explicit two-stage hourly counts.
+SALTS = 10
+
+PAGE_VIEWS_HOURLY_SALTED_SQL = PAGE_VIEWS_HOURLY_SQL
+UNIQUE_VISITORS_HOURLY_SALTED_SQL = UNIQUE_VISITORS_HOURLY_SQL
+
+
+def page_views_hourly_salted(spark: SparkSession, base_dir: str, salts: int = SALTS) -> DataFrame:
+    """Page views per hour counted in two explicit stages: per (hour, salt), then per hour.
+
+    The salt is a hash of the row key, so a retried task puts every row under
+    the same salt again and the result does not depend on it. Spark's partial
+    aggregation already combines a busy hour map-side; the explicit stages
+    spread the first shuffle of one hour over ``salts`` reducers.
+    """
+    ev = views(user_behavior(spark, base_dir))
+    salt = F.pmod(F.xxhash64("seq"), F.lit(salts)).alias("salt")
+    per_salt = ev.groupBy(tumbling_window_end(F.col("ts"), HOUR), salt).agg(F.count(F.lit(1)).alias("pv"))
+    return per_salt.groupBy("window_end").agg(F.sum("pv").cast("bigint").alias("pv"))
+
+
+def unique_visitors_hourly_salted(spark: SparkSession, base_dir: str, salts: int = SALTS) -> DataFrame:
+    """Exact hourly unique visitors from per-salt distinct counts.
+
+    The salt is a hash of the user, so each user falls under exactly one salt
+    of an hour and the per-salt distinct counts add up exactly. No task holds
+    an hour's whole set of users: the distinct step shuffles on (hour, salt,
+    user).
+    """
+    ev = views(user_behavior(spark, base_dir))
+    salt = F.pmod(F.xxhash64("user_id"), F.lit(salts)).alias("salt")
+    per_salt = ev.groupBy(tumbling_window_end(F.col("ts"), HOUR), salt).agg(
+        F.count_distinct("user_id").alias("uv")
+    )
+    return per_salt.groupBy("window_end").agg(F.sum("uv").cast("bigint").alias("uv"))
+
+
 def hourly_traffic(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly page views, exact unique visitors and views per visitor."""
     end = tumbling_end(F.col("ts"), HOUR)
