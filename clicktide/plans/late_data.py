@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from clicktide.functions.time import HOUR
 from clicktide.operators.arrival import with_arrival_prefix, with_prior_max, with_running_count
-from clicktide.operators.changelog import table_diff
+from clicktide.operators.changelog import tagged_diff
 from clicktide.operators.lateness import (
     EXPIRED,
     LATE,
@@ -269,10 +269,7 @@ def hot_pages_final(spark: SparkSession, base_dir: str) -> DataFrame:
 def ranking_changelog(spark: SparkSession, base_dir: str) -> DataFrame:
     """Retractions and additions turning the first published URL ranking into the final one."""
     both = first_and_final_rankings(spark, base_dir)
-    cols = ["window_end", "rk", "url", "cnt"]
-    first = both.where(F.col("ranking") == "first").select(*cols)
-    final = both.where(F.col("ranking") == "final").select(*cols)
-    diff = table_diff(first, final, ["window_end", "rk"], ["url", "cnt"])
+    diff = tagged_diff(both, "ranking", "first", "final", ["window_end", "rk"], ["url", "cnt"])
     return diff.select("window_end", "rk", "url", "cnt", "is_add")
 
 
