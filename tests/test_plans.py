@@ -22,3 +22,14 @@ def test_hot_pages_plan(spark, small_dir):
     assert "WindowGroupLimit" in text
     assert "EqualTo(method,GET)" in text
     assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_window_pairs_are_never_shuffled_before_the_limit(spark, small_dir):
+    # Stretches are expanded to windows after the last shuffle of the counts.
+    counts = plan(requests.url_view_counts(spark, small_dir))
+    assert counts.index("explode(sequence(_at") < counts.index("Exchange")
+    # In the ranking, the only shuffle above the expansion carries at most n rows per window and task.
+    ranked = plan(requests.hot_pages(spark, small_dir))
+    above = ranked[: ranked.index("explode(sequence(_at")]
+    assert above.count("Exchange") == 1
+    assert above.index("Exchange") < above.index("Partial")
