@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,11 +71,14 @@ def heavy_hitters(
     merged = summaries.groupBy("grp", "item").agg(
         F.sum("local_cnt").alias("est_cnt"), F.sum("local_rows").alias("rows")
     )
-    totals = merged.where(F.col("item").isNull()).select("grp", F.col("rows").alias("total_rows"))
-    items = merged.where(F.col("item").isNotNull()).select("grp", "item", "est_cnt")
-    # One row per group; the join strategy is left to adaptive execution.
-    return items.join(totals, "grp").where(
-        F.col("est_cnt") >= F.lit(support - error) * F.col("total_rows")
+    # The group's exact row total rides on its item-less row; a window over the
+    # group (at most tasks / error rows) attaches it to every item, so the
+    # summaries are computed once rather than once per branch of a join.
+    total = F.sum(F.when(F.col("item").isNull(), F.col("rows"))).over(Window.partitionBy("grp"))
+    return (
+        merged.withColumn("total_rows", total)
+        .where(F.col("item").isNotNull() & (F.col("est_cnt") >= F.lit(support - error) * F.col("total_rows")))
+        .select("grp", "item", "est_cnt", "total_rows")
     )
 
 
