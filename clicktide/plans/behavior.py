@@ -275,7 +275,9 @@ def hot_users(spark: SparkSession, base_dir: str) -> DataFrame:
     per_user = ev.groupBy(tumbling_window_end(F.col("ts"), HOUR), "user_id").agg(
         F.count(F.lit(1)).alias("views"), F.count_distinct("item_id").alias("items")
     )
-    totals = per_user.groupBy("window_end").agg(F.sum("views").alias("_window_views"))
+    # Hour totals straight from the views (a partial aggregate, one row per hour
+    # and task), so the per-user distinct counts are not computed a second time.
+    totals = ev.groupBy(tumbling_window_end(F.col("ts"), HOUR)).agg(F.count(F.lit(1)).alias("_window_views"))
     ranked = top_n(per_user, ["window_end"], [F.desc("views"), F.asc("user_id")], TOP_N)
     return ranked.join(totals, "window_end").select(
         "window_end",
