@@ -197,9 +197,9 @@ FROM counts QUALIFY rk <= 5
 """
 
 
-def hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Top 5 most viewed categories per 1 h window sliding every 5 min (each row's own category)."""
-    ev = views(user_behavior(spark, base_dir)).where(F.col("category_id").isNotNull())
+def rank_categories(events: DataFrame) -> DataFrame:
+    """Top 5 categories per sliding window by views of rows carrying that category."""
+    ev = views(events).where(F.col("category_id").isNotNull())
     segments = sliding_segments(ev, F.col("ts"), ["category_id"], ITEM_WINDOW, ITEM_SLIDE)
     ranked = ranked_windows(
         segments, ["category_id"], ["cnt"], [F.desc("cnt"), F.asc("category_id")], TOP_N, ITEM_SLIDE
@@ -207,6 +207,21 @@ def hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranked.select("window_end", "rk", "category_id", "cnt")
 
 
+def hot_categories(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 5 most viewed categories per 1 h window sliding every 5 min (each row's own category)."""
+    return rank_categories(user_behavior(spark, base_dir))
+
+
+HOT_CATEGORIES_DEDUPED_SQL = HOT_CATEGORIES_SQL.replace(
+    "FROM user_behavior,", f"FROM ({BEHAVIOR_DEDUP_SQL}) AS user_behavior,"
+)
+
+
+def hot_categories_deduped(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top 5 categories per sliding window after removing redelivered events."""
+    return rank_categories(dedup_events(user_behavior(spark, base_dir)))
+
+
 HOT_ITEMS_BY_VISITORS_SQL = """
 WITH counts AS (
   SELECT (ts // 300 + i) * 300 * 1000 AS window_end, item_id,
