@@ -354,7 +354,8 @@ def hot_items_sql_job(
         events = _accepted_behavior_rows(parsed).persist()
         before, after = cumulative_marks(spark, loc.table("marks"), events, F.col("ts"), F.lit(None), batch_id)
         with_folder_marks(events, FOLDER, F.col("ts"), before).createOrReplaceTempView("behavior_events")
-        spark.sql(HOT_ITEMS_COUNT_SQL).persist().createOrReplaceTempView("batch_counts")
+        batch_counts = spark.sql(HOT_ITEMS_COUNT_SQL).persist()
+        batch_counts.createOrReplaceTempView("batch_counts")
         latest_before(spark, loc.table("state"), batch_id, ITEM_COUNTS).createOrReplaceTempView("open_counts")
         merged = spark.sql(HOT_ITEMS_MERGE_SQL).persist()
         merged.createOrReplaceTempView("merged_counts")
@@ -364,6 +365,7 @@ def hot_items_sql_job(
         _, still_open = split_closed(merged, None if after is None else after * 1000)
         write_batch(still_open, loc.table("state"), batch_id)
         merged.unpersist()
+        batch_counts.unpersist()
         events.unpersist()
 
     return Job([_foreach(lines, step, "lines", loc, processing_time)])
@@ -549,6 +551,10 @@ def _page_counts(batch: DataFrame, loc: Locations, batch_id: int) -> tuple[DataF
         gets, F.col("t"), F.col(FOLDER_MARK) - F.lit(PAGE_CUTOFF_S), ["url"], PAGE_WINDOW_S, PAGE_SLIDE_S
     )
     counts = merge_counts(latest_before(spark, loc.table("state"), batch_id, URL_COUNTS), delta, ["url"]).persist()
+    # The parsed rows are needed only until the marked rows and counts are cached.
+    marked.count()
+    counts.count()
+    rows.unpersist()
     return marked, counts, before, after
 
 
