@@ -10,7 +10,7 @@ result over views named after the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import DAY, HOUR, tumbling_end, utc_day, utc_timestamp
@@ -304,6 +304,71 @@ def hot_users(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+# A user is heavy in an hour when their views exceed this multiple of the
+# hour's median views per viewing user.
+CRAWLER_MULTIPLE = 10
+
+CRAWLER_SHARE_HOURLY_SQL = """
+WITH per_user AS (
+  SELECT (ts // 3600 + 1) * 3600 * 1000 AS window_end, user_id, count(*) AS v
+  FROM user_behavior WHERE behavior = 'pv' GROUP BY 1, 2),
+med AS (SELECT window_end, median(v) AS median_views FROM per_user GROUP BY 1)
+SELECT window_end, count(*) AS users, any_value(median_views) AS median_views,
+       count(*) FILTER (WHERE v > 10 * median_views) AS heavy_users,
+       sum(v) AS views,
+       coalesce(sum(v) FILTER (WHERE v > 10 * median_views), 0) AS heavy_views,
+       coalesce(sum(v) FILTER (WHERE v > 10 * median_views), 0) / sum(v) AS heavy_share
+FROM per_user JOIN med USING (window_end) GROUP BY 1
+"""
+
+
+def median_by_histogram(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, _users, _median``: the exact median of ``value`` per group.
+
+    The values are first counted per (group, value), so the ordered pass runs
+    over one row per distinct value of a group (a few hundred view counts an
+    hour), not one per user. Even counts average the two middle values.
+    """
+    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    upto = F.sum("_n").over(
+        Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    spans = hist.select(
+        group, value, (upto - F.col("_n") + 1).alias("_first"), upto.alias("_last"),
+        F.sum("_n").over(Window.partitionBy(group)).alias("_users"),
+    )
+    lower = F.floor((F.col("_users") + 1) / 2)
+    upper = F.floor(F.col("_users") / 2) + 1
+
+    def holding(pos: Column) -> Column:
+        return F.min(F.when((F.col("_first") <= pos) & (pos <= F.col("_last")), F.col(value)))
+
+    middle = spans.groupBy(group, "_users").agg(holding(lower).alias("_lo"), holding(upper).alias("_hi"))
+    return middle.select(group, "_users", ((F.col("_lo") + F.col("_hi")) / 2).alias("_median"))
+
+
+def crawler_share_hourly(spark: SparkSession, base_dir: str, multiple: int = CRAWLER_MULTIPLE) -> DataFrame:
+    """Per hour, the views made by users with more than ``multiple`` times the median views.
+
+    Flags crawler-like traffic without a fixed list of users: ``users``,
+    ``median_views``, ``heavy_users``, ``views``, ``heavy_views`` and
+    ``heavy_share`` (heavy views over all views).
+    """
+    ev = views(user_behavior(spark, base_dir))
+    per_user = ev.groupBy(tumbling_window_end(F.col("ts"), HOUR), "user_id").agg(F.count(F.lit(1)).alias("v"))
+    medians = median_by_histogram(per_user, "window_end", "v")
+    # One median row per hour; the join strategy is left to adaptive execution.
+    heavy = F.col("v") > F.lit(multiple) * F.col("_median")
+    per_hour = per_user.join(medians, "window_end").groupBy("window_end").agg(
+        F.count(F.lit(1)).alias("users"),
+        F.first("_median").alias("median_views"),
+        F.count_if(heavy).alias("heavy_users"),
+        F.sum("v").alias("views"),
+        F.coalesce(F.sum(F.when(heavy, F.col("v"))), F.lit(0)).cast("bigint").alias("heavy_views"),
+    )
+    return per_hour.withColumn("heavy_share", F.col("heavy_views") / F.col("views"))
+
+
 # --------------------------------------------------------------------------- hourly / daily traffic
 
 CATEGORY_TRAFFIC_HOURLY_SQL = """
