@@ -219,7 +219,8 @@ def ranked_windows(
     rows = expand_segments(segments, [*groups, *keys], values).select(
         *groups, to_millis(F.col(INDEX) * F.lit(slide)).alias("window_end"), *keys, *values
     )
-    return top_n(rows, [*groups, "window_end"], order_cols, n, rank_col)
+    # window_end leads the partition spec so the sort prefix is a distinct number per window.
+    return top_n(rows, ["window_end", *groups], order_cols, n, rank_col)
 
 
 def tumbling_window_end(seconds: Column, size: int) -> Column:
