@@ -14,8 +14,8 @@ per (time bucket, key, index) - again partial-then-final - and a running sum
 per (time bucket, key) gives the count on each stretch of windows where it is
 constant. Only those stretches are expanded to one row per window.
 
-Buckets are ``bucket_span`` window indices wide (one window length by
-default), so a run touches at most two buckets, and a (bucket, key) group holds
+Buckets are ``bucket_span`` window indices wide (the analyses use one window
+length), so a run touches at most two buckets, and a (bucket, key) group holds
 at most ``bucket_span + 1`` change points however hot the key is: no task ever
 holds a key's whole history, and parallelism grows with time span and key
 count alike.

@@ -25,6 +25,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clicktide.operators.windows import INDEX, run_totals
+
 FOLDER_MARK = "_folder_mark"
 
 
@@ -59,16 +61,16 @@ def window_counts(
 ) -> DataFrame:
     """``window_end, keys, count_col``: counted rows per window and key.
 
-    Rows are grouped per (key, first index, last index) before the fan-out, so
-    the expansion costs one row per group, not one per row and window.
+    Rows are grouped per (key, first index, last index), and those runs are
+    summed per window with the change-point sum of
+    :func:`clicktide.operators.windows.run_totals`, so no aggregation runs over
+    (window, key) pairs.
     """
     lo, hi = counted_index_range(t, cutoff, size, slide)
-    runs = rows.groupBy(*keys, lo.alias("_lo"), hi.alias("_hi")).agg(F.count(F.lit(1)).alias("_n"))
-    runs = runs.where(F.col("_lo") <= F.col("_hi"))
-    fanned = runs.select(*keys, "_n", F.explode(F.sequence("_lo", "_hi")).alias("_index"))
-    return fanned.groupBy((F.col("_index") * F.lit(slide * 1000)).alias("window_end"), *keys).agg(
-        F.sum("_n").cast("bigint").alias(count_col)
-    )
+    runs = rows.groupBy(*keys, lo.alias("lo"), hi.alias("hi")).agg(F.count(F.lit(1)).alias(count_col))
+    runs = runs.where(F.col("lo") <= F.col("hi"))
+    totals = run_totals(runs, keys, [count_col], size // slide)
+    return totals.select((F.col(INDEX) * F.lit(slide * 1000)).alias("window_end"), *keys, count_col)
 
 
 def merge_counts(open_counts: DataFrame, delta: DataFrame, keys: Sequence[str], count_col: str = "cnt") -> DataFrame:
