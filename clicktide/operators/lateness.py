@@ -80,7 +80,9 @@ def status_segments(
 ) -> DataFrame:
     """Stretches of windows over which a key's count of rows with a status in ``statuses`` is constant."""
     runs = status_runs(rows, t, wm, keys, size, slide, lateness).where(F.col("status").isin(*statuses))
-    return run_segments(runs.withColumnRenamed("n", count_col), keys, [count_col], size // slide)
+    # Runs are already counted per (key, status, run): a (bucket, key) group gets a bounded
+    # number of change points, so one shuffle on (bucket, key) serves the sum.
+    return run_segments(runs.withColumnRenamed("n", count_col), keys, [count_col], size // slide, combine=not keys)
 
 
 def status_counts(

@@ -53,6 +53,7 @@ def run_segments(
     bucket_span: int,
     lo: str = "lo",
     hi: str = "hi",
+    combine: bool = True,
 ) -> DataFrame:
     """Stretches of window indices where the per-key sums of ``values`` are constant.
 
@@ -61,6 +62,14 @@ def run_segments(
     for every index ``_at <= i < _until`` the sum over the key's runs covering
     ``i`` equals ``values``. Stretches where every value is zero are left out;
     stretches never cross a bucket boundary.
+
+    With ``combine`` the change points are summed map-side and shuffled on
+    (bucket, key, index), then again on (bucket, key) for the running sum: use
+    it when many runs of a key meet at one index (runs of many values counted
+    under one key). Without it the points are shuffled once, on (bucket, key),
+    which serves both steps; that suits runs already aggregated per key and
+    run (panes, lateness runs), where a (bucket, key) group receives at most a
+    few points per index.
     """
     width = F.lit(bucket_span)
     b = F.col(BUCKET)
@@ -76,7 +85,8 @@ def run_segments(
     leave = F.struct((F.col(hi) + 1).alias(AT), *[(-F.col(v)).alias(v) for v in values])
     points = per_bucket.select(BUCKET, *keys, F.explode(F.array(enter, leave)).alias("_p"))
     points = points.select(BUCKET, *keys, "_p.*").where(F.col(AT) < bucket_end)
-    # Change points meeting at one index are combined map-side before the shuffle.
+    if not combine:
+        points = points.repartition(BUCKET, *keys)
     summed = points.groupBy(BUCKET, *keys, AT).agg(*[F.sum(v).alias(v) for v in values])
     order = Window.partitionBy(BUCKET, *keys).orderBy(AT)
     upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -108,9 +118,10 @@ def run_totals(
     bucket_span: int,
     lo: str = "lo",
     hi: str = "hi",
+    combine: bool = True,
 ) -> DataFrame:
     """``_index, keys, values``: per window index and key, the sums over covering runs (nonzero only)."""
-    return expand_segments(run_segments(runs, keys, values, bucket_span, lo, hi), keys, values)
+    return expand_segments(run_segments(runs, keys, values, bucket_span, lo, hi, combine), keys, values)
 
 
 def _pane_runs(panes: DataFrame, k: int, others: Sequence[str]) -> DataFrame:
@@ -125,7 +136,7 @@ def sliding_segments(
     panes = df.groupBy(window_index(seconds, slide).alias(PANE), *keys).agg(
         F.count(F.lit(1)).alias(PANE_ROWS)
     )
-    segments = run_segments(_pane_runs(panes, k, [*keys, PANE_ROWS]), keys, [PANE_ROWS], k)
+    segments = run_segments(_pane_runs(panes, k, [*keys, PANE_ROWS]), keys, [PANE_ROWS], k, combine=False)
     return segments.withColumnRenamed(PANE_ROWS, count_col)
 
 
@@ -152,7 +163,8 @@ def sliding_distinct_segments(
         F.count(F.lit(1)).alias(PANE_ROWS)
     )
     per_value = run_segments(
-        _pane_runs(panes, k, [*keys, distinct_col, PANE_ROWS]), [*keys, distinct_col], [PANE_ROWS], k
+        _pane_runs(panes, k, [*keys, distinct_col, PANE_ROWS]), [*keys, distinct_col], [PANE_ROWS], k,
+        combine=False,
     )
     stretches = per_value.select(
         *keys, F.col(AT).alias("lo"), (F.col(UNTIL) - 1).alias("hi"), F.lit(1).cast("bigint").alias(PRESENT), PANE_ROWS

@@ -239,7 +239,7 @@ def first_and_final_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
         F.when(F.col("status") == ON_TIME, F.col("n")).otherwise(F.lit(0)).cast("bigint").alias("first"),
         F.col("n").cast("bigint").alias("final"),
     )
-    segments = run_segments(runs, ["url"], ["first", "final"], PAGE_WINDOW // PAGE_SLIDE)
+    segments = run_segments(runs, ["url"], ["first", "final"], PAGE_WINDOW // PAGE_SLIDE, combine=False)
     both = segments.select(
         BUCKET, "url", AT, UNTIL, F.explode(F.array(
             F.struct(F.lit("first").alias("ranking"), F.col("first").alias("cnt")),

@@ -69,7 +69,7 @@ def window_counts(
     lo, hi = counted_index_range(t, cutoff, size, slide)
     runs = rows.groupBy(*keys, lo.alias("lo"), hi.alias("hi")).agg(F.count(F.lit(1)).alias(count_col))
     runs = runs.where(F.col("lo") <= F.col("hi"))
-    totals = run_totals(runs, keys, [count_col], size // slide)
+    totals = run_totals(runs, keys, [count_col], size // slide, combine=not keys)
     return totals.select((F.col(INDEX) * F.lit(slide * 1000)).alias("window_end"), *keys, count_col)
 
 

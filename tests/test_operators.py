@@ -141,6 +141,11 @@ def test_run_totals_match_a_per_index_sum(spark):
     }
     assert len(got) == len(have)
     assert have == want
+    single = run_totals(df, ["k"], ["x", "y"], bucket_span=12, combine=False).toPandas()
+    assert {
+        (None if pd.isna(k) else k, int(i)): (int(x), int(y))
+        for k, i, x, y in zip(single["k"], single["_index"], single["x"], single["y"])
+    } == want
 
     no_keys = run_totals(df, [], ["x"], bucket_span=7).toPandas()
     per_index: dict[int, int] = {}
