@@ -176,3 +176,22 @@ def test_sliding_distinct_counts_match_brute_force(spark):
     have = {(int(r.window_end), int(r.key)): (int(r.users), int(r.cnt)) for r in got.itertuples()}
     assert have == {w: (len(u), want_rows[w]) for w, u in want_users.items()}
     assert {(int(r.window_end), int(r.key)): int(r.cnt) for r in counts.itertuples()} == want_rows
+
+
+def test_median_by_histogram_matches_a_sort(spark):
+    from statistics import median
+
+    from clicktide.plans.behavior import median_by_histogram
+
+    rng = random.Random(9)
+    rows = []
+    # Groups with odd and even sizes, many ties, one single-row group and a null group key.
+    for g, size in [(1, 1), (2, 2), (3, 7), (4, 10), (5, 501), (None, 4)]:
+        rows += [(g, rng.choice([1, 1, 1, 2, 3, 50])) for _ in range(size)]
+    df = spark.createDataFrame(rows, "g long, v long")
+    got = median_by_histogram(df, "g", "v").toPandas()
+    want: dict = {}
+    for g, v in rows:
+        want.setdefault(g, []).append(v)
+    have = {(None if pd.isna(g) else int(g)): (int(u), float(m)) for g, u, m in zip(got["g"], got["_users"], got["_median"])}
+    assert have == {g: (len(vs), float(median(vs))) for g, vs in want.items()}
