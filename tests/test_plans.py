@@ -28,6 +28,8 @@ def test_window_pairs_are_never_shuffled_before_the_limit(spark, small_dir):
     # Stretches are expanded to windows after the last shuffle of the counts.
     counts = plan(requests.url_view_counts(spark, small_dir))
     assert counts.index("explode(sequence(_at") < counts.index("Exchange")
+    # Two shuffles in all: the pane counts, then the change points on (bucket, url).
+    assert counts.count("Exchange") == 2
     # In the ranking, the only shuffle above the expansion carries at most n rows per window and task.
     ranked = plan(requests.hot_pages(spark, small_dir))
     above = ranked[: ranked.index("explode(sequence(_at")]
