@@ -322,29 +322,35 @@ FROM per_user JOIN med USING (window_end) GROUP BY 1
 """
 
 
-def median_by_histogram(values: DataFrame, group: str, value: str) -> DataFrame:
-    """``group, _users, _median``: the exact median of ``value`` per group.
+def with_histogram_median(hist: DataFrame, group: str, value: str, count: str) -> DataFrame:
+    """Add ``_users`` (rows of the group) and ``_median`` (exact median of ``value``) to histogram rows.
 
-    The values are first counted per (group, value), so the ordered pass runs
-    over one row per distinct value of a group (a few hundred view counts an
-    hour), not one per user. Even counts average the two middle values.
+    ``hist`` has one row per (group, value) with ``count`` rows of that value.
+    The ordered pass runs over one row per distinct value of a group (a few
+    hundred view counts an hour), not one per user. Even counts average the
+    two middle values.
     """
-    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    upto = F.sum("_n").over(
-        Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    spans = hist.select(
-        group, value, (upto - F.col("_n") + 1).alias("_first"), upto.alias("_last"),
-        F.sum("_n").over(Window.partitionBy(group)).alias("_users"),
+    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = Window.partitionBy(group)
+    spans = (
+        hist.withColumn("_last", F.sum(count).over(ordered))
+        .withColumn("_first", F.col("_last") - F.col(count) + 1)
+        .withColumn("_users", F.sum(count).over(whole))
     )
     lower = F.floor((F.col("_users") + 1) / 2)
     upper = F.floor(F.col("_users") / 2) + 1
 
     def holding(pos: Column) -> Column:
-        return F.min(F.when((F.col("_first") <= pos) & (pos <= F.col("_last")), F.col(value)))
+        return F.min(F.when((F.col("_first") <= pos) & (pos <= F.col("_last")), F.col(value))).over(whole)
+
+    return spans.withColumn("_median", (holding(lower) + holding(upper)) / 2).drop("_first", "_last")
 
-    middle = spans.groupBy(group, "_users").agg(holding(lower).alias("_lo"), holding(upper).alias("_hi"))
-    return middle.select(group, "_users", ((F.col("_lo") + F.col("_hi")) / 2).alias("_median"))
+
+def median_by_histogram(values: DataFrame, group: str, value: str) -> DataFrame:
+    """``group, _users, _median``: the exact median of ``value`` per group."""
+    hist = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
+    marked = with_histogram_median(hist, group, value, "_n")
+    return marked.groupBy(group).agg(F.first("_users").alias("_users"), F.first("_median").alias("_median"))
 
 
 def crawler_share_hourly(spark: SparkSession, base_dir: str, multiple: int = CRAWLER_MULTIPLE) -> DataFrame:
@@ -352,19 +358,21 @@ def crawler_share_hourly(spark: SparkSession, base_dir: str, multiple: int = CRA
 
     Flags crawler-like traffic without a fixed list of users: ``users``,
     ``median_views``, ``heavy_users``, ``views``, ``heavy_views`` and
-    ``heavy_share`` (heavy views over all views).
+    ``heavy_share`` (heavy views over all views). Every figure comes from the
+    hour's histogram of views per user, so the per-user counts are computed
+    once and never joined back.
     """
     ev = views(user_behavior(spark, base_dir))
     per_user = ev.groupBy(tumbling_window_end(F.col("ts"), HOUR), "user_id").agg(F.count(F.lit(1)).alias("v"))
-    medians = median_by_histogram(per_user, "window_end", "v")
-    # One median row per hour; the join strategy is left to adaptive execution.
+    hist = per_user.groupBy("window_end", "v").agg(F.count(F.lit(1)).alias("n"))
+    marked = with_histogram_median(hist, "window_end", "v", "n")
     heavy = F.col("v") > F.lit(multiple) * F.col("_median")
-    per_hour = per_user.join(medians, "window_end").groupBy("window_end").agg(
-        F.count(F.lit(1)).alias("users"),
+    per_hour = marked.groupBy("window_end").agg(
+        F.sum("n").alias("users"),
         F.first("_median").alias("median_views"),
-        F.count_if(heavy).alias("heavy_users"),
-        F.sum("v").alias("views"),
-        F.coalesce(F.sum(F.when(heavy, F.col("v"))), F.lit(0)).cast("bigint").alias("heavy_views"),
+        F.coalesce(F.sum(F.when(heavy, F.col("n"))), F.lit(0)).cast("bigint").alias("heavy_users"),
+        F.sum(F.col("n") * F.col("v")).alias("views"),
+        F.coalesce(F.sum(F.when(heavy, F.col("n") * F.col("v"))), F.lit(0)).cast("bigint").alias("heavy_views"),
     )
     return per_hour.withColumn("heavy_share", F.col("heavy_views") / F.col("views"))
 
