@@ -35,3 +35,8 @@ def test_window_pairs_are_never_shuffled_before_the_limit(spark, small_dir):
     above = ranked[: ranked.index("explode(sequence(_at")]
     assert above.count("Exchange") == 1
     assert above.index("Exchange") < above.index("Partial")
+
+
+def test_crawler_share_reads_the_views_once(spark, small_dir):
+    text = plan(behavior.crawler_share_hourly(spark, small_dir))
+    assert text.count("FileScan") == 1
