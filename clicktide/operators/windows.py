@@ -85,12 +85,16 @@ def run_segments(
     leave = F.struct((F.col(hi) + 1).alias(AT), *[(-F.col(v)).alias(v) for v in values])
     points = per_bucket.select(BUCKET, *keys, F.explode(F.array(enter, leave)).alias("_p"))
     points = points.select(BUCKET, *keys, "_p.*").where(F.col(AT) < bucket_end)
-    if not combine:
+    if combine:
+        points = points.groupBy(BUCKET, *keys, AT).agg(*[F.sum(v).alias(v) for v in values])
+    else:
         points = points.repartition(BUCKET, *keys)
-    summed = points.groupBy(BUCKET, *keys, AT).agg(*[F.sum(v).alias(v) for v in values])
     order = Window.partitionBy(BUCKET, *keys).orderBy(AT)
-    upto = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    levels = summed.select(
+    # A range frame sums every point up to and including the index, so points
+    # meeting at one index share one level; only the last of them is followed by
+    # a later index, and the others give empty stretches that are dropped.
+    upto = order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    levels = points.select(
         BUCKET,
         *keys,
         AT,
@@ -101,7 +105,7 @@ def run_segments(
     for v in values:
         cond = F.col(v) != 0
         nonzero = cond if nonzero is None else nonzero | cond
-    return levels.where(nonzero)
+    return levels.where((F.col(UNTIL) > F.col(AT)) & nonzero)
 
 
 def expand_segments(segments: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
