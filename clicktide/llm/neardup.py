@@ -8,8 +8,9 @@ comparisons near the number of classes, however large a group of near copies is:
 1. In a few trees, each class is compared with the first class of its region (the run of keys with a common
    prefix). Confirmed links give provisional components.
 2. Over all trees, only regions that still hold several components are looked at, and only pairs across
-   components. A region with many rows is split at one more prefix value at a time (adaptive depth). What
-   cannot be split further is compared block by block. Pairs whose whole signatures agree too little are left.
+   components. A region with many rows is split at one more prefix value at a time (adaptive depth). Pairs whose
+   whole signatures agree too little are left; the others are compared on their full sets where they stand, and
+   one link from a class to another component is enough.
 
 Sorted keys are dealt out by range, so one large region spreads over tasks.
 """
@@ -36,6 +37,8 @@ SPLIT_ROWS = 512
 #: Standard errors that a signature may fall short of the wanted similarity.
 SLACK = 3.5
 SHINGLE_BLOCK = 4096
+#: Sets compared with another at once.
+COMPARED = 64
 #: Most ids that are sent to every executor to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
@@ -98,34 +101,70 @@ def _with_leader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pairs[pairs["a"] != pairs["b"]].drop_duplicates()
 
 
-def _across(ids: np.ndarray, part: np.ndarray, values: np.ndarray, depth: int, agree: float) -> Iterator[pd.DataFrame]:
-    """Pairs of one region in different components whose signatures agree enough. values: rows by key position."""
-    if len(ids) < 2 or (part == part[0]).all():
+def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndarray:
+    """Which of the shingle sets reach the similarity with ``one``."""
+    every = np.concatenate(others)
+    sizes = np.array([len(o) for o in others])
+    at = np.minimum(np.searchsorted(one, every), len(one) - 1)
+    common = np.add.reduceat((one[at] == every).astype(np.int64), np.cumsum(sizes) - sizes)
+    return 100 * common >= percent * (len(one) + sizes - common)
+
+
+def _links_across(region: pd.DataFrame, values: np.ndarray, depth: int, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between components in one region: for each row, one to every other component that it reaches.
+
+    values: per row the whole signature, then the key of this tree. Rows of smaller components are compared with
+    those of larger ones, the likeliest first.
+    """
+    _, part, sizes = np.unique(region["component"], return_inverse=True, return_counts=True)
+    if len(sizes) < 2:
         return
-    if len(ids) > SPLIT_ROWS and depth < DEPTH:
-        tree_values = values[:, -DEPTH:]
-        cuts = np.flatnonzero(np.diff(tree_values[:, depth].astype(np.int32))) + 1
-        for piece in np.split(np.arange(len(ids)), cuts):
-            yield from _across(ids[piece], part[piece], values[piece], depth + 1, agree)
+    if len(region) > SPLIT_ROWS and depth < DEPTH:
+        cuts = np.flatnonzero(np.diff(values[:, depth - DEPTH].astype(np.int32))) + 1
+        for piece in np.split(np.arange(len(region)), cuts):
+            yield from _links_across(region.iloc[piece], values[piece], depth + 1, similarity)
         return
-    whole = values[:, :-DEPTH]
-    for i in range(len(ids) - 1):
-        others = np.flatnonzero(part[i + 1 :] != part[i]) + i + 1
-        alike = others[(whole[others] == whole[i]).mean(axis=1) >= agree]
-        if len(alike):
-            yield pd.DataFrame({"a": np.minimum(ids[i], ids[alike]), "b": np.maximum(ids[i], ids[alike])})
+    percent, whole, ids = round(100 * similarity), values[:, :-DEPTH], region["doc_id"].to_numpy()
+    sets = [np.frombuffer(s, np.uint64) for s in region["shingles"]]
+    least = similarity - SLACK * (similarity * (1 - similarity) / whole.shape[1]) ** 0.5
+    place = np.argsort(np.argsort(sizes, kind="stable"))[part]
+    for i in np.flatnonzero(place < len(sizes) - 1):
+        others = np.flatnonzero(place > place[i])
+        agree = (whole[others] == whole[i]).mean(axis=1)
+        likely = np.argsort(-agree, kind="stable")[: (agree >= least).sum()]
+        others = others[likely]
+        while len(others):
+            now, others = others[:COMPARED], others[COMPARED:]
+            linked = now[_similar(sets[i], [sets[o] for o in now], percent)]
+            reached, first = np.unique(place[linked], return_index=True)
+            yield from ((ids[i], ids[o]) for o in linked[first])
+            others = others[~np.isin(place[others], reached)]
 
 
 def _between_components(similarity: float):
-    agree = similarity - SLACK * (similarity * (1 - similarity) / (TREES * DEPTH)) ** 0.5
-
-    def pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in _regions(batches):
+            found = []
             for _, region in rows.groupby("region", sort=False):
-                joined = np.frombuffer(b"".join(region["signature"] + region["key"]), ">u2").reshape(len(region), -1)
-                yield from _across(region["doc_id"].to_numpy(), region["component"].to_numpy(), joined, MIN_DEPTH, agree)
+                values = np.frombuffer(b"".join(region["signature"] + region["key"]), ">u2").reshape(len(region), -1)
+                found.extend(_links_across(region, values, MIN_DEPTH, similarity))
+            yield pd.DataFrame(found, columns=["a", "b"])
+
+    return links
+
+
+def _shingles(width: int):
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            sets = [shingle_set(text, width).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "shingles": sets})
+
+    return cut
+
 
-    return pairs
+def _picked(texts: DataFrame, ids: DataFrame, most: int) -> DataFrame:
+    """The texts of some ids. most: an upper bound of their number, which decides whether they are broadcast."""
+    return texts.join(F.broadcast(ids) if most <= BROADCAST_IDS else ids, "doc_id", "left_semi")
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -133,8 +172,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float
     percent = round(100 * similarity)
     pairs = saved(pairs.distinct(), "pairs")
     ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    small = pairs.count() <= BROADCAST_IDS // 2
-    picked = texts.join(F.broadcast(ids) if small else ids, "doc_id", "left_semi")
+    picked = _picked(texts, ids, 2 * pairs.count())
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         last, left = None, None
@@ -200,9 +238,10 @@ def near_duplicates(
     mixed = saved(spread.select(F.xxhash64("tree", prefix).alias("region"), "doc_id", "component", "tree").join(
         open_regions, "region", "left_semi").select("doc_id", "component", "tree").join(
         labelled.select("doc_id", "signature"), "doc_id").withColumn("key", key_of), "regions")
-    second = mixed.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id").mapInPandas(
+    sets = _picked(texts, mixed.select("doc_id").distinct(), mixed.count()).mapInPandas(_shingles(width), "doc_id long, shingles binary")
+    full = saved(mixed.join(sets, "doc_id"), "regions")
+    more = full.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id").mapInPandas(
         _between_components(similarity), "a long, b long")
-    more = _confirmed(second, texts, width, similarity)
     final = connected_components(links.union(more))
 
     by_set = classes.join(final, F.col("doc_id") == F.col("node"), "left").select(
