@@ -40,7 +40,8 @@ class WordEncoder(dict):
     """Encodes texts by a tokenizers file that drops white space; as a dict it maps a word to its ids as bytes.
 
     Such a tokenizer never joins anything across a space, so each distinct word is encoded by the library once. The
-    full stop or comma after a letter is a token of its own and is cut off first.
+    full stop or comma after a letter is a token of its own and is cut off first. Words of the letters A to Z pass its
+    normalisation in lower case and nothing else, so they go straight to its model.
     """
 
     def __init__(self, path: str):
@@ -53,13 +54,20 @@ class WordEncoder(dict):
         self.kind = "<u4" if self.wide else "<u2"
         if len(self.tokenizer.encode("a b", add_special_tokens=False).ids) != 2 or self._ids(" "):
             raise ValueError(f"{path} does not drop white space")
+        if self._ids("Word") != self._letters("word") or self._ids("it's.") != self._ids("it") + self._ids("'s") + self._ids("."):
+            raise ValueError(f"{path} does not split words and lower their case as expected")
 
     def _ids(self, word: str) -> bytes:
         return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def _letters(self, word: str) -> bytes:
+        return np.array([t.id for t in self.tokenizer.model.tokenize(word)], self.kind).tobytes()
+
     def __missing__(self, word: str) -> bytes:
-        if word[-1:] in (".", ",") and word[:-1].isascii() and word[:-1].isalpha():
-            ids = self[word[:-1].lower()] + self[word[-1]]
+        if word.isascii() and word.isalpha():
+            ids = self._letters(word.lower())
+        elif word[-1:] in (".", ",") and word[:-1].isascii() and word[:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
         else:
             ids = self._ids(word)
         if len(word) <= LONGEST_REMEMBERED:
