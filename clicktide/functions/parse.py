@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 # Characters removed from both ends of a behaviour CSV field: space, tab, carriage return.
 FIELD_PAD = " \t\r"
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-BLANK_LINE = r"^\s*$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+BLANK_LINE = r"^\s*\z"
 
 # Access-log time token dd/MM/yyyy:HH:mm:ss and zone offset token +hhmm / -hhmm.
-LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}$"
-LOG_OFFSET_TEXT = r"^[+-][0-9]{4}$"
+LOG_TIME_TEXT = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+LOG_OFFSET_TEXT = r"^[+-][0-9]{4}\z"
 LOG_TIME_PATTERN = "dd/MM/yyyy:HH:mm:ss Z"
 
 BEHAVIOR_FIELDS = 5

@@ -1,85 +1,23 @@
-"""Bounded-error summaries: heavy hitters and approximate distinct counts.
-
-Heavy hitters use mergeable frequency summaries. Each task counts the items of
-its own rows per group (day) with pandas, then keeps only items whose local
-count exceeds ``error`` times the task's rows for that group. Summing the kept
-local counts over tasks gives, for every item, an estimate ``est`` with
-``c - error * N <= est <= c`` (each task drops at most ``error * N_task``), so
-reporting items with ``est >= (support - error) * N`` returns every item with
-``c >= support * N`` and no item with ``c < (support - error) * N``. A task
-ships at most ``1 / error`` items per group into the shuffle, however skewed
-the feed, and the data is read once.
-"""
+"""Frequent items and approximate distinct counts."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_SUMMARY = T.StructType(
-    [
-        T.StructField("grp", T.LongType()),
-        T.StructField("item", T.LongType()),
-        T.StructField("local_cnt", T.LongType()),
-        T.StructField("local_rows", T.LongType()),
-    ]
-)
-
-
-def _local_summaries(error: float):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: pd.Series | None = None
-        for batch in batches:
-            part = batch.groupby(["grp", "item"], sort=False).size()
-            counts = part if counts is None else counts.add(part, fill_value=0)
-        if counts is None or counts.empty:
-            return
-        counts = counts.astype("int64")
-        rows = counts.groupby(level="grp").sum()
-        frame = counts.rename("local_cnt").reset_index()
-        frame["local_rows"] = frame["grp"].map(rows).astype("int64")
-        kept = frame[frame["local_cnt"] > error * frame["local_rows"]]
-        # One row per group carries the group's row total even if no item is kept.
-        totals = rows.rename("local_rows").reset_index()
-        totals["item"] = pd.NA
-        totals["local_cnt"] = pd.NA
-        out = pd.concat([kept, totals[["grp", "item", "local_cnt", "local_rows"]]], ignore_index=True)
-        out["is_total"] = out["item"].isna()
-        out.loc[~out["is_total"], "local_rows"] = 0
-        yield out[["grp", "item", "local_cnt", "local_rows"]].astype(
-            {"grp": "int64", "item": "Int64", "local_cnt": "Int64", "local_rows": "int64"}
-        )
-
-    return summarise
 
 
-def heavy_hitters(
-    df: DataFrame, group: Column, item: Column, support: float, error: float
-) -> DataFrame:
-    """Items with count at least ``support`` of their group's rows, estimated in one pass.
+def heavy_hitters(df: DataFrame, group: Column, item: Column, support: float) -> DataFrame:
+    """Items with a count of at least ``support`` of their group's rows: ``grp, item, est_cnt, total_rows``.
 
-    Returns ``grp, item, est_cnt, total_rows`` where ``total_rows`` is exact.
+    Counts are exact. Each task sums up its own rows first, so a frequent item costs one row per task in the
+    shuffle, and memory spills rather than grows. The groups' totals come from the same counts.
     """
-    if not 0 < error < support <= 1:
-        raise ValueError("need 0 < error < support <= 1")
-    pairs = df.select(group.cast("bigint").alias("grp"), item.cast("bigint").alias("item"))
-    summaries = pairs.mapInPandas(_local_summaries(error), _SUMMARY)
-    merged = summaries.groupBy("grp", "item").agg(
-        F.sum("local_cnt").alias("est_cnt"), F.sum("local_rows").alias("rows")
-    )
-    # The group's exact row total rides on its item-less row; a window over the
-    # group (at most tasks / error rows) attaches it to every item, so the
-    # summaries are computed once rather than once per branch of a join.
-    total = F.sum(F.when(F.col("item").isNull(), F.col("rows"))).over(Window.partitionBy("grp"))
-    return (
-        merged.withColumn("total_rows", total)
-        .where(F.col("item").isNotNull() & (F.col("est_cnt") >= F.lit(support - error) * F.col("total_rows")))
-        .select("grp", "item", "est_cnt", "total_rows")
-    )
+    if not 0 < support <= 1:
+        raise ValueError("need 0 < support <= 1")
+    counts = df.groupBy(group.cast("bigint").alias("grp"), item.cast("bigint").alias("item")).agg(F.count("*").alias("est_cnt"))
+    totals = counts.groupBy("grp").agg(F.sum("est_cnt").alias("total_rows"))
+    return counts.join(totals, "grp").where(F.col("est_cnt") >= support * F.col("total_rows")).select(
+        "grp", "item", "est_cnt", "total_rows")
 
 
 def approx_distinct(col: str, relative_sd: float = 0.01) -> Column:

@@ -547,17 +547,15 @@ def approx_unique_visitors_hourly(spark: SparkSession, base_dir: str) -> DataFra
     )
 
 
-# Heavy-hitter parameters: report items with at least 1% of a day's views,
-# counts underestimated by at most 0.1% of the day's views.
+# Report items with at least 1% of a day's views.
 HEAVY_SUPPORT = 0.01
-HEAVY_ERROR = 0.001
 
 
 def approx_hot_items_daily(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Heavy-hitter items per UTC day, found in one pass with bounded-error counts."""
+    """Heavy-hitter items per UTC day, with exact counts."""
     ev = views(user_behavior(spark, base_dir))
     day_index = F.floor(F.col("ts") / F.lit(DAY))
-    hh = heavy_hitters(ev, day_index, F.col("item_id"), HEAVY_SUPPORT, HEAVY_ERROR)
+    hh = heavy_hitters(ev, day_index, F.col("item_id"), HEAVY_SUPPORT)
     return hh.select(
         F.date_from_unix_date(F.col("grp").cast("int")).alias("day"),
         F.col("item").alias("item_id"),

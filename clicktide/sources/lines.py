@@ -20,6 +20,8 @@ ACCESS_COLUMNS = ["line_id", "ip", "user_id", "event_time", "method", "url"]
 REJECT_COLUMNS = [*LINE_COLUMNS, "reason"]
 PARSED = "_parsed"
 TOKENS = "_tokens"
+# Seconds from the epoch that a timestamp in microseconds can hold.
+MOST_SECONDS = 9_223_372_036_854
 # Source files are named <feed>/YYYYMMDD/HH/<node>; the hour folder is the arrival unit.
 HOUR_FOLDER = r"^(.*/[0-9]{8}/[0-9]{2})/"
 
@@ -56,7 +58,10 @@ def parse_access_lines(lines: DataFrame, strict: bool = False) -> DataFrame:
 
 
 def accepted_behavior(parsed: DataFrame) -> DataFrame:
-    """Typed behaviour events: line_id, user_id, item_id, category_id, behavior, ts, event_time."""
+    """Typed behaviour events: line_id, user_id, item_id, category_id, behavior, ts, event_time.
+
+    event_time is null where ts lies beyond the range of timestamps.
+    """
     p = F.col(PARSED)
     return parsed.where(p["reason"].isNull()).select(
         "line_id",
@@ -65,7 +70,7 @@ def accepted_behavior(parsed: DataFrame) -> DataFrame:
         p["category_id"].alias("category_id"),
         p["behavior"].alias("behavior"),
         p["ts"].alias("ts"),
-        F.timestamp_seconds(p["ts"]).alias("event_time"),
+        F.when(F.abs(p["ts"]) <= MOST_SECONDS, F.timestamp_seconds(p["ts"])).alias("event_time"),
     )
 
 

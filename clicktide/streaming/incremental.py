@@ -6,12 +6,14 @@ over all accepted rows of earlier folders. Spark's built-in watermark advances
 once per micro-batch, so it reproduces that rule only when every micro-batch
 holds exactly one folder - a backlog of N folders then needs N micro-batches.
 
-Here each micro-batch derives the watermark of every folder it holds from the
-data itself: the newest event per folder, an exclusive running maximum over
-the batch's folders in name order (a table with one row per folder), seeded
-with the newest event of all earlier batches. A row then counts in window
-``e`` only if ``e`` is past its folder's cut-off. The result is the same for
-any grouping of folders into micro-batches.
+Here the newest event of every folder seen so far is kept, across micro-batches.
+A folder's watermark is the maximum over the folders with a smaller name (a
+table with one row per folder). A row then counts in window ``e`` only if ``e``
+is past its folder's cut-off. The result is the same for any grouping of files
+and folders into micro-batches, as long as folders arrive in name order.
+
+The newest folder may still receive files, which meet the watermark of the
+folders before it. So that watermark decides which windows are final.
 
 Counts per window are kept only while a window can still change ("open"
 windows) as a snapshot per batch; windows the watermark has passed are
@@ -21,26 +23,65 @@ final, emitted once and dropped from the snapshot.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktide.operators.windows import INDEX, run_totals
+from clicktide.streaming.sinks import latest_before, write_batch
 
 FOLDER_MARK = "_folder_mark"
 
 
-def folder_marks(rows: DataFrame, folder: str, t: Column, newest_before: int | None) -> DataFrame:
-    """``folder, _folder_mark``: newest event second over earlier folders (null if none)."""
-    per_folder = rows.groupBy(folder).agg(F.max(t).alias("_folder_max"))
-    earlier = F.max("_folder_max").over(Window.orderBy(folder).rowsBetween(Window.unboundedPreceding, -1))
-    seed = F.lit(newest_before).cast("bigint")
-    return per_folder.select(folder, F.greatest(earlier, seed).alias(FOLDER_MARK))
+@dataclass(frozen=True)
+class Marks:
+    """``by_folder`` (folder, ``_folder_mark``), and the settled watermark before and after a micro-batch.
+
+    The settled watermark is that of the newest folder: no later row meets an older one. None until a second folder
+    has been seen.
+    """
+
+    by_folder: DataFrame
+    before: int | None
+    after: int | None
+
+
+def _exclusive_marks(newest: DataFrame, folder: str) -> DataFrame:
+    """``folder, _folder_mark``: newest event second over folders with a smaller name (null for the first)."""
+    earlier = Window.orderBy(folder).rowsBetween(Window.unboundedPreceding, -1)
+    return newest.select(folder, F.max("max_event").over(earlier).alias(FOLDER_MARK))
+
+
+def settled_mark(newest: DataFrame, folder: str) -> int | None:
+    """The watermark that every row still to come has at least."""
+    last = _exclusive_marks(newest, folder).orderBy(F.desc(folder)).first()
+    return None if last is None else last[FOLDER_MARK]
+
+
+def advance_marks(rows: DataFrame, table: str, folder: str, t: Column, batch_id: int) -> Marks:
+    """Add a micro-batch's newest event per folder to those of earlier ones, and store them under its batch id.
+
+    A replayed batch reads the same earlier snapshot and writes the same rows again.
+    """
+    spark, kind = rows.sparkSession, rows.schema[folder].dataType
+    schema = marks_schema(folder, kind)
+    earlier = latest_before(spark, table, batch_id, schema)
+    mine = rows.groupBy(folder).agg(F.max(t).cast("bigint").alias("max_event"))
+    merged = earlier.unionByName(mine).groupBy(folder).agg(F.max("max_event").alias("max_event"))
+    write_batch(merged.coalesce(1), table, batch_id)
+    now = latest_before(spark, table, batch_id + 1, schema)
+    return Marks(_exclusive_marks(now, folder), settled_mark(earlier, folder), settled_mark(now, folder))
+
+
+def marks_schema(folder: str, kind: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(folder, kind), T.StructField("max_event", T.LongType())])
 
 
-def with_folder_marks(rows: DataFrame, folder: str, t: Column, newest_before: int | None) -> DataFrame:
+def with_folder_marks(rows: DataFrame, folder: str, marks: Marks) -> DataFrame:
     """Attach each row's folder watermark (``_folder_mark``)."""
-    return rows.join(folder_marks(rows, folder, t, newest_before), folder)
+    return rows.join(marks.by_folder, folder)
 
 
 def counted_index_range(t: Column, cutoff: Column, size: int, slide: int) -> tuple[Column, Column]:

@@ -14,7 +14,7 @@ the still-open counts as the next state snapshot. Every table is written
 under ``batch_id=N`` with overwrite, so a batch replayed after a failure
 rewrites the same rows and the checkpoint makes the job exactly-once.
 
-Lateness rules (``M`` = newest event second of earlier folders):
+Lateness rules (``M`` = newest event second of folders with a smaller name):
 
 * hot items, page views, unique visitors: a row counts in window ``e`` only
   if ``e > M``; windows with ``e <= M`` are final.
@@ -45,6 +45,10 @@ from clicktide.sources.lines import (
 )
 from clicktide.streaming.incremental import (
     FOLDER_MARK,
+    Marks,
+    advance_marks,
+    marks_schema,
+    settled_mark,
     merge_counts,
     split_closed,
     window_counts,
@@ -54,7 +58,7 @@ from clicktide.streaming.ranking import changes, ranking_schema, revise
 from clicktide.streaming.sinks import (
     BATCH,
     batch_ids,
-    cumulative_marks,
+    batch_path,
     latest,
     latest_before,
     read_table,
@@ -186,29 +190,30 @@ def _rank(counts: DataFrame, key: str, n: int) -> DataFrame:
 
 
 def _publish_ranking(ranked: DataFrame, loc: Locations, key: str, label: str, batch_id: int | None) -> None:
-    """Write a ranking and its reports for a batch, or as the ``_open`` snapshot when ``batch_id`` is None."""
+    """Write a ranking and its reports for a batch, or for the windows still open when ``batch_id`` is None."""
     ranked = ranked.persist()
     reports = leaderboards(ranked, key, label)
     if batch_id is None:
-        ranked.write.mode("overwrite").parquet(loc.table("ranking_open"))
-        reports.write.mode("overwrite").parquet(loc.table("reports_open"))
+        _write_open(ranked, loc, "ranking")
+        _write_open(reports, loc, "reports")
     else:
         write_batch(ranked, loc.table("ranking"), batch_id)
         write_batch(reports, loc.table("reports"), batch_id)
     ranked.unpersist()
 
 
+def _write_open(rows: DataFrame, loc: Locations, name: str) -> None:
+    """Store the rows of windows still open after the newest batch of a table."""
+    write_batch(rows, loc.table(f"{name}_open"), max(batch_ids(rows.sparkSession, loc.table(name)), default=-1))
+
+
 def _closed_and_open(spark: SparkSession, loc: Locations, name: str, schema: T.StructType) -> DataFrame:
+    """Final rows, and those of open windows unless a newer batch has gone beyond them."""
     closed = read_table(spark, loc.table(name), schema).drop(BATCH)
-    if not _has(spark, loc.table(f"{name}_open")):
+    newest = max(batch_ids(spark, loc.table(name)), default=-1)
+    if newest not in batch_ids(spark, loc.table(f"{name}_open")):
         return closed
-    return closed.unionByName(spark.read.schema(schema).parquet(loc.table(f"{name}_open")))
-
-
-def _has(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+    return closed.unionByName(spark.read.schema(schema).parquet(batch_path(loc.table(f"{name}_open"), newest)))
 
 
 def _accepted_behavior_rows(parsed: DataFrame) -> DataFrame:
@@ -255,12 +260,12 @@ def hot_items_job(
         parsed = parse_behavior_lines(batch)
         write_batch(rejected_lines(parsed), loc.table("quarantine"), batch_id)
         events = _accepted_behavior_rows(parsed).persist()
-        before, after = cumulative_marks(spark, loc.table("marks"), events, F.col("ts"), F.lit(None), batch_id)
-        views = with_folder_marks(events, FOLDER, F.col("ts"), before).where(_is_view())
+        marks = advance_marks(events, loc.table("marks"), FOLDER, F.col("ts"), batch_id)
+        views = with_folder_marks(events, FOLDER, marks).where(_is_view())
         delta = window_counts(views, F.col("ts"), F.col(FOLDER_MARK), ["item_id"], ITEM_WINDOW_S, ITEM_SLIDE_S)
         counts = merge_counts(latest_before(spark, loc.table("state"), batch_id, ITEM_COUNTS), delta, ["item_id"])
         counts = counts.persist()
-        final, still_open = split_closed(counts, None if after is None else after * 1000)
+        final, still_open = split_closed(counts, None if marks.after is None else marks.after * 1000)
         _publish_ranking(_rank(final, "item_id", n), loc, "item_id", "itemId", batch_id)
         write_batch(still_open, loc.table("state"), batch_id)
         counts.unpersist()
@@ -352,8 +357,8 @@ def hot_items_sql_job(
         parsed = parse_behavior_lines(batch)
         write_batch(rejected_lines(parsed), loc.table("quarantine"), batch_id)
         events = _accepted_behavior_rows(parsed).persist()
-        before, after = cumulative_marks(spark, loc.table("marks"), events, F.col("ts"), F.lit(None), batch_id)
-        with_folder_marks(events, FOLDER, F.col("ts"), before).createOrReplaceTempView("behavior_events")
+        marks = advance_marks(events, loc.table("marks"), FOLDER, F.col("ts"), batch_id)
+        with_folder_marks(events, FOLDER, marks).createOrReplaceTempView("behavior_events")
         batch_counts = spark.sql(HOT_ITEMS_COUNT_SQL).persist()
         batch_counts.createOrReplaceTempView("batch_counts")
         latest_before(spark, loc.table("state"), batch_id, ITEM_COUNTS).createOrReplaceTempView("open_counts")
@@ -362,7 +367,7 @@ def hot_items_sql_job(
         old_top = spark.sql(HOT_ITEMS_RANK_SQL.format(counts="open_counts"))
         new_top = spark.sql(HOT_ITEMS_RANK_SQL.format(counts="merged_counts"))
         write_batch(changes(old_top, new_top, "item_id", batch_id), loc.table("changelog"), batch_id)
-        _, still_open = split_closed(merged, None if after is None else after * 1000)
+        _, still_open = split_closed(merged, None if marks.after is None else marks.after * 1000)
         write_batch(still_open, loc.table("state"), batch_id)
         merged.unpersist()
         batch_counts.unpersist()
@@ -404,8 +409,8 @@ def hot_items_changelog_job(events: DataFrame, loc: Locations, processing_time:
 # --------------------------------------------------------------------------- hourly traffic
 
 def _hourly_step(events: DataFrame, loc: Locations, batch_id: int, spark: SparkSession) -> None:
-    before, after = cumulative_marks(spark, loc.table("marks"), events, F.col("ts"), F.lit(None), batch_id)
-    views = with_folder_marks(events, FOLDER, F.col("ts"), before).where(_is_view())
+    marks = advance_marks(events, loc.table("marks"), FOLDER, F.col("ts"), batch_id)
+    views = with_folder_marks(events, FOLDER, marks).where(_is_view())
     end = (F.floor(F.col("ts") / F.lit(HOUR)).cast("bigint") + 1) * F.lit(HOUR)
     counted = views.where(F.col(FOLDER_MARK).isNull() | (end > F.col(FOLDER_MARK)))
     delta = counted.groupBy((end * 1000).cast("bigint").alias("window_end"), "user_id").agg(
@@ -413,7 +418,7 @@ def _hourly_step(events: DataFrame, loc: Locations, batch_id: int, spark: SparkS
     )
     visits = merge_counts(latest_before(spark, loc.table("state"), batch_id, VISITS), delta, ["user_id"], "views")
     visits = visits.persist()
-    final, still_open = split_closed(visits, None if after is None else after * 1000)
+    final, still_open = split_closed(visits, None if marks.after is None else marks.after * 1000)
     write_batch(_hourly_totals(final), loc.table("hourly"), batch_id)
     write_batch(still_open, loc.table("state"), batch_id)
     visits.unpersist()
@@ -445,9 +450,7 @@ def hourly_visitors_job(
 
     def close() -> None:
         spark = events.sparkSession
-        _hourly_totals(latest(spark, loc.table("state"), VISITS)).write.mode("overwrite").parquet(
-            loc.table("hourly_open")
-        )
+        _write_open(_hourly_totals(latest(spark, loc.table("state"), VISITS)), loc, "hourly")
 
     return Job([_foreach(typed, step, "events", loc, processing_time)], _closing(close, close_at_end, processing_time))
 
@@ -467,9 +470,7 @@ def behavior_lines_hourly_job(
 
     def close() -> None:
         spark = lines.sparkSession
-        _hourly_totals(latest(spark, loc.table("state"), VISITS)).write.mode("overwrite").parquet(
-            loc.table("hourly_open")
-        )
+        _write_open(_hourly_totals(latest(spark, loc.table("state"), VISITS)), loc, "hourly")
 
     return Job([_foreach(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
 
@@ -501,8 +502,8 @@ def hourly_traffic_upsert_job(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        before, after = cumulative_marks(spark, loc.table("marks"), batch, F.col("ts"), F.lit(None), batch_id)
-        views = with_folder_marks(batch, FOLDER, F.col("ts"), before).where(_is_view())
+        marks = advance_marks(batch, loc.table("marks"), FOLDER, F.col("ts"), batch_id)
+        views = with_folder_marks(batch, FOLDER, marks).where(_is_view())
         end = (F.floor(F.col("ts") / F.lit(HOUR)).cast("bigint") + 1) * F.lit(HOUR)
         counted = views.where(F.col(FOLDER_MARK).isNull() | (end > F.col(FOLDER_MARK) - F.lit(cutoff_s)))
         counted = counted.select((end * 1000).cast("bigint").alias("window_end"), "user_id").persist()
@@ -519,9 +520,9 @@ def hourly_traffic_upsert_job(
         )
         write_batch(merged, loc.table("traffic"), batch_id)
         pairs = kept.unionByName(new_pairs)
-        if after is not None:
+        if marks.after is not None:
             # Hours no later view can reach are final; their pairs are no longer needed.
-            pairs = pairs.where(F.col("window_end") > F.lit((after - cutoff_s) * 1000))
+            pairs = pairs.where(F.col("window_end") > F.lit((marks.after - cutoff_s) * 1000))
         write_batch(pairs, loc.table("pairs"), batch_id)
         counted.unpersist()
 
@@ -535,14 +536,14 @@ def traffic_table(spark: SparkSession, loc: Locations) -> DataFrame:
 
 # --------------------------------------------------------------------------- hot pages
 
-def _page_counts(batch: DataFrame, loc: Locations, batch_id: int) -> tuple[DataFrame, DataFrame, int | None, int | None]:
-    """Parse, quarantine, route late GETs; return (requests with marks, merged counts, before, after)."""
+def _page_counts(batch: DataFrame, loc: Locations, batch_id: int) -> tuple[DataFrame, DataFrame, Marks]:
+    """Parse, quarantine, route late GETs; return (requests with marks, merged counts, the marks)."""
     spark = batch.sparkSession
     parsed = parse_access_lines(batch)
     write_batch(rejected_lines(parsed), loc.table("quarantine"), batch_id)
     rows = _accepted_access_rows(parsed).persist()
-    before, after = cumulative_marks(spark, loc.table("marks"), rows, F.col("t"), F.lit(None), batch_id)
-    marked = with_folder_marks(rows, FOLDER, F.col("t"), before).persist()
+    marks = advance_marks(rows, loc.table("marks"), FOLDER, F.col("t"), batch_id)
+    marked = with_folder_marks(rows, FOLDER, marks).persist()
     last_end = (F.floor(F.col("t") / F.lit(PAGE_SLIDE_S)) + F.lit(PAGE_WINDOW_S // PAGE_SLIDE_S)) * F.lit(PAGE_SLIDE_S)
     late = marked.where(_is_get() & (F.col(FOLDER_MARK) - F.lit(PAGE_DISORDER_S) >= last_end + F.lit(PAGE_LATENESS_S)))
     write_batch(late.select(*LATE_SCHEMA.fieldNames()), loc.table("late"), batch_id)
@@ -555,7 +556,7 @@ def _page_counts(batch: DataFrame, loc: Locations, batch_id: int) -> tuple[DataF
     marked.count()
     counts.count()
     rows.unpersist()
-    return marked, counts, before, after
+    return marked, counts, marks
 
 
 def hot_pages_job(
@@ -569,8 +570,8 @@ def hot_pages_job(
     """
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        marked, counts, _, after = _page_counts(batch, loc, batch_id)
-        final, still_open = split_closed(counts, None if after is None else (after - PAGE_CUTOFF_S) * 1000)
+        marked, counts, marks = _page_counts(batch, loc, batch_id)
+        final, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
         _publish_ranking(_rank(final, "url", n), loc, "url", "page", batch_id)
         write_batch(still_open, loc.table("state"), batch_id)
         counts.unpersist()
@@ -608,10 +609,10 @@ def hot_pages_revisions_job(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        marked, counts, before, after = _page_counts(batch, loc, batch_id)
+        marked, counts, marks = _page_counts(batch, loc, batch_id)
         previous = latest_before(spark, loc.table("state"), batch_id, URL_COUNTS)
-        fired_before = None if before is None else (before - PAGE_DISORDER_S) * 1000
-        fired_after = None if after is None else (after - PAGE_DISORDER_S) * 1000
+        fired_before = None if marks.before is None else (marks.before - PAGE_DISORDER_S) * 1000
+        fired_after = None if marks.after is None else (marks.after - PAGE_DISORDER_S) * 1000
         end = F.col("window_end")
         touched = counts.join(previous, ["window_end", "url", "cnt"], "left_anti").select("window_end").distinct()
         old_top = _rank(previous.join(touched, "window_end", "left_semi"), "url", n)
@@ -624,21 +625,19 @@ def hot_pages_revisions_job(
         revised = new_top.where(was_fired).join(changed, "window_end", "left_semi")
         published = first.unionByName(revised).withColumn("revision", F.lit(batch_id).cast("bigint"))
         write_batch(published.select(*REVISION_SCHEMA.fieldNames()), loc.table("revisions"), batch_id)
-        _, still_open = split_closed(counts, None if after is None else (after - PAGE_CUTOFF_S) * 1000)
+        _, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
         write_batch(still_open, loc.table("state"), batch_id)
         counts.unpersist()
         marked.unpersist()
 
     def close() -> None:
         spark = lines.sparkSession
-        marks = latest(spark, loc.table("marks"), T.StructType([T.StructField("max_event", T.LongType())]))
-        newest = marks.agg(F.max("max_event")).first()[0]
+        newest = settled_mark(latest(spark, loc.table("marks"), marks_schema(FOLDER, T.StringType())), FOLDER)
         state = latest(spark, loc.table("state"), URL_COUNTS)
         unfired = state if newest is None else state.where(F.col("window_end") > F.lit((newest - PAGE_DISORDER_S) * 1000))
         final_id = max(batch_ids(spark, loc.table("revisions")) or [-1]) + 1
-        _rank(unfired, "url", n).withColumn("revision", F.lit(final_id).cast("bigint")).select(
-            *REVISION_SCHEMA.fieldNames()
-        ).write.mode("overwrite").parquet(loc.table("revisions_open"))
+        last = _rank(unfired, "url", n).withColumn("revision", F.lit(final_id).cast("bigint"))
+        _write_open(last.select(*REVISION_SCHEMA.fieldNames()), loc, "revisions")
 
     return Job([_foreach(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
 

@@ -1,4 +1,4 @@
-"""Idempotent per-batch tables and the stream's high-water marks.
+"""Idempotent per-batch tables.
 
 ``write_batch`` stores one micro-batch's rows under ``<table>/batch_id=N``
 with overwrite. ``read_table`` reads every batch of a table back. A replayed
@@ -9,7 +9,6 @@ see duplicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
@@ -38,11 +37,6 @@ def read_table(spark: SparkSession, table: str, schema: T.StructType) -> DataFra
     return spark.read.schema(full).option("basePath", table).parquet(table)
 
 
-MARK_SCHEMA = T.StructType(
-    [T.StructField("max_event", T.LongType()), T.StructField("max_arrival", T.TimestampType())]
-)
-
-
 def batch_ids(spark: SparkSession, table: str) -> list[int]:
     """Batch ids written to ``table`` so far (from the folder names, without reading data)."""
     if not _exists(spark, table):
@@ -69,26 +63,3 @@ def latest_before(spark: SparkSession, table: str, batch_id: int, schema: T.Stru
 def latest(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
     """The newest snapshot of ``table``; empty if none."""
     return latest_before(spark, table, 1 << 62, schema)
-
-
-def cumulative_marks(
-    spark: SparkSession, table: str, batch: DataFrame, event_second, arrival, batch_id: int
-) -> tuple[int | None, int | None]:
-    """Newest event second before this batch and including it; stores the latter under the batch id.
-
-    Returns ``(before, after)``; ``before`` is ``None`` for the first batch. A
-    replayed batch reads the same earlier marks and writes the same row again.
-    """
-    before_df = latest_before(spark, table, batch_id, MARK_SCHEMA)
-    before = before_df.agg(F.max("max_event")).first()[0]
-    mine = batch.agg(
-        F.max(event_second).cast("bigint").alias("max_event"),
-        F.max(arrival).cast("timestamp").alias("max_arrival"),
-    ).first()
-    candidates = [v for v in (before, mine[0]) if v is not None]
-    after = max(candidates) if candidates else None
-    prior_arrival = before_df.agg(F.max("max_arrival")).first()[0]
-    arrivals = [v for v in (prior_arrival, mine[1]) if v is not None]
-    row = [(after, max(arrivals) if arrivals else None)]
-    write_batch(spark.createDataFrame(row, MARK_SCHEMA), table, batch_id)
-    return before, after

@@ -9,6 +9,7 @@ behaviour feed carries the ``user_behavior`` columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LINE_SCHEMA = T.StructType(
@@ -47,6 +48,29 @@ def line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return parquet_stream(spark, folder, LINE_SCHEMA, files_per_trigger)
 
 
+def _with_place(lines: DataFrame) -> DataFrame:
+    """Lines of text files as ``line_id, file_name, line_no, line``; text files do not number their lines."""
+    name = F.col("_metadata.file_path")
+    return lines.select(F.xxhash64(name, "value", "_metadata.file_block_start").alias("line_id"), name.alias("file_name"),
+                        F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+
+
+def text_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Plain CSV or log files below ``folder`` (``<folder>/YYYYMMDD/HH/<node>``) as a stream of raw lines.
+
+    file_name is the file's path, line_id a hash of path and text, and line_no null.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return _with_place(reader.text(folder))
+
+
+def text_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The same raw lines as a batch table."""
+    return _with_place(spark.read.option("recursiveFileLookup", "true").text(folder))
+
+
 def behavior_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Typed behaviour events as a stream."""
     return parquet_stream(spark, folder, BEHAVIOR_SCHEMA, files_per_trigger)

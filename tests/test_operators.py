@@ -72,7 +72,7 @@ def test_table_diff_round_trip(spark):
     assert (start - retracted) | added == {tuple(r) for r in new.collect()}
 
 
-def test_heavy_hitters_bounds_on_a_skewed_feed(spark):
+def test_heavy_hitters_on_a_skewed_feed(spark):
     rng = random.Random(3)
     rows = []
     for day in range(3):
@@ -81,18 +81,15 @@ def test_heavy_hitters_bounds_on_a_skewed_feed(spark):
             item = 1 if r < 0.3 else (2 if r < 0.32 else (3 if r < 0.3295 else rng.randint(10, 100000)))
             rows.append((day, item))
     df = spark.createDataFrame(rows, "day long, item long").repartition(9)
-    got = heavy_hitters(df, F.col("day"), F.col("item"), 0.01, 0.001).toPandas()
+    got = heavy_hitters(df, F.col("day"), F.col("item"), 0.01).toPandas()
     exact = pd.DataFrame(rows, columns=["day", "item"]).value_counts().rename("c").reset_index()
     totals = pd.DataFrame(rows, columns=["day", "item"]).groupby("day").size()
     for day, n in totals.items():
         mine = got[got["grp"] == day].set_index("item")["est_cnt"]
         ex = exact[exact["day"] == day].set_index("item")["c"]
         must = set(ex[ex >= 0.01 * n].index)
-        never = set(ex[ex < 0.009 * n].index)
-        assert must <= set(mine.index)
-        assert not (set(mine.index) & never)
-        for item, est in mine.items():
-            assert ex[item] - 0.001 * n <= est <= ex[item]
+        assert must == set(mine.index)
+        assert all(ex[item] == count for item, count in mine.items())
         assert int(got[got["grp"] == day]["total_rows"].iloc[0]) == n
 
 
@@ -195,3 +192,20 @@ def test_median_by_histogram_matches_a_sort(spark):
         want.setdefault(g, []).append(v)
     have = {(None if pd.isna(g) else int(g)): (int(u), float(m)) for g, u, m in zip(got["g"], got["_users"], got["_median"])}
     assert have == {g: (len(vs), float(median(vs))) for g, vs in want.items()}
+
+
+def test_daily_hot_items_and_hourly_addresses_against_exact_counts(spark, small_dir, duck):
+    from clicktide.plans import behavior, requests
+
+    got = {(str(r.day), r.item_id): (r.est_cnt, r.total_views) for r in behavior.approx_hot_items_daily(spark, small_dir).collect()}
+    want = duck.sql("""
+        SELECT CAST(epoch_ms(ts // 86400 * 86400000) AS DATE) AS day, item_id, count(*) AS c, sum(count(*)) OVER (PARTITION BY ts // 86400) AS n
+        FROM user_behavior WHERE behavior = 'pv' GROUP BY ts // 86400, item_id QUALIFY c >= 0.01 * n""").fetchall()
+    assert got == {(str(day), item): (c, n) for day, item, c, n in want}
+
+    approx = requests.approx_unique_ips_hourly(spark, small_dir).toPandas()
+    exact = duck.sql("SELECT (epoch(event_time)::BIGINT // 3600 + 1) * 3600000 AS window_end, count(DISTINCT ip) AS n FROM page_requests GROUP BY 1").df()
+    both = approx.merge(exact, on="window_end")
+    estimate = both[[c for c in approx.columns if c != "window_end"][0]]
+    assert len(both) == len(exact) == len(approx)
+    assert ((estimate - both["n"]).abs() / both["n"]).max() <= 0.10
