@@ -247,7 +247,7 @@ def near_duplicates(
     by_set = classes.join(final, F.col("doc_id") == F.col("node"), "left").select(
         F.col("set_hash").alias("_set"), F.coalesce("component", "doc_id").alias("_component"))
     by_row = signed.join(by_set, F.col("set_hash") == F.col("_set"), "left").select(
-        "doc_id", "n_shingles", F.coalesce("_component", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("_component", "doc_id")).alias("component_id"))
     return by_row.withColumn("kept", F.coalesce(F.col("component_id") == F.col("doc_id"), F.lit(True)))
 
 
