@@ -122,21 +122,17 @@ def hot_items(spark: SparkSession, base_dir: str) -> DataFrame:
     return rank_items(item_segments(user_behavior(spark, base_dir)))
 
 
-# The hot items ranking as two SQL statements over registered views: a count
-# per item and hopping window, then the top 5 per window by row number.
-HOT_ITEMS_COUNT_STATEMENT = """
-SELECT item_id, count(item_id) AS cnt, unix_millis(window.end) AS window_end
-FROM {events}
-WHERE behavior = 'pv'
-GROUP BY item_id, window(et, '1 hour', '5 minutes')
-"""
-
-HOT_ITEMS_RANK_STATEMENT = """
-SELECT rk, item_id, cnt, window_end
-FROM (
-  SELECT *, CAST(row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS BIGINT) AS rk
-  FROM {counts}) t
-WHERE t.rk <= 5
+# Views are counted per item and 5-minute pane, so only one row per pane is spread over its 12 windows.
+HOT_ITEMS_STATEMENT = """
+WITH panes AS (
+  SELECT item_id, CAST(floor(ts / 300) AS BIGINT) AS pane, count(*) AS seen
+  FROM {events} WHERE behavior = 'pv' GROUP BY ALL),
+totals AS (
+  SELECT (pane + ahead) * 300000 AS window_end, item_id, sum(seen) AS cnt
+  FROM panes LATERAL VIEW explode(sequence(1, 12)) AS ahead GROUP BY ALL),
+places AS (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS place FROM totals)
+SELECT CAST(place AS BIGINT) AS rk, item_id, cnt, window_end FROM places WHERE place <= 5
 """
 
 HOT_ITEMS_SQL_SQL = f"""
@@ -145,17 +141,8 @@ SELECT rk, item_id, cnt, window_end FROM ({HOT_ITEMS_SQL})
 
 
 def hot_items_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Hot items written in SQL: ``rk, item_id, cnt, window_end`` per 1 h window sliding 5 min.
-
-    The behaviour feed is exposed as a view with an event-time column ``et``;
-    the counts are a second view. Both are passed to ``spark.sql`` as
-    DataFrame arguments, so no session-wide view name is taken.
-    """
-    events = user_behavior(spark, base_dir).select(
-        "item_id", "behavior", "ts", utc_timestamp(F.col("ts")).alias("et")
-    )
-    counts = spark.sql(HOT_ITEMS_COUNT_STATEMENT, events=events)
-    return spark.sql(HOT_ITEMS_RANK_STATEMENT, counts=counts)
+    """Hot items written in SQL: ``rk, item_id, cnt, window_end`` per 1 h window sliding 5 min."""
+    return spark.sql(HOT_ITEMS_STATEMENT, events=user_behavior(spark, base_dir))
 
 
 HOT_ITEMS_REPORT_SQL = f"""

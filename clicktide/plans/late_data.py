@@ -13,7 +13,7 @@ unless it expired (see :mod:`clicktide.operators.lateness`).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import HOUR
@@ -219,9 +219,15 @@ FROM final_rank GROUP BY window_end
 """
 
 
-def counted_get_segments(spark: SparkSession, base_dir: str, statuses: tuple[str, ...]) -> DataFrame:
-    """Stretches of windows over which a URL's count of GETs with a status in ``statuses`` is constant."""
+def counted_get_segments(
+    spark: SparkSession, base_dir: str, statuses: tuple[str, ...], only: Column | None = None
+) -> DataFrame:
+    """Stretches of windows over which a URL's count of GETs with a status in ``statuses`` is constant.
+
+    ``only`` keeps a part of the GETs, by their second ``t``.
+    """
     rows = get_requests_with_watermark(spark, base_dir, ["url"]).select("url", "t", "wm")
+    rows = rows if only is None else rows.where(only)
     return status_segments(rows, F.col("t"), F.col("wm"), ["url"], statuses, PAGE_WINDOW, PAGE_SLIDE, LATENESS)
 
 
@@ -280,10 +286,13 @@ def hot_pages_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def open_windows_at_end(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts still held when input stops: windows the lateness allowance keeps open."""
-    latest = page_counts_latest(spark, base_dir)
     newest = page_requests(spark, base_dir).select(F.max(event_second()) - F.lit(DISORDER))
-    # Scalar subquery: one value, evaluated once, no join.
-    return latest.where(newest.scalar() < F.floor(F.col("window_end") / 1000) + F.lit(LATENESS))
+    # Scalar subquery: one value, evaluated once, no join. GETs whose last window is final are not counted at all.
+    last_end = F.floor(F.col("t") / F.lit(PAGE_SLIDE)) * F.lit(PAGE_SLIDE) + F.lit(PAGE_WINDOW)
+    still_counted = newest.scalar() < last_end + F.lit(LATENESS)
+    segments = counted_get_segments(spark, base_dir, (ON_TIME, LATE), still_counted)
+    counts = segments_to_windows(segments, ["url"], ["cnt"], PAGE_SLIDE)
+    return counts.where(newest.scalar() < F.floor(F.col("window_end") / 1000) + F.lit(LATENESS))
 
 
 def expired_requests_per_window(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -119,6 +119,7 @@ def test_upserted_traffic_is_the_same_for_any_grouping_and_after_a_replay(spark,
     loc = locations(tmp_path, "1")
     commits = tmp_path / "1" / "check" / "events" / "commits"
     last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
     last.unlink()  # as if the job had died after writing its tables
     J.hourly_traffic_upsert_job(behavior_stream(spark, folder, 1), loc).finish()
     assert rows(J.traffic_table(spark, loc)) == found[0]
