@@ -31,7 +31,7 @@ from clicktide.llm.rows import documents, packed, unpacked
 MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|^[^{MARK}]+")
 #: Words that a worker remembers, and the longest of them; the memory starts again when it is full.
-REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 40
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 

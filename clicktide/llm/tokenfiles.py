@@ -33,7 +33,7 @@ from clicktide.session import fresh_path
 #: Stands for a null document id.
 NO_ID = np.iinfo(np.int64).min
 #: Words that a worker remembers, and the longest of them; the memory starts again when it is full.
-REMEMBERED, LONGEST_REMEMBERED = 1_000_000, 40
+REMEMBERED, LONGEST_REMEMBERED = 500_000, 40
 
 
 class WordEncoder(dict):
