@@ -206,6 +206,6 @@ def test_daily_hot_items_and_hourly_addresses_against_exact_counts(spark, small_
     approx = requests.approx_unique_ips_hourly(spark, small_dir).toPandas()
     exact = duck.sql("SELECT (epoch(event_time)::BIGINT // 3600 + 1) * 3600000 AS window_end, count(DISTINCT ip) AS n FROM page_requests GROUP BY 1").df()
     both = approx.merge(exact, on="window_end")
-    estimate = both[[c for c in approx.columns if c != "window_end"][0]]
+    estimate = both[next(c for c in approx.columns if "ip" in c)]
     assert len(both) == len(exact) == len(approx)
     assert ((estimate - both["n"]).abs() / both["n"]).max() <= 0.10
