@@ -37,15 +37,17 @@ FOLDER_MARK = "_folder_mark"
 
 @dataclass(frozen=True)
 class Marks:
-    """``by_folder`` (folder, ``_folder_mark``), and the settled watermark before and after a micro-batch.
+    """``by_folder`` (folder, ``_folder_mark``), and the settled watermark after a micro-batch.
 
     The settled watermark is that of the newest folder: no later row meets an older one. None until a second folder
-    has been seen.
+    has been seen. The newest event before and after it tells which windows can be published, though late rows may
+    still revise them.
     """
 
     by_folder: DataFrame
-    before: int | None
     after: int | None
+    newest_before: int | None
+    newest_after: int | None
 
 
 def _exclusive_marks(newest: DataFrame, folder: str) -> DataFrame:
@@ -60,6 +62,11 @@ def settled_mark(newest: DataFrame, folder: str) -> int | None:
     return None if last is None else last[FOLDER_MARK]
 
 
+def newest_event(newest: DataFrame) -> int | None:
+    """The newest event second of all folders."""
+    return newest.agg(F.max("max_event")).first()[0]
+
+
 def advance_marks(rows: DataFrame, table: str, folder: str, t: Column, batch_id: int) -> Marks:
     """Add a micro-batch's newest event per folder to those of earlier ones, and store them under its batch id.
 
@@ -72,7 +79,8 @@ def advance_marks(rows: DataFrame, table: str, folder: str, t: Column, batch_id:
     merged = earlier.unionByName(mine).groupBy(folder).agg(F.max("max_event").alias("max_event"))
     write_batch(merged.coalesce(1), table, batch_id)
     now = latest_before(spark, table, batch_id + 1, schema)
-    return Marks(_exclusive_marks(now, folder), settled_mark(earlier, folder), settled_mark(now, folder))
+    return Marks(_exclusive_marks(now, folder), settled_mark(now, folder),
+                 newest_event(earlier), newest_event(now))
 
 
 def marks_schema(folder: str, kind: T.DataType) -> T.StructType:

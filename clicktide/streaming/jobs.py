@@ -48,8 +48,8 @@ from clicktide.streaming.incremental import (
     Marks,
     advance_marks,
     marks_schema,
-    settled_mark,
     merge_counts,
+    newest_event,
     split_closed,
     window_counts,
     with_folder_marks,
@@ -611,8 +611,8 @@ def hot_pages_revisions_job(
         spark = batch.sparkSession
         marked, counts, marks = _page_counts(batch, loc, batch_id)
         previous = latest_before(spark, loc.table("state"), batch_id, URL_COUNTS)
-        fired_before = None if marks.before is None else (marks.before - PAGE_DISORDER_S) * 1000
-        fired_after = None if marks.after is None else (marks.after - PAGE_DISORDER_S) * 1000
+        fired_before = None if marks.newest_before is None else (marks.newest_before - PAGE_DISORDER_S) * 1000
+        fired_after = None if marks.newest_after is None else (marks.newest_after - PAGE_DISORDER_S) * 1000
         end = F.col("window_end")
         touched = counts.join(previous, ["window_end", "url", "cnt"], "left_anti").select("window_end").distinct()
         old_top = _rank(previous.join(touched, "window_end", "left_semi"), "url", n)
@@ -632,7 +632,7 @@ def hot_pages_revisions_job(
 
     def close() -> None:
         spark = lines.sparkSession
-        newest = settled_mark(latest(spark, loc.table("marks"), marks_schema(FOLDER, T.StringType())), FOLDER)
+        newest = newest_event(latest(spark, loc.table("marks"), marks_schema(FOLDER, T.StringType())))
         state = latest(spark, loc.table("state"), URL_COUNTS)
         unfired = state if newest is None else state.where(F.col("window_end") > F.lit((newest - PAGE_DISORDER_S) * 1000))
         final_id = max(batch_ids(spark, loc.table("revisions")) or [-1]) + 1
