@@ -88,11 +88,11 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where(reason.isNotNull()).select(*LINE_COLUMNS, reason.alias("reason"))
 
 
-def write_ingest(parsed: DataFrame, out_dir: str, typed: DataFrame, mode: str = "overwrite") -> None:
+def write_ingest(parsed: DataFrame, out_dir: str, typed: DataFrame, mode: str = "errorifexists") -> None:
     """Write the typed table and the quarantine table of one parse.
 
     ``typed`` is ``accepted_behavior(parsed)`` or ``accepted_access(parsed)``.
-    Both land under ``out_dir`` (``typed/`` and ``quarantine/``).
+    Both land under ``out_dir`` (``typed/`` and ``quarantine/``), which must not hold them yet unless ``mode`` says so.
     """
     typed.write.mode(mode).parquet(f"{out_dir}/typed")
     rejected_lines(parsed).write.mode(mode).parquet(f"{out_dir}/quarantine")
