@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clicktide.operators.windows import INDEX, run_totals
-from clicktide.streaming.sinks import latest_before, write_batch
+from clicktide.streaming.sinks import latest_before, write_snapshot
 
 FOLDER_MARK = "_folder_mark"
 
@@ -77,7 +77,7 @@ def advance_marks(rows: DataFrame, table: str, folder: str, t: Column, batch_id:
     earlier = latest_before(spark, table, batch_id, schema)
     mine = rows.groupBy(folder).agg(F.max(t).cast("bigint").alias("max_event"))
     merged = earlier.unionByName(mine).groupBy(folder).agg(F.max("max_event").alias("max_event"))
-    write_batch(merged.coalesce(1), table, batch_id)
+    write_snapshot(merged.coalesce(1), table, batch_id)
     now = latest_before(spark, table, batch_id + 1, schema)
     return Marks(_exclusive_marks(now, folder), settled_mark(now, folder),
                  newest_event(earlier), newest_event(now))

@@ -63,6 +63,7 @@ from clicktide.streaming.sinks import (
     latest_before,
     read_table,
     write_batch,
+    write_snapshot,
 )
 
 TOP_N = 5
@@ -267,7 +268,7 @@ def hot_items_job(
         counts = counts.persist()
         final, still_open = split_closed(counts, None if marks.after is None else marks.after * 1000)
         _publish_ranking(_rank(final, "item_id", n), loc, "item_id", "itemId", batch_id)
-        write_batch(still_open, loc.table("state"), batch_id)
+        write_snapshot(still_open, loc.table("state"), batch_id)
         counts.unpersist()
         events.unpersist()
 
@@ -368,7 +369,7 @@ def hot_items_sql_job(
         new_top = spark.sql(HOT_ITEMS_RANK_SQL.format(counts="merged_counts"))
         write_batch(changes(old_top, new_top, "item_id", batch_id), loc.table("changelog"), batch_id)
         _, still_open = split_closed(merged, None if marks.after is None else marks.after * 1000)
-        write_batch(still_open, loc.table("state"), batch_id)
+        write_snapshot(still_open, loc.table("state"), batch_id)
         merged.unpersist()
         batch_counts.unpersist()
         events.unpersist()
@@ -401,7 +402,7 @@ def hot_items_changelog_job(events: DataFrame, loc: Locations, processing_time:
         live = latest_before(spark, loc.table("live"), batch_id, ITEM_RANKING)
         new_live, old_touched, new_touched = revise(live, batch, "item_id", order, TOP_N)
         write_batch(changes(old_touched, new_touched, "item_id", batch_id), loc.table("changelog"), batch_id)
-        write_batch(new_live, loc.table("live"), batch_id)
+        write_snapshot(new_live, loc.table("live"), batch_id)
 
     return Job([_foreach(counts, publish, "counts", loc, processing_time, mode="update")])
 
@@ -420,7 +421,7 @@ def _hourly_step(events: DataFrame, loc: Locations, batch_id: int, spark: SparkS
     visits = visits.persist()
     final, still_open = split_closed(visits, None if marks.after is None else marks.after * 1000)
     write_batch(_hourly_totals(final), loc.table("hourly"), batch_id)
-    write_batch(still_open, loc.table("state"), batch_id)
+    write_snapshot(still_open, loc.table("state"), batch_id)
     visits.unpersist()
 
 
@@ -518,12 +519,12 @@ def hourly_traffic_upsert_job(
             (F.coalesce("pv", F.lit(0)) + F.coalesce("d_pv", F.lit(0))).cast("bigint").alias("pv"),
             (F.coalesce("uv", F.lit(0)) + F.coalesce("d_uv", F.lit(0))).cast("bigint").alias("uv"),
         )
-        write_batch(merged, loc.table("traffic"), batch_id)
+        write_snapshot(merged, loc.table("traffic"), batch_id)
         pairs = kept.unionByName(new_pairs)
         if marks.after is not None:
             # Hours no later view can reach are final; their pairs are no longer needed.
             pairs = pairs.where(F.col("window_end") > F.lit((marks.after - cutoff_s) * 1000))
-        write_batch(pairs, loc.table("pairs"), batch_id)
+        write_snapshot(pairs, loc.table("pairs"), batch_id)
         counted.unpersist()
 
     return Job([_foreach(typed, step, "events", loc, processing_time)])
@@ -573,7 +574,7 @@ def hot_pages_job(
         marked, counts, marks = _page_counts(batch, loc, batch_id)
         final, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
         _publish_ranking(_rank(final, "url", n), loc, "url", "page", batch_id)
-        write_batch(still_open, loc.table("state"), batch_id)
+        write_snapshot(still_open, loc.table("state"), batch_id)
         counts.unpersist()
         marked.unpersist()
 
@@ -594,6 +595,33 @@ def late_lines_table(spark: SparkSession, loc: Locations) -> DataFrame:
     return read_table(spark, loc.table("late"), LATE_SCHEMA).drop(BATCH)
 
 
+def url_counts_job(lines: DataFrame, loc: Locations, processing_time: str | None = None) -> Job:
+    """Access-log lines -> a table of GET counts keyed by window and URL, which late GETs revise.
+
+    Each batch stores the new count of every key that it changed, under its
+    batch id. :func:`url_counts_table` takes the newest count of each key, so
+    a replayed batch changes nothing. The counts of open windows are in it too.
+    """
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        marked, counts, marks = _page_counts(batch, loc, batch_id)
+        previous = latest_before(batch.sparkSession, loc.table("state"), batch_id, URL_COUNTS)
+        revised = counts.join(previous, ["window_end", "url", "cnt"], "left_anti")
+        write_batch(revised.select(*URL_COUNTS.fieldNames()), loc.table("url_counts"), batch_id)
+        _, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
+        write_snapshot(still_open, loc.table("state"), batch_id)
+        counts.unpersist()
+        marked.unpersist()
+
+    return Job([_foreach(lines, step, "lines", loc, processing_time)])
+
+
+def url_counts_table(spark: SparkSession, loc: Locations) -> DataFrame:
+    """The keyed table of :func:`url_counts_job` as it stands now: ``window_end, url, cnt``."""
+    written = read_table(spark, loc.table("url_counts"), URL_COUNTS)
+    return written.groupBy("window_end", "url").agg(F.max_by("cnt", BATCH).alias("cnt"))
+
+
 def hot_pages_revisions_job(
     lines: DataFrame, loc: Locations, n: int = TOP_N, processing_time: str | None = None,
     close_at_end: bool = True,
@@ -626,7 +654,7 @@ def hot_pages_revisions_job(
         published = first.unionByName(revised).withColumn("revision", F.lit(batch_id).cast("bigint"))
         write_batch(published.select(*REVISION_SCHEMA.fieldNames()), loc.table("revisions"), batch_id)
         _, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
-        write_batch(still_open, loc.table("state"), batch_id)
+        write_snapshot(still_open, loc.table("state"), batch_id)
         counts.unpersist()
         marked.unpersist()
 

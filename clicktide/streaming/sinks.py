@@ -22,6 +22,25 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(table, batch_id))
 
 
+#: Snapshots that this process wrote and has not removed.
+_own_snapshots: set[str] = set()
+
+
+def write_snapshot(df: DataFrame, table: str, batch_id: int) -> None:
+    """:func:`write_batch` for a table of which only the newest batch counts.
+
+    Only the newest batch can be replayed, and it starts from the snapshot
+    before it. Older snapshots are removed if this process wrote them.
+    """
+    write_batch(df, table, batch_id)
+    _own_snapshots.add(batch_path(table, batch_id))
+    unneeded = batch_path(table, batch_id - 2)
+    if unneeded in _own_snapshots:
+        _own_snapshots.discard(unneeded)
+        folder = df.sparkSession.sparkContext._jvm.org.apache.hadoop.fs.Path(unneeded)
+        folder.getFileSystem(df.sparkSession.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections import Counter
 
 import pytest
 
 from clicktide.streaming import jobs as J
+from clicktide.streaming.ranking import changes
 from clicktide.streaming.sources import BEHAVIOR_SCHEMA, LINE_SCHEMA, behavior_stream, line_stream, text_stream
 
 DAY = 1_772_409_600  # 2026-03-02 00:00 UTC
@@ -58,11 +60,20 @@ def locations(tmp_path, name):
     return J.Locations(str(tmp_path / name / "out"), str(tmp_path / name / "check"))
 
 
+def forget_last_commit(checkpoint):
+    """Leave a checkpoint as if the job had died after writing its tables."""
+    commits = checkpoint / "commits"
+    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    (commits / f".{last.name}.crc").unlink(missing_ok=True)
+    last.unlink()
+
+
 @pytest.mark.parametrize(("job", "table", "feed"), [
     (J.hot_items_job, J.hot_items_job_ranking, BEHAVIOR),
     (J.behavior_lines_hourly_job, J.hourly_table, BEHAVIOR),
     (J.hot_pages_job, J.hot_pages_job_ranking, ACCESS),
     (J.hot_pages_job, J.late_lines_table, ACCESS),
+    (J.url_counts_job, J.url_counts_table, ACCESS),
 ])
 def test_results_do_not_depend_on_files_per_trigger(spark, tmp_path, job, table, feed):
     folder = str(tmp_path / "feed")
@@ -117,10 +128,7 @@ def test_upserted_traffic_is_the_same_for_any_grouping_and_after_a_replay(spark,
     assert sum(pv for _, pv, _ in found[0]) == len(seconds)
 
     loc = locations(tmp_path, "1")
-    commits = tmp_path / "1" / "check" / "events" / "commits"
-    last = max((p for p in commits.iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
-    (commits / f".{last.name}.crc").unlink(missing_ok=True)
-    last.unlink()  # as if the job had died after writing its tables
+    forget_last_commit(tmp_path / "1" / "check" / "events")
     J.hourly_traffic_upsert_job(behavior_stream(spark, folder, 1), loc).finish()
     assert rows(J.traffic_table(spark, loc)) == found[0]
 
@@ -134,3 +142,34 @@ def test_jobs_read_plain_text_files(spark, tmp_path):
     loc = locations(tmp_path, "job")
     J.behavior_lines_hourly_job(text_stream(spark, str(tmp_path / "feed" / "behavior"), 2), loc).finish()
     assert [r[1] for r in rows(J.hourly_table(spark, loc))] == [3, 1, 2, 1]
+
+
+def test_url_counts_are_revised_and_survive_a_replay(spark, tmp_path):
+    folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
+    put_lines(spark, folder, 0, ACCESS)
+    J.url_counts_job(line_stream(spark, folder, 1), loc).finish()
+    found = rows(J.url_counts_table(spark, loc))
+    seconds = {"/a": [10, 5000], "/b": [20, 30, 4990], "/c": [9000]}
+    want = Counter((DAY + s // 5 * 5 + 5 * i, url) for url, at in seconds.items() for s in at for i in range(1, 121))
+    assert found == sorted((end * 1000, url, n) for (end, url), n in want.items())
+    states = [p.name for p in (tmp_path / "job" / "out" / "state").iterdir()]
+    assert sorted(states) == ["batch_id=3", "batch_id=4"], "older snapshots are removed"
+
+    forget_last_commit(tmp_path / "job" / "check" / "lines")
+    J.url_counts_job(line_stream(spark, folder, 1), loc).finish()
+    assert rows(J.url_counts_table(spark, loc)) == found
+
+
+def test_ranks_have_no_gap_after_any_change(spark):
+    schema = "window_end long, rk long, item_id long, cnt long"
+    old = [(1, 1, 5, 9), (1, 2, 6, 8), (1, 3, 7, 7), (2, 1, 5, 1), (3, 1, 4, 4), (3, 2, 5, 4)]
+    new = [(1, 1, 5, 9), (1, 2, 8, 9), (1, 3, 7, 7), (1, 4, 6, 1), (2, 1, 5, 1), (3, 1, 5, 6), (4, 1, 1, 1)]
+    log = changes(spark.createDataFrame(old, schema), spark.createDataFrame(new, schema), "item_id", 2).orderBy("change_seq").collect()
+    live = set(old)
+    for change in log:
+        row = tuple(change)[2:]
+        assert (row in live) != change.is_add
+        live ^= {row}
+        ranks = sorted(rk for end, rk, _, _ in live if end == change.window_end)
+        assert ranks == list(range(1, len(ranks) + 1))
+    assert live == set(new) and all(c.window_end != 2 and (c.window_end, c.rk) != (1, 1) for c in log)
