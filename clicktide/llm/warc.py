@@ -31,6 +31,8 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 LEAST_SHARED = 1000
 #: Bytes that a reading task scans, and that are read at once.
 RANGE, BLOCK = 32 << 20, 1 << 20
+#: Most tasks that read; beyond that many ranges, each task takes several.
+MOST_TASKS = 50_000
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, first: int | None, date: str) -> bytes:
@@ -159,7 +161,9 @@ def read_archives(files: DataFrame, split: int = RANGE) -> DataFrame:
                 if rows:
                     yield pd.DataFrame(rows).astype({"page_id": "Int64", "refers_to": "Int64"})
 
-    return ranges.repartition("path", "start").mapInPandas(read, (
+    # The rows are tiny, so without a number adaptive execution would put all ranges into one task.
+    tasks = max(1, min(MOST_TASKS, ranges.count()))
+    return ranges.repartition(tasks).mapInPandas(read, (
         "page_id long, url string, record_type string, refers_to long, payload binary, payload_bytes long, payload_digest string"))
 
 
