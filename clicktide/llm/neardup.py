@@ -2,17 +2,21 @@
 
 Documents with the same set of word shingles are folded into one class first. The forest holds each class
 once per tree, under a key of several MinHash values, and each tree is sorted by that key. Classes whose keys
-share a long enough prefix stand next to each other there and are candidates. Two passes keep the number of
+share a long enough prefix stand next to each other there and are candidates. Three passes keep the number of
 comparisons near the number of classes, however large a group of near copies is:
 
 1. In a few trees, each class is compared with the first class of its region (the run of keys with a common
    prefix). Confirmed links give provisional components.
 2. Over all trees, only regions that still hold several components are looked at, and only pairs across
-   components. A region with many rows is split at one more prefix value at a time (adaptive depth). Pairs whose
+   components. A region with many rows is dealt into parts, which are compared each for itself. Pairs whose
    whole signatures agree too little are left; the others are compared on their full sets where they stand, and
    one link from a class to another component is enough.
+3. Large regions that still hold several components are compared whole: every row outside the region's largest
+   component meets every part. After the second pass these are few, unless many different texts share a region;
+   then the work grows with the square of their number, spread over tasks.
 
-Sorted keys are dealt out by range, so one large region spreads over tasks.
+No pair of a region is left out, whatever the region's size, and no task gets more than a few hundred of its rows
+at once.
 """
 
 from __future__ import annotations
@@ -21,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -33,7 +37,8 @@ TREES = 20
 DEPTH = 8
 MIN_DEPTH = 3
 FIRST_TREES = 4
-SPLIT_ROWS = 512
+#: Rows of a region in one part. This divides the work and has no influence on which pairs are compared in the end.
+SPLIT_ROWS = 256
 #: Standard errors that a signature may fall short of the wanted similarity.
 SLACK = 3.5
 SHINGLE_BLOCK = 4096
@@ -70,33 +75,32 @@ def _signatures(width: int):
     return sign
 
 
-def _sorted_trees(classes: DataFrame, trees: int, *extra: str) -> DataFrame:
+def _sorted_trees(classes: DataFrame, trees: int) -> DataFrame:
     """A row per class and tree, sorted by tree and key, in even slices."""
     key = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})")
-    rows = classes.select("doc_id", *extra, "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
-    keyed = rows.select("tree", key.alias("key"), "doc_id", *extra)
+    rows = classes.select("doc_id", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    keyed = rows.select("tree", key.alias("key"), "doc_id").withColumn("prefix", F.expr(f"substring(key, 1, {2 * MIN_DEPTH})"))
     return keyed.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id")
 
 
-def _regions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The sorted rows again, cut where the tree or the first MIN_DEPTH values change."""
+def _runs(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
+    """The sorted rows again, with a number ``run`` for each stretch of equal ``by``; no stretch is cut."""
     rest = None
     for batch in batches:
         if not len(batch):
             continue
         rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
-        prefix = rows["key"].str[: 2 * MIN_DEPTH]
-        new = (prefix != prefix.shift()) | (rows["tree"] != rows["tree"].shift())
-        cuts = np.flatnonzero(new.to_numpy())
-        yield rows.iloc[: cuts[-1]].assign(region=np.cumsum(new.to_numpy())[: cuts[-1]])
+        new = np.logical_or.reduce([(rows[c] != rows[c].shift()).to_numpy() for c in by])
+        cuts = np.flatnonzero(new)
+        yield rows.iloc[: cuts[-1]].assign(run=np.cumsum(new)[: cuts[-1]])
         rest = rows.iloc[cuts[-1] :].reset_index(drop=True)
     if rest is not None:
-        yield rest.assign(region=0)
+        yield rest.assign(run=0)
 
 
 def _with_leader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for rows in _regions(batches):
-        leader = rows.groupby("region")["doc_id"].transform("min")
+    for rows in _runs(batches, ["tree", "prefix"]):
+        leader = rows.groupby("run")["doc_id"].transform("min")
         pairs = pd.DataFrame({"a": leader, "b": rows["doc_id"]})
         yield pairs[pairs["a"] != pairs["b"]].drop_duplicates()
 
@@ -110,27 +114,22 @@ def _similar(one: np.ndarray, others: list[np.ndarray], percent: int) -> np.ndar
     return 100 * common >= percent * (len(one) + sizes - common)
 
 
-def _links_across(region: pd.DataFrame, values: np.ndarray, depth: int, similarity: float) -> Iterator[tuple[int, int]]:
-    """Links between components in one region: for each row, one to every other component that it reaches.
+def _links_across(rows: pd.DataFrame, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between components among some rows: for each row, one to every other component that it reaches.
 
-    values: per row the whole signature, then the key of this tree. Rows of smaller components are compared with
-    those of larger ones, the likeliest first.
+    Rows of smaller components are compared with those of larger ones, the likeliest first.
     """
-    _, part, sizes = np.unique(region["component"], return_inverse=True, return_counts=True)
+    _, part, sizes = np.unique(rows["component"], return_inverse=True, return_counts=True)
     if len(sizes) < 2:
         return
-    if len(region) > SPLIT_ROWS and depth < DEPTH:
-        cuts = np.flatnonzero(np.diff(values[:, depth - DEPTH].astype(np.int32))) + 1
-        for piece in np.split(np.arange(len(region)), cuts):
-            yield from _links_across(region.iloc[piece], values[piece], depth + 1, similarity)
-        return
-    percent, whole, ids = round(100 * similarity), values[:, :-DEPTH], region["doc_id"].to_numpy()
-    sets = [np.frombuffer(s, np.uint64) for s in region["shingles"]]
-    least = similarity - SLACK * (similarity * (1 - similarity) / whole.shape[1]) ** 0.5
+    percent, ids = round(100 * similarity), rows["doc_id"].to_numpy()
+    signatures = np.frombuffer(b"".join(rows["signature"]), ">u2").reshape(len(rows), -1).astype(np.uint16)
+    sets = [np.frombuffer(s, np.uint64) for s in rows["shingles"]]
+    least = similarity - SLACK * (similarity * (1 - similarity) / signatures.shape[1]) ** 0.5
     place = np.argsort(np.argsort(sizes, kind="stable"))[part]
     for i in np.flatnonzero(place < len(sizes) - 1):
         others = np.flatnonzero(place > place[i])
-        agree = (whole[others] == whole[i]).mean(axis=1)
+        agree = (signatures[others] == signatures[i]).mean(axis=1)
         likely = np.argsort(-agree, kind="stable")[: (agree >= least).sum()]
         others = others[likely]
         while len(others):
@@ -143,11 +142,8 @@ def _links_across(region: pd.DataFrame, values: np.ndarray, depth: int, similari
 
 def _between_components(similarity: float):
     def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _regions(batches):
-            found = []
-            for _, region in rows.groupby("region", sort=False):
-                values = np.frombuffer(b"".join(region["signature"] + region["key"]), ">u2").reshape(len(region), -1)
-                found.extend(_links_across(region, values, MIN_DEPTH, similarity))
+        for rows in _runs(batches, ["region", "part"]):
+            found = [link for _, part in rows.groupby("run", sort=False) for link in _links_across(part, similarity)]
             yield pd.DataFrame(found, columns=["a", "b"])
 
     return links
@@ -196,6 +192,46 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float
     return both.mapInPandas(compare, "a long, b long")
 
 
+def _open_regions(labelled: DataFrame) -> DataFrame:
+    """Columns region, doc_id, component, rows (of the region) for the regions of all trees with several components."""
+    prefix = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * MIN_DEPTH})")
+    spread = labelled.select("doc_id", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
+        F.xxhash64("tree", prefix).alias("region"), "doc_id", "component")
+    several = spread.groupBy("region").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows")).where("low < high")
+    return spread.join(several.select("region", "rows"), "region")
+
+
+def _part(rows: Column) -> Column:
+    """The part of a document when so many rows are dealt into parts."""
+    return F.pmod(F.xxhash64("doc_id"), F.ceil(rows / SPLIT_ROWS))
+
+
+def _whole_regions(regions: DataFrame) -> DataFrame:
+    """The rows of large regions, copied so that any two of different components meet in a part.
+
+    Each part is a pair: a part of all rows, and a part of the guests, the rows outside the largest component.
+    Regions that hold one component only are left out.
+    """
+    sizes = regions.groupBy("region", "component").count().groupBy("region").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.sum("count").alias("all"), (F.sum("count") - F.max("count")).alias("guests")).where("guests > 0")
+    rows = regions.select("region", "doc_id", "component").join(saved(sizes, "regions"), "region")
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.ceil(n / SPLIT_ROWS) - 1)
+    here = F.transform(every(F.col("guests")), lambda g: F.struct(_part(F.col("all")).alias("all"), g.alias("guests")))
+    there = F.transform(every(F.col("all")), lambda a: F.struct(a.alias("all"), _part(F.col("guests")).alias("guests")))
+    parts = F.when(F.col("component") == F.col("largest"), here).otherwise(F.array_union(here, there))
+    return rows.select("region", "doc_id", "component", F.explode(parts).alias("part"))
+
+
+def _linked(parts: DataFrame, classes: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
+    """Links (a, b) across components within each part of a region."""
+    sets = _picked(texts, parts.select("doc_id").distinct(), parts.count()).mapInPandas(_shingles(width), "doc_id long, shingles binary")
+    full = parts.join(classes.select("doc_id", "signature").join(sets, "doc_id"), "doc_id")
+    return full.repartition("region", "part").sortWithinPartitions("region", "part").mapInPandas(
+        _between_components(similarity), "a long, b long")
+
+
 def near_duplicates(
     docs: DataFrame, width: int = 5, similarity: float = 0.8, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -203,7 +239,7 @@ def near_duplicates(
 
     Two texts are linked when the Jaccard similarity of their sets of ``width``-word shingles is at least
     ``similarity``; components follow links through. Links are searched at random but fixed hash orders: a pair
-    right at the threshold is missed with a chance of about one in a million in small regions, and every reported
+    right at the threshold is missed with a chance of about one in a million, and every reported
     link is confirmed on the full sets.
 
     Null, empty and blank texts have no shingles, are linked with nothing and kept. Texts of fewer than ``width``
@@ -230,19 +266,16 @@ def near_duplicates(
 
     labelled = saved(classes.join(found, F.col("doc_id") == F.col("node"), "left").select(
         "doc_id", "signature", F.coalesce("component", "doc_id").alias("component")), "labelled")
-    prefix = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * MIN_DEPTH})")
-    spread = labelled.select("doc_id", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    open_regions = spread.groupBy(F.xxhash64("tree", prefix).alias("region")).agg(
-        F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("region")
-    key_of = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * DEPTH})")
-    mixed = saved(spread.select(F.xxhash64("tree", prefix).alias("region"), "doc_id", "component", "tree").join(
-        open_regions, "region", "left_semi").select("doc_id", "component", "tree").join(
-        labelled.select("doc_id", "signature"), "doc_id").withColumn("key", key_of), "regions")
-    sets = _picked(texts, mixed.select("doc_id").distinct(), mixed.count()).mapInPandas(_shingles(width), "doc_id long, shingles binary")
-    full = saved(mixed.join(sets, "doc_id"), "regions")
-    more = full.repartitionByRange("tree", "key", "doc_id").sortWithinPartitions("tree", "key", "doc_id").mapInPandas(
-        _between_components(similarity), "a long, b long")
+    regions = saved(_open_regions(labelled), "regions")
+    more = _linked(regions.withColumn("part", _part(F.col("rows"))), classes, texts, width, similarity)
     final = connected_components(links.union(more))
+    large = regions.where(F.col("rows") > SPLIT_ROWS)
+    if not large.isEmpty():
+        now = large.drop("component").join(final, F.col("doc_id") == F.col("node"), "left").select(
+            "region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+        parts = saved(_whole_regions(saved(now, "regions")), "regions")
+        rest = _linked(parts, classes, texts, width, similarity)
+        final = connected_components(final.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
 
     by_set = classes.join(final, F.col("doc_id") == F.col("node"), "left").select(
         F.col("set_hash").alias("_set"), F.coalesce("component", "doc_id").alias("_component"))

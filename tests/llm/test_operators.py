@@ -50,6 +50,16 @@ def test_near_duplicates_match_brute_force(spark):
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_duplicates_in_large_regions(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "SPLIT_ROWS", 10)
+    common = [f"common{i}" for i in range(174)]
+    texts = [" ".join(common + [f"pair{n // 2}x{i}" for i in range(4)] + [f"own{n}x{i}" for i in range(22)]) for n in range(120)]
+    sets = [set(zip(t.split(), t.split()[1:], strict=False)) for t in texts[:4]]
+    assert [100 * len(sets[0] & s) >= 80 * len(sets[0] | s) for s in sets] == [True, True, False, False]
+    got = neardup.near_duplicates(table(spark, texts), width=2).collect()
+    assert {r.doc_id: r.component_id for r in got} == {n: n - n % 2 for n in range(120)}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert neardup.near_duplicates(table(spark, []).limit(0)).count() == 0
     rows = [(None, text(1)), (None, text(1)), (7, text(1)), (7, text(2)), (9, text(2)), (9, text(2))]
