@@ -40,7 +40,7 @@ FIRST_TREES = 4
 #: Rows of a region in one part. This divides the work and has no influence on which pairs are compared in the end.
 SPLIT_ROWS = 256
 #: Standard errors that a signature may fall short of the wanted similarity.
-SLACK = 3.5
+SLACK = 6
 SHINGLE_BLOCK = 4096
 #: Sets compared with another at once.
 COMPARED = 64

@@ -60,6 +60,14 @@ def test_near_duplicates_in_large_regions(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {n: n - n % 2 for n in range(120)}
 
 
+def test_near_duplicates_with_unlike_signatures(spark):
+    shared = [f"a13991x{i}" for i in range(178)]
+    texts = [" ".join(shared + [f"{own}13991x{i}" for i in range(22)]) for own in "bc"]
+    one, other = (neardup.signature(neardup.shingle_set(t, 2)) for t in texts)
+    assert (one == other).sum() == 110  # of 160, where a similarity of 0.8 gives 128 on average
+    assert {r.component_id for r in neardup.near_duplicates(table(spark, texts), width=2).collect()} == {0}
+
+
 def test_near_duplicates_of_odd_tables(spark):
     assert neardup.near_duplicates(table(spark, []).limit(0)).count() == 0
     rows = [(None, text(1)), (None, text(1)), (7, text(1)), (7, text(2)), (9, text(2)), (9, text(2))]
