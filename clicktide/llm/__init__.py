@@ -13,4 +13,7 @@ Each module holds one operator on DataFrames and the query that applies it to th
 * ``warc`` - write and read web archives
 * ``neardup`` - near-duplicate documents by an LSH forest
 * ``quality`` - quality rules and a boosted-tree filter
+* ``merkle`` - a Merkle manifest of a dataset, with a witness for each row
+* ``exactdup`` - exact duplicates by sorting contents
+* ``alignment`` - how the tokens of two tokenizers correspond
 """
