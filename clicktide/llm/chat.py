@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 SEPARATOR = "<|endoftext|>"
 _OPENING, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
@@ -61,6 +63,19 @@ def token_mask(offsets: list[tuple[int, int]], spans: list[tuple[int, int]]) ->
     return np.cumsum(mask)[:-1] > 0
 
 
+@cache
+def load_tokenizer(path: str | None = None) -> Tokenizer:
+    """The tokenizer of a file, byte_bpe_50k.json in TOKENIZER_DIR by default, loaded once per process."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+    return Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+
+
+def trained_texts(token_ids: Sequence[int], loss_mask: Sequence[bool], tokenizer: Tokenizer) -> list[str]:
+    """The messages under a loss mask, read from the tokens: each stretch of masked tokens is one."""
+    edges = np.flatnonzero(np.diff(np.asarray(loss_mask, np.int8), prepend=0, append=0))
+    return [unescape(tokenizer.decode(list(token_ids[a:b]), skip_special_tokens=False)) for a, b in edges.reshape(-1, 2)]
+
+
 def format_conversations(turns: DataFrame, tokenizer_path: str | None = None, trained: str = "assistant") -> DataFrame:
     """One row per conversation of ``turns`` (conv_id, turn, role, text): formatted, token_ids, loss_mask, loss_spans.
 
@@ -70,13 +85,8 @@ def format_conversations(turns: DataFrame, tokenizer_path: str | None = None, tr
     conversation is one output row and has to fit into a task. The tokenizer (byte_bpe_50k.json in TOKENIZER_DIR by
     default) must have the separator as a special token.
     """
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(path)
+        tokenizer = load_tokenizer(tokenizer_path)
         for batch in batches:
             rendered = [render([(t["role"], t["text"]) for t in one], trained) for one in batch["turns"]]
             encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
