@@ -37,6 +37,7 @@ from clicktide.operators.changelog import table_diff
 from clicktide.operators.reports import leaderboards
 from clicktide.operators.topn import top_n
 from clicktide.sources.lines import (
+    MOST_SECONDS,
     PARSED,
     hour_folder,
     parse_access_lines,
@@ -159,7 +160,7 @@ def _start(writer, name: str, loc: Locations, processing_time: str | None) -> St
     return writer.trigger(availableNow=True).start()
 
 
-def _foreach(
+def each_batch(
     df: DataFrame, fn: Callable[[DataFrame, int], None], name: str, loc: Locations,
     processing_time: str | None, mode: str = "append",
 ) -> StreamingQuery:
@@ -177,7 +178,7 @@ def _is_view() -> Column:
     return F.col("behavior") == F.lit("pv")
 
 
-def _is_get() -> Column:
+def is_get() -> Column:
     return F.col("method") == F.lit("GET")
 
 
@@ -218,8 +219,9 @@ def _closed_and_open(spark: SparkSession, loc: Locations, name: str, schema: T.S
 
 
 def _accepted_behavior_rows(parsed: DataFrame) -> DataFrame:
+    """Typed events. A time beyond the range of timestamps lies in no window and moves no watermark."""
     p = F.col(PARSED)
-    return parsed.where(p["reason"].isNull()).select(
+    return parsed.where(p["reason"].isNull() & p["ts"].between(-MOST_SECONDS, MOST_SECONDS)).select(
         hour_folder(F.col("file_name")).alias(FOLDER),
         p["user_id"].alias("user_id"),
         p["item_id"].alias("item_id"),
@@ -228,7 +230,7 @@ def _accepted_behavior_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _accepted_access_rows(parsed: DataFrame) -> DataFrame:
+def accepted_access_rows(parsed: DataFrame) -> DataFrame:
     p = F.col(PARSED)
     return parsed.where(p["reason"].isNull()).select(
         hour_folder(F.col("file_name")).alias(FOLDER),
@@ -276,7 +278,7 @@ def hot_items_job(
         spark = lines.sparkSession
         _publish_ranking(_rank(latest(spark, loc.table("state"), ITEM_COUNTS), "item_id", n), loc, "item_id", "itemId", None)
 
-    query = _foreach(lines, step, "lines", loc, processing_time)
+    query = each_batch(lines, step, "lines", loc, processing_time)
     return Job([query], _closing(close, close_at_end, processing_time))
 
 
@@ -313,8 +315,8 @@ def quarantine_table(spark: SparkSession, loc: Locations) -> DataFrame:
 HOT_ITEMS_COUNT_SQL = """
 WITH runs AS (
   SELECT item_id,
-         greatest(ts DIV 300 + 1, coalesce(_folder_mark DIV 300 + 1, 0)) AS lo,
-         ts DIV 300 + 12 AS hi,
+         greatest(floor(ts / 300) + 1, floor(_folder_mark / 300) + 1) AS lo,
+         floor(ts / 300) + 12 AS hi,
          count(*) AS n
   FROM behavior_events
   WHERE behavior = 'pv'
@@ -374,7 +376,7 @@ def hot_items_sql_job(
         batch_counts.unpersist()
         events.unpersist()
 
-    return Job([_foreach(lines, step, "lines", loc, processing_time)])
+    return Job([each_batch(lines, step, "lines", loc, processing_time)])
 
 
 def changelog_table(spark: SparkSession, loc: Locations) -> DataFrame:
@@ -404,7 +406,7 @@ def hot_items_changelog_job(events: DataFrame, loc: Locations, processing_time:
         write_batch(changes(old_touched, new_touched, "item_id", batch_id), loc.table("changelog"), batch_id)
         write_snapshot(new_live, loc.table("live"), batch_id)
 
-    return Job([_foreach(counts, publish, "counts", loc, processing_time, mode="update")])
+    return Job([each_batch(counts, publish, "counts", loc, processing_time, mode="update")])
 
 
 # --------------------------------------------------------------------------- hourly traffic
@@ -453,7 +455,7 @@ def hourly_visitors_job(
         spark = events.sparkSession
         _write_open(_hourly_totals(latest(spark, loc.table("state"), VISITS)), loc, "hourly")
 
-    return Job([_foreach(typed, step, "events", loc, processing_time)], _closing(close, close_at_end, processing_time))
+    return Job([each_batch(typed, step, "events", loc, processing_time)], _closing(close, close_at_end, processing_time))
 
 
 def behavior_lines_hourly_job(
@@ -473,7 +475,7 @@ def behavior_lines_hourly_job(
         spark = lines.sparkSession
         _write_open(_hourly_totals(latest(spark, loc.table("state"), VISITS)), loc, "hourly")
 
-    return Job([_foreach(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
+    return Job([each_batch(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
 
 
 def hourly_table(spark: SparkSession, loc: Locations) -> DataFrame:
@@ -527,7 +529,7 @@ def hourly_traffic_upsert_job(
         write_snapshot(pairs, loc.table("pairs"), batch_id)
         counted.unpersist()
 
-    return Job([_foreach(typed, step, "events", loc, processing_time)])
+    return Job([each_batch(typed, step, "events", loc, processing_time)])
 
 
 def traffic_table(spark: SparkSession, loc: Locations) -> DataFrame:
@@ -542,13 +544,13 @@ def _page_counts(batch: DataFrame, loc: Locations, batch_id: int) -> tuple[DataF
     spark = batch.sparkSession
     parsed = parse_access_lines(batch)
     write_batch(rejected_lines(parsed), loc.table("quarantine"), batch_id)
-    rows = _accepted_access_rows(parsed).persist()
+    rows = accepted_access_rows(parsed).persist()
     marks = advance_marks(rows, loc.table("marks"), FOLDER, F.col("t"), batch_id)
     marked = with_folder_marks(rows, FOLDER, marks).persist()
     last_end = (F.floor(F.col("t") / F.lit(PAGE_SLIDE_S)) + F.lit(PAGE_WINDOW_S // PAGE_SLIDE_S)) * F.lit(PAGE_SLIDE_S)
-    late = marked.where(_is_get() & (F.col(FOLDER_MARK) - F.lit(PAGE_DISORDER_S) >= last_end + F.lit(PAGE_LATENESS_S)))
+    late = marked.where(is_get() & (F.col(FOLDER_MARK) - F.lit(PAGE_DISORDER_S) >= last_end + F.lit(PAGE_LATENESS_S)))
     write_batch(late.select(*LATE_SCHEMA.fieldNames()), loc.table("late"), batch_id)
-    gets = marked.where(_is_get())
+    gets = marked.where(is_get())
     delta = window_counts(
         gets, F.col("t"), F.col(FOLDER_MARK) - F.lit(PAGE_CUTOFF_S), ["url"], PAGE_WINDOW_S, PAGE_SLIDE_S
     )
@@ -582,7 +584,7 @@ def hot_pages_job(
         spark = lines.sparkSession
         _publish_ranking(_rank(latest(spark, loc.table("state"), URL_COUNTS), "url", n), loc, "url", "page", None)
 
-    return Job([_foreach(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
+    return Job([each_batch(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
 
 
 def hot_pages_job_ranking(spark: SparkSession, loc: Locations) -> DataFrame:
@@ -595,33 +597,6 @@ def late_lines_table(spark: SparkSession, loc: Locations) -> DataFrame:
     return read_table(spark, loc.table("late"), LATE_SCHEMA).drop(BATCH)
 
 
-def url_counts_job(lines: DataFrame, loc: Locations, processing_time: str | None = None) -> Job:
-    """Access-log lines -> a table of GET counts keyed by window and URL, which late GETs revise.
-
-    Each batch stores the new count of every key that it changed, under its
-    batch id. :func:`url_counts_table` takes the newest count of each key, so
-    a replayed batch changes nothing. The counts of open windows are in it too.
-    """
-
-    def step(batch: DataFrame, batch_id: int) -> None:
-        marked, counts, marks = _page_counts(batch, loc, batch_id)
-        previous = latest_before(batch.sparkSession, loc.table("state"), batch_id, URL_COUNTS)
-        revised = counts.join(previous, ["window_end", "url", "cnt"], "left_anti")
-        write_batch(revised.select(*URL_COUNTS.fieldNames()), loc.table("url_counts"), batch_id)
-        _, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
-        write_snapshot(still_open, loc.table("state"), batch_id)
-        counts.unpersist()
-        marked.unpersist()
-
-    return Job([_foreach(lines, step, "lines", loc, processing_time)])
-
-
-def url_counts_table(spark: SparkSession, loc: Locations) -> DataFrame:
-    """The keyed table of :func:`url_counts_job` as it stands now: ``window_end, url, cnt``."""
-    written = read_table(spark, loc.table("url_counts"), URL_COUNTS)
-    return written.groupBy("window_end", "url").agg(F.max_by("cnt", BATCH).alias("cnt"))
-
-
 def hot_pages_revisions_job(
     lines: DataFrame, loc: Locations, n: int = TOP_N, processing_time: str | None = None,
     close_at_end: bool = True,
@@ -667,7 +642,7 @@ def hot_pages_revisions_job(
         last = _rank(unfired, "url", n).withColumn("revision", F.lit(final_id).cast("bigint"))
         _write_open(last.select(*REVISION_SCHEMA.fieldNames()), loc, "revisions")
 
-    return Job([_foreach(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
+    return Job([each_batch(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
 
 
 def revisions_table(spark: SparkSession, loc: Locations) -> DataFrame:

@@ -12,6 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: The part of a path that names a feed, its hour folder and a file.
+FEED_FILE = r"[^/]*/[0-9]{8}/[0-9]{2}/[^/]*\z"
+
 LINE_SCHEMA = T.StructType(
     [
         T.StructField("line_id", T.LongType()),
@@ -48,27 +51,33 @@ def line_stream(spark: SparkSession, folder: str, files_per_trigger: int | None
     return parquet_stream(spark, folder, LINE_SCHEMA, files_per_trigger)
 
 
-def _with_place(lines: DataFrame) -> DataFrame:
-    """Lines of text files as ``line_id, file_name, line_no, line``; text files do not number their lines."""
-    name = F.col("_metadata.file_path")
-    return lines.select(F.xxhash64(name, "value", "_metadata.file_block_start").alias("line_id"), name.alias("file_name"),
-                        F.lit(None).cast("int").alias("line_no"), F.col("value").alias("line"))
+def _lines(files: DataFrame) -> DataFrame:
+    """``line_id, file_name, line_no, line`` from files read whole. Only a newline ends a line."""
+    path = F.col("_metadata.file_path")
+    name = F.coalesce(F.nullif(F.regexp_extract(path, FEED_FILE, 0), F.lit("")), path)
+    ended = F.regexp_replace("value", r"\n\z", "")
+    lines = F.when(F.length("value") > 0, F.split(ended, "\n", -1))
+    placed = files.select(name.alias("file_name"), F.posexplode(lines).alias("place", "line"))
+    number = (F.col("place") + 1).alias("line_no")
+    return placed.select(F.xxhash64("file_name", number).alias("line_id"), "file_name", number, "line")
 
 
 def text_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Plain CSV or log files below ``folder`` (``<folder>/YYYYMMDD/HH/<node>``) as a stream of raw lines.
 
-    file_name is the file's path, line_id a hash of path and text, and line_no null.
+    file_name is the path from the feed's own folder on, and line_id a hash of it and the line's number. A task reads a
+    file whole: only so do lines have numbers, and a byte-order mark stays part of its line. So a file, an hour of one
+    node's log, has to fit into a task's memory, and must be below 2 GB.
     """
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return _with_place(reader.text(folder))
+    return _lines(reader.text(folder, wholetext=True))
 
 
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The same raw lines as a batch table."""
-    return _with_place(spark.read.option("recursiveFileLookup", "true").text(folder))
+    return _lines(spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True))
 
 
 def behavior_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -9,8 +9,9 @@ from collections import Counter
 import pytest
 
 from clicktide.streaming import jobs as J
+from clicktide.streaming import revised as R
 from clicktide.streaming.ranking import changes
-from clicktide.streaming.sources import BEHAVIOR_SCHEMA, LINE_SCHEMA, behavior_stream, line_stream, text_stream
+from clicktide.streaming.sources import BEHAVIOR_SCHEMA, LINE_SCHEMA, behavior_stream, line_stream, text_lines, text_stream
 
 DAY = 1_772_409_600  # 2026-03-02 00:00 UTC
 
@@ -60,6 +61,10 @@ def locations(tmp_path, name):
     return J.Locations(str(tmp_path / name / "out"), str(tmp_path / name / "check"))
 
 
+def published(spark, loc):
+    return R.url_count_table(loc).read(spark).where("published > 0").select("window_end", "url", "published")
+
+
 def forget_last_commit(checkpoint):
     """Leave a checkpoint as if the job had died after writing its tables."""
     commits = checkpoint / "commits"
@@ -73,7 +78,9 @@ def forget_last_commit(checkpoint):
     (J.behavior_lines_hourly_job, J.hourly_table, BEHAVIOR),
     (J.hot_pages_job, J.hot_pages_job_ranking, ACCESS),
     (J.hot_pages_job, J.late_lines_table, ACCESS),
-    (J.url_counts_job, J.url_counts_table, ACCESS),
+    (R.url_counts_job, published, ACCESS),
+    (R.visits_job, R.visits_table, ACCESS),
+    (R.behavior_history_job, R.behavior_history, BEHAVIOR),
 ])
 def test_results_do_not_depend_on_files_per_trigger(spark, tmp_path, job, table, feed):
     folder = str(tmp_path / "feed")
@@ -144,20 +151,84 @@ def test_jobs_read_plain_text_files(spark, tmp_path):
     assert [r[1] for r in rows(J.hourly_table(spark, loc))] == [3, 1, 2, 1]
 
 
-def test_url_counts_are_revised_and_survive_a_replay(spark, tmp_path):
+def windows_of(seconds):
+    return Counter((DAY + s // 5 * 5 + 5 * i, url) for url, at in seconds.items() for s in at for i in range(1, 121))
+
+
+def test_url_counts_are_revised_survive_a_replay_and_are_repaired(spark, tmp_path):
     folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
     put_lines(spark, folder, 0, ACCESS)
-    J.url_counts_job(line_stream(spark, folder, 1), loc).finish()
-    found = rows(J.url_counts_table(spark, loc))
-    seconds = {"/a": [10, 5000], "/b": [20, 30, 4990], "/c": [9000]}
-    want = Counter((DAY + s // 5 * 5 + 5 * i, url) for url, at in seconds.items() for s in at for i in range(1, 121))
+    R.url_counts_job(line_stream(spark, folder, 1), loc).finish()
+    found = rows(published(spark, loc))
+    want = windows_of({"/a": [10, 5000], "/b": [20, 30, 4990], "/c": [9000]})
     assert found == sorted((end * 1000, url, n) for (end, url), n in want.items())
-    states = [p.name for p in (tmp_path / "job" / "out" / "state").iterdir()]
-    assert sorted(states) == ["batch_id=3", "batch_id=4"], "older snapshots are removed"
+    snapshots = [p.name for p in (tmp_path / "job" / "out" / "marks").iterdir()]
+    assert sorted(snapshots) == ["batch_id=3", "batch_id=4"], "older snapshots are removed"
+    versions = [p for p in (tmp_path / "job" / "out" / "url_counts").glob("version=*") if list(p.glob("event_day=*"))]
+    assert len(versions) == 2, "older versions of a day are removed"
 
     forget_last_commit(tmp_path / "job" / "check" / "lines")
-    J.url_counts_job(line_stream(spark, folder, 1), loc).finish()
-    assert rows(J.url_counts_table(spark, loc)) == found
+    R.url_counts_job(line_stream(spark, folder, 1), loc).finish()
+    assert rows(published(spark, loc)) == found
+
+    missed = windows_of({"/late": [40]})
+    for _ in range(2):
+        R.repair_url_counts(spark, loc)
+        assert rows(published(spark, loc)) == found
+        assert rows(R.repaired_url_counts(spark, loc)) == sorted((end * 1000, url, 0, n, n) for (end, url), n in missed.items())
+
+
+def test_a_late_request_joins_two_visits(spark, tmp_path):
+    folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
+    feed = [("access/20260302/00/a.log", [get(86000, "/b"), get(86000, "/a"), get(100, "/x")]),
+            ("access/20260302/01/a.log", [get(89000, "/a").replace("02/03/2026:24", "03/03/2026:00")])]
+    put_lines(spark, folder, 0, feed)
+    R.visits_job(line_stream(spark, folder, 1), loc).finish()
+    told = lambda: sorted((int(r.visit_start.timestamp()) - DAY, int(r.visit_end.timestamp()) - DAY, *r[3:]) for r in R.visits_table(spark, loc).collect())
+    assert told() == [(100, 100, 1, 1, "/x", "/x"), (86000, 86000, 2, 2, "/a", "/b"), (89000, 89000, 1, 1, "/a", "/a")]
+    late = [("access/20260302/02/a.log", [get(87300, "/c").replace("02/03/2026:24", "03/03/2026:00")])]
+    put_lines(spark, folder, 2, late)
+    R.visits_job(line_stream(spark, folder, 1), loc).finish()
+    assert told() == [(100, 100, 1, 1, "/x", "/x"), (86000, 89000, 4, 3, "/a", "/a")]
+
+
+def test_events_loaded_again_change_nothing(spark, tmp_path):
+    folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
+    line = view(1, 5, 10)
+    feed = [("behavior/20260302/00/b.csv", [line, line.replace(",", ", ").replace(" pv", "pv") + ",x", "7,7,7,pv,9223372036854775807"]),
+            ("behavior/20260302/00/a.csv", [line, "7,7,7,pv,-100", "bad"])]
+    put_lines(spark, folder, 0, feed)
+    R.behavior_history_job(line_stream(spark, folder, 1), loc).finish()
+    found = sorted(map(str, R.behavior_history(spark, loc).collect()))
+    assert len(found) == 3 and sum("behavior/20260302/00/a.csv" in row for row in found) == 2
+    assert sum("event_day=None" in row for row in found) == 1
+    again = J.Locations(loc.output, str(tmp_path / "other-checkpoint"))
+    R.behavior_history_job(line_stream(spark, folder), again).finish()
+    assert sorted(map(str, R.behavior_history(spark, loc).collect())) == found
+
+
+@pytest.mark.parametrize(("job", "table"), [
+    (J.hot_items_job, J.hot_items_job_ranking), (J.behavior_lines_hourly_job, J.hourly_table), (J.hot_items_sql_job, J.changelog_table)])
+def test_extreme_times_pass_through(spark, tmp_path, job, table):
+    """A time near the limit of its type lies in no window; one before 1970 lies in its own."""
+    folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
+    put_lines(spark, folder, 0, [("behavior/20260302/00/a.csv", ["1,5,1,pv,9223372036854775000", "1,5,1,pv,-100"])])
+    job(line_stream(spark, folder), loc).finish()
+    ends = sorted(r.window_end for r in table(spark, loc).collect())
+    assert ends == ([0] if job is J.behavior_lines_hourly_job else list(range(0, 3_600_000, 300_000)))
+
+
+def test_text_files_keep_their_lines(spark, tmp_path):
+    folder = tmp_path / "access" / "20260302" / "00"
+    folder.mkdir(parents=True)
+    (folder / "a.log").write_bytes("\ufeffone\r\n\n\ntwo\rthree\none\n".encode())
+    (folder / "b.log").write_bytes(b"")
+    (folder / "c.log").write_bytes(b"\nopen end")
+    got = text_lines(spark, str(tmp_path / "access")).orderBy("file_name", "line_no").collect()
+    assert [(r.file_name, r.line_no, r.line) for r in got] == [
+        *(("access/20260302/00/a.log", i, line) for i, line in enumerate(["\ufeffone\r", "", "", "two\rthree", "one"], 1)),
+        ("access/20260302/00/c.log", 1, ""), ("access/20260302/00/c.log", 2, "open end")]
+    assert len({r.line_id for r in got}) == len(got)
 
 
 def test_ranks_have_no_gap_after_any_change(spark):
