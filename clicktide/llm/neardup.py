@@ -8,20 +8,19 @@ comparisons near the number of classes, however large a group of near copies is:
 1. In a few trees, each class is compared with the first class of its region (the run of keys with a common
    prefix). Confirmed links give provisional components.
 2. Over all trees, only regions that still hold several components are looked at, and only pairs across
-   components. A region with many rows is dealt into parts, which are compared each for itself. Pairs whose
-   whole signatures agree too little are left; the others are compared on their full sets where they stand, and
-   one link from a class to another component is enough.
-3. Large regions that still hold several components are compared whole: every row outside the region's largest
-   component meets every part. After the second pass these are few, unless many different texts share a region;
-   then the work grows with the square of their number, spread over tasks.
-
-No pair of a region is left out, whatever the region's size, and no task gets more than a few hundred of its rows
-at once.
+   components. Pairs whose whole signatures agree too little are left; the others are compared on their full sets
+   where they stand, and one link from a class to another component is enough. A crowded region is dealt into parts,
+   which are compared each for itself, in other parts in each tree.
+3. Classes of crowded regions go deeper: they get longer keys, in so many more trees that a pair at the threshold is
+   missed as rarely as in the others. What still shares a region there is compared completely.
+
+No task holds more of a region at once than PART_SHINGLES and the rows of one batch.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -37,8 +36,11 @@ TREES = 20
 DEPTH = 8
 MIN_DEPTH = 3
 FIRST_TREES = 4
-#: Rows of a region in one part. This divides the work and has no influence on which pairs are compared in the end.
-SPLIT_ROWS = 256
+#: Trees for classes of crowded regions, whose keys must agree in all DEPTH values. At a similarity of 0.8, a pair shares
+#: no region with the same chance as in TREES trees at MIN_DEPTH: (1 - 0.8**8)**79 = (1 - 0.8**3)**20.
+DEEP_TREES = 79
+#: Shingles of a region that are compared in one part.
+PART_SHINGLES = 1_000_000
 #: Standard errors that a signature may fall short of the wanted similarity.
 SLACK = 6
 SHINGLE_BLOCK = 4096
@@ -47,16 +49,21 @@ COMPARED = 64
 #: Most ids that are sent to every executor to pick their texts; more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 
-_rng = np.random.default_rng(20)
-_FACTORS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_SHIFTS = _rng.integers(0, 2**63, TREES * DEPTH, dtype=np.uint64)
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+@cache
+def _hashes(trees: int) -> tuple[np.ndarray, np.ndarray]:
+    """Factors and shifts of the hash functions behind so many trees."""
+    rng = np.random.default_rng(trees)
+    return rng.integers(0, 2**63, trees * DEPTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1), rng.integers(0, 2**63, trees * DEPTH, dtype=np.uint64)
+
+
+def signature(shingles: np.ndarray, trees: int = TREES) -> np.ndarray:
     """One 16-bit MinHash value per position of the forest's keys."""
-    least = np.full(len(_FACTORS), np.iinfo(np.uint64).max)
+    factors, shifts = _hashes(trees)
+    least = np.full(len(factors), np.iinfo(np.uint64).max)
     for start in range(0, len(shingles), SHINGLE_BLOCK):
-        block = shingles[start : start + SHINGLE_BLOCK, None] * _FACTORS + _SHIFTS
+        block = shingles[start : start + SHINGLE_BLOCK, None] * factors + shifts
         np.minimum(least, block.min(axis=0), out=least)
     return least.astype(">u2")
 
@@ -85,17 +92,20 @@ def _sorted_trees(classes: DataFrame, trees: int) -> DataFrame:
 
 def _runs(batches: Iterator[pd.DataFrame], by: list[str]) -> Iterator[pd.DataFrame]:
     """The sorted rows again, with a number ``run`` for each stretch of equal ``by``; no stretch is cut."""
-    rest = None
+    held: list[pd.DataFrame] = []
     for batch in batches:
         if not len(batch):
             continue
-        rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+        if held and (held[-1][by].iloc[-1] == batch[by].iloc[-1]).all():
+            held.append(batch)
+            continue
+        rows = pd.concat([*held, batch], ignore_index=True)
         new = np.logical_or.reduce([(rows[c] != rows[c].shift()).to_numpy() for c in by])
         cuts = np.flatnonzero(new)
         yield rows.iloc[: cuts[-1]].assign(run=np.cumsum(new)[: cuts[-1]])
-        rest = rows.iloc[cuts[-1] :].reset_index(drop=True)
-    if rest is not None:
-        yield rest.assign(run=0)
+        held = [rows.iloc[cuts[-1] :].reset_index(drop=True)]
+    if held:
+        yield pd.concat(held, ignore_index=True).assign(run=0)
 
 
 def _with_leader(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -192,38 +202,50 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, similarity: float
     return both.mapInPandas(compare, "a long, b long")
 
 
-def _open_regions(labelled: DataFrame) -> DataFrame:
-    """Columns region, doc_id, component, rows (of the region) for the regions of all trees with several components."""
-    prefix = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * MIN_DEPTH})")
-    spread = labelled.select("doc_id", "component", "signature", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")).select(
-        F.xxhash64("tree", prefix).alias("region"), "doc_id", "component")
+def _open_regions(labelled: DataFrame, trees: int, depth: int) -> DataFrame:
+    """Columns region, doc_id, component, size and total for the regions that hold several components.
+
+    labelled: doc_id, component, size (its shingles) and signature. total: the shingles of all rows of the region.
+    """
+    prefix = F.expr(f"substring(signature, tree * {2 * DEPTH} + 1, {2 * depth})")
+    rows = labelled.select("doc_id", "component", "size", "signature", F.explode(F.sequence(F.lit(0), F.lit(trees - 1))).alias("tree"))
+    spread = rows.select(F.xxhash64("tree", prefix).alias("region"), "doc_id", "component", "size")
     several = spread.groupBy("region").agg(
-        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("rows")).where("low < high")
-    return spread.join(several.select("region", "rows"), "region")
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum("size").alias("total")).where("low < high")
+    return spread.join(several.select("region", "total"), "region")
 
 
-def _part(rows: Column) -> Column:
-    """The part of a document when so many rows are dealt into parts."""
-    return F.pmod(F.xxhash64("doc_id"), F.ceil(rows / SPLIT_ROWS))
+def _part(total: Column) -> Column:
+    """The part of a document when so many shingles are dealt into parts."""
+    return F.pmod(F.xxhash64("doc_id", "region"), F.ceil(total / PART_SHINGLES))
 
 
 def _whole_regions(regions: DataFrame) -> DataFrame:
-    """The rows of large regions, copied so that any two of different components meet in a part.
+    """The rows of regions, copied so that any two of different components meet in a part.
 
     Each part is a pair: a part of all rows, and a part of the guests, the rows outside the largest component.
-    Regions that hold one component only are left out.
     """
-    sizes = regions.groupBy("region", "component").count().groupBy("region").agg(
-        F.max_by("component", F.struct("count", "component")).alias("largest"),
-        F.sum("count").alias("all"), (F.sum("count") - F.max("count")).alias("guests")).where("guests > 0")
-    rows = regions.select("region", "doc_id", "component").join(saved(sizes, "regions"), "region")
-    every = lambda n: F.sequence(F.lit(0).cast("long"), F.ceil(n / SPLIT_ROWS) - 1)
-    here = F.transform(every(F.col("guests")), lambda g: F.struct(_part(F.col("all")).alias("all"), g.alias("guests")))
-    there = F.transform(every(F.col("all")), lambda a: F.struct(a.alias("all"), _part(F.col("guests")).alias("guests")))
+    sizes = regions.groupBy("region", "component").agg(F.sum("size").alias("own")).groupBy("region").agg(
+        F.max_by("component", F.struct("own", "component")).alias("largest"), (F.sum("own") - F.max("own")).alias("guests"))
+    rows = regions.join(saved(sizes, "regions"), "region")
+    every = lambda n: F.sequence(F.lit(0).cast("long"), F.ceil(n / PART_SHINGLES) - 1)
+    here = F.transform(every(F.col("guests")), lambda g: F.struct(_part(F.col("total")).alias("all"), g.alias("guests")))
+    there = F.transform(every(F.col("total")), lambda a: F.struct(a.alias("all"), _part(F.col("guests")).alias("guests")))
     parts = F.when(F.col("component") == F.col("largest"), here).otherwise(F.array_union(here, there))
     return rows.select("region", "doc_id", "component", F.explode(parts).alias("part"))
 
 
+def _deeper(crowded: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The rows of crowded regions (doc_id, component, size) with a signature for DEEP_TREES."""
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            signed = [signature(shingle_set(text, width), DEEP_TREES).tobytes() for text in batch["text"]]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "signature": signed})
+
+    picked = _picked(texts, crowded.select("doc_id"), crowded.count())
+    return crowded.join(picked.mapInPandas(sign, "doc_id long, signature binary"), "doc_id")
+
+
 def _linked(parts: DataFrame, classes: DataFrame, texts: DataFrame, width: int, similarity: float) -> DataFrame:
     """Links (a, b) across components within each part of a region."""
     sets = _picked(texts, parts.select("doc_id").distinct(), parts.count()).mapInPandas(_shingles(width), "doc_id long, shingles binary")
@@ -251,9 +273,8 @@ def near_duplicates(
     signed = saved(rows.mapInPandas(
         _signatures(width), "doc_id long, n_shingles long, set_hash long, signature binary"), "signatures")
     linkable = signed.where("signature is not null and doc_id is not null")
-    classes = saved(
-        linkable.groupBy("set_hash").agg(F.min(F.struct("doc_id", "signature")).alias("first")).select("set_hash", "first.*"),
-        "classes")
+    first = F.min(F.struct("doc_id", F.col("n_shingles").alias("size"), "signature")).alias("first")
+    classes = saved(linkable.groupBy("set_hash").agg(first).select("set_hash", "first.*"), "classes")
     member = linkable.select("doc_id", "set_hash").join(
         classes.select("set_hash", F.col("doc_id").alias("first_id")), "set_hash").select("doc_id", "first_id")
     same_id = member.groupBy("doc_id").agg(F.min("first_id").alias("a"), F.collect_set("first_id").alias("ids")).where(
@@ -264,18 +285,17 @@ def near_duplicates(
     links = saved(_confirmed(first, texts, width, similarity).union(same_id), "links")
     found = connected_components(links)
 
-    labelled = saved(classes.join(found, F.col("doc_id") == F.col("node"), "left").select(
-        "doc_id", "signature", F.coalesce("component", "doc_id").alias("component")), "labelled")
-    regions = saved(_open_regions(labelled), "regions")
-    more = _linked(regions.withColumn("part", _part(F.col("rows"))), classes, texts, width, similarity)
-    final = connected_components(links.union(more))
-    large = regions.where(F.col("rows") > SPLIT_ROWS)
-    if not large.isEmpty():
-        now = large.drop("component").join(final, F.col("doc_id") == F.col("node"), "left").select(
-            "region", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-        parts = saved(_whole_regions(saved(now, "regions")), "regions")
-        rest = _linked(parts, classes, texts, width, similarity)
-        final = connected_components(final.select(F.col("node").alias("a"), F.col("component").alias("b")).union(rest))
+    labelled = classes.join(found, F.col("doc_id") == F.col("node"), "left").select(
+        "doc_id", "size", "signature", F.coalesce("component", "doc_id").alias("component"))
+    regions = saved(_open_regions(saved(labelled, "labelled"), TREES, MIN_DEPTH), "regions")
+    links = saved(links.union(_linked(regions.withColumn("part", _part(F.col("total"))), classes, texts, width, similarity)), "links")
+    final = connected_components(links)
+    crowded = saved(regions.where(F.col("total") > PART_SHINGLES).select("doc_id", "size").distinct(), "crowded")
+    if not crowded.isEmpty():
+        now = crowded.join(final, F.col("doc_id") == F.col("node"), "left").select("doc_id", "size", F.coalesce("component", "doc_id").alias("component"))
+        deeper = saved(_open_regions(saved(_deeper(now, texts, width), "deeper"), DEEP_TREES, DEPTH), "regions")
+        parts = saved(_whole_regions(deeper), "regions")
+        final = connected_components(links.union(_linked(parts, classes, texts, width, similarity)))
 
     by_set = classes.join(final, F.col("doc_id") == F.col("node"), "left").select(
         F.col("set_hash").alias("_set"), F.coalesce("component", "doc_id").alias("_component"))
