@@ -23,13 +23,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+from clicktide.llm.pieces import BYTE, MARK, read_model
 from clicktide.llm.rows import ROW, documents, packed, saved, unpacked
 
 #: Texts are encoded so many at a time, and a block ends after so many tokens of both kinds.
 ENCODED, BLOCK_TOKENS = 128, 3_000_000
+#: Tokens of a long text between the places where a further pair of pointers may start.
+LANE = 512
 #: Larger groups are linked by their different ids instead of token by token.
 LARGE_GROUP = 4096
-MARK = "▁"
 #: How byte-level tokenizers split a text before they merge.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -52,6 +54,8 @@ class Encoders:
         from sentencepiece import SentencePieceProcessor
         from tiktoken import Encoding
 
+        surfaces = {BYTE: lambda piece: bytes([int(piece[1:-1], 16)])}
+
         with open(path_a, encoding="utf-8") as file:
             told = json.load(file)
         letters, vocabulary = _byte_letters(), told["model"]["vocab"]
@@ -61,35 +65,37 @@ class Encoders:
         ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if i < 256 + len(merged)}
         self.a, self.b = Encoding(path_a, pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={}), SentencePieceProcessor(model_file=path_b)
         self.bytes_a = sorted(ranks, key=ranks.get)
-        self.bytes_b = [self._piece(i) for i in range(self.b.get_piece_size())]
+        self.bytes_b = [surfaces.get(kind, lambda piece: piece.replace(MARK, " ").encode())(piece) for piece, _, kind in read_model(path_b).pieces]
         self.sizes = [np.array([len(t) for t in own], np.int64) for own in (self.bytes_a, self.bytes_b)]
         #: What is written for an id, by what follows it: another token of its side, or the end of that side.
         self.written = [f"{i}{end}" for own, last in ((self.bytes_a, "|"), (self.bytes_b, ";")) for end in (",", last) for i in range(len(own))]
 
-    def _piece(self, i: int) -> bytes:
-        if self.b.is_byte(i):
-            return bytes([int(self.b.id_to_piece(i)[1:-1], 16)])
-        return self.b.id_to_piece(i).replace(MARK, " ").encode()
-
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids of both kinds for each text after a space; none if it is empty or either loses something of it."""
+        """Ids of both kinds for each text after a space; none if it is empty or either loses something of it.
+
+        Neither file normalises texts. So bytes only get lost where a text holds a word mark, which is longer than the
+        space it becomes.
+        """
         for start in range(0, len(texts), ENCODED):
             some = [t or "" for t in texts[start : start + ENCODED]]
             for text, b in zip(some, self.b.encode(some, num_threads=1), strict=True):
-                a, whole = self.a.encode_ordinary(" " + text), b" " + text.encode()
-                if not text or b"".join(map(self.bytes_a.__getitem__, a)) != whole or b"".join(map(self.bytes_b.__getitem__, b)) != whole:
-                    a, b = [], []
-                yield np.array(a, np.int32), np.array(b, np.int32)
+                a, b, size = np.array(self.a.encode_ordinary(" " + text), np.int32), np.array(b, np.int32), len(text.encode()) + 1
+                whole = text and self.sizes[0][a].sum() == size == self.sizes[1][b].sum()
+                yield (a, b) if whole else (a[:0], b[:0])
 
 
 def lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, first_b: np.ndarray) -> np.ndarray:
     """Groups of all texts as rows (start and end in A, start and end in B), in order.
 
     ends: the byte at which each token ends, text after text. first: each text's first token, and the number of all.
+    A long text is walked in several parts at once, from places about LANE tokens apart where tokens of both end.
     """
-    here = np.flatnonzero(np.diff(first_a))
-    a, b, stop = first_a[here], first_b[here], first_a[here + 1]
-    cuts_a, cuts_b = [first_a[:0]], [first_b[:0]]
+    far = np.arange(LANE, len(ends_a), LANE)
+    there = np.searchsorted(ends_b, ends_a[far - 1])
+    both = ends_b[there] == ends_a[far - 1]
+    start_a, start_b = np.unique(np.concatenate([first_a, far[both]])), np.unique(np.concatenate([first_b, there[both] + 1]))
+    a, b, stop = start_a[:-1], start_b[:-1], start_a[1:]
+    cuts_a, cuts_b = [first_a[:1]], [first_b[:1]]
     while len(a):
         end_a, end_b = ends_a[a], ends_b[b]
         a, b, cut = a + (end_a <= end_b), b + (end_b <= end_a), end_a == end_b
@@ -98,8 +104,8 @@ def lockstep(ends_a: np.ndarray, first_a: np.ndarray, ends_b: np.ndarray, first_
         going = a < stop
         if not going.all():
             a, b, stop = a[going], b[going], stop[going]
-    after_a, after_b = (np.sort(np.concatenate(cuts)) for cuts in (cuts_a, cuts_b))
-    return np.column_stack([np.concatenate([first_a[:1], after_a[:-1]])[: len(after_a)], after_a, np.concatenate([first_b[:1], after_b[:-1]])[: len(after_b)], after_b])
+    cuts_a, cuts_b = (np.sort(np.concatenate(cuts)) for cuts in (cuts_a, cuts_b))
+    return np.column_stack([cuts_a[:-1], cuts_a[1:], cuts_b[:-1], cuts_b[1:]])
 
 
 def linked(groups: np.ndarray, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
