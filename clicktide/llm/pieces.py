@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from struct import pack
 
@@ -26,12 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.rows import documents, packed, unpacked
+from clicktide.llm.rows import documents, packed, sliced, unpacked
 
 MARK = "▁"
 _WORD = re.compile(f"{MARK}+[^{MARK}]*|^[^{MARK}]+")
-#: Words that a worker remembers, and the longest of them; the memory starts again when it is full.
-REMEMBERED, LONGEST_REMEMBERED = 500_000, 40
+#: Words and pairs of pieces that a worker remembers before it drops those not used lately, and the longest of them.
+REMEMBERED, LONGEST_REMEMBERED = 250_000, 40
 #: Kinds of pieces in a model file.
 NORMAL, UNKNOWN, CONTROL, USER, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 
@@ -59,11 +59,33 @@ def read_model(path: str) -> Model:
     return Model(pieces, proto.trainer_spec.model_type == 2, rules.add_dummy_prefix)
 
 
-class Codec(dict):
-    """Encodes and decodes texts; as a dict it maps a marked word to its ids as little-endian 32-bit bytes."""
+class Memory(dict):
+    """Remembers what ``find`` returns for a key.
 
-    def __init__(self, model: Model):
+    Each time it holds REMEMBERED keys, those not used since the last time are forgotten. So it never holds more than
+    twice as many, and frequent keys stay.
+    """
+
+    def __init__(self, find: Callable):
         super().__init__()
+        self.find, self.older = find, {}
+
+    def __missing__(self, key):
+        value = self.older.pop(key, None)
+        if value is None:
+            value = self.find(key)
+        if len(key) <= LONGEST_REMEMBERED:
+            if len(self) >= REMEMBERED:
+                self.older = dict(self)
+                self.clear()
+            self[key] = value
+        return value
+
+
+class Codec:
+    """Encodes and decodes texts. What it remembers can be dropped at any time with :meth:`forget`."""
+
+    def __init__(self, model: Model):
         self.model = model
         self.score = {p: s for p, s, kind in model.pieces if kind in (NORMAL, USER)}
         self.ids = {p: i for i, (p, _, kind) in enumerate(model.pieces) if kind in (NORMAL, USER)}
@@ -79,7 +101,11 @@ class Codec(dict):
             self.automaton.add_word(piece, (len(piece), piece))
         if self.score:
             self.automaton.make_automaton()
-        self.stable: dict[tuple[str, str], bool] = {}
+        #: Marked words with their ids as little-endian 32-bit bytes, and pairs of pieces that merging leaves as they are.
+        self.forget()
+
+    def forget(self) -> None:
+        self.words, self.stable = Memory(self._word_ids), Memory(self._stays)
 
     @staticmethod
     def _surface(piece: str, kind: int) -> bytes:
@@ -87,8 +113,9 @@ class Codec(dict):
             return bytes([int(piece[1:-1], 16)])
         return {CONTROL: b"", UNKNOWN: " ⁇ ".encode()}.get(kind, piece.replace(MARK, " ").encode())
 
-    def _stays(self, left: str, right: str) -> bool:
+    def _stays(self, pair: tuple[str, str]) -> bool:
         """True if merging the characters of both pieces, best score first, ends with just these two (or one)."""
+        left, right = pair
         parts = list(left + right)
         while len(parts) > 1:
             pairs = [(-self.score[a + b], i) for i, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.score]
@@ -96,25 +123,22 @@ class Codec(dict):
                 break
             at = min(pairs)[1]
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        self.stable[left, right] = found = parts == ([left, right] if left else [right])
-        return found
+        return parts == ([left, right] if left else [right])
 
     def segment(self, text: str) -> list[str]:
         """The pieces of a text whose spaces are word marks; what no piece covers stands as single characters."""
         last = [""] * (len(text) + 1)
         matches = self.automaton.iter(text) if self.score else ()
         if self.model.bpe:
-            known = self.stable.get
+            stable = self.stable
             for end, (length, piece) in matches:
                 end += 1
                 if last[end]:
                     continue
                 start = end - length
                 before = last[start]
-                if before or not start:
-                    stays = known((before, piece))
-                    if stays or stays is None and self._stays(before, piece):
-                        last[end] = piece
+                if (before or not start) and stable[before, piece]:
+                    last[end] = piece
             last = [piece or text[max(0, end - 1) : end] for end, piece in enumerate(last)]
         else:
             ends: list[list[str]] = [[c] for c in text]
@@ -148,16 +172,12 @@ class Codec(dict):
                 found.append(self.unknown)
         return pack(f"<{len(found)}i", *found)
 
-    def __missing__(self, word: str) -> bytes:
+    def _word_ids(self, word: str) -> bytes:
         plain = word.lstrip(MARK).isalpha() and self.alphabet.issuperset(word)
         cuts = [] if plain else [i for i in range(1, len(word)) if word[i - 1 : i + 1] not in self.together]
-        parts = [word[i:j] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True)]
-        ids = b"".join(map(self.__getitem__, parts)) if cuts else self._ids(word)
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[word] = ids
-        return ids
+        if not cuts:
+            return self._ids(word)
+        return b"".join(self.words[word[i:j]] for i, j in zip([0, *cuts], [*cuts, len(word)], strict=True))
 
     def encode(self, text: str) -> np.ndarray:
         """Ids of a text; none for an empty one."""
@@ -165,7 +185,7 @@ class Codec(dict):
             return np.empty(0, "<i4")
         marked = (MARK if self.model.prefix else "") + text.replace(" ", MARK)
         words = _WORD.findall(marked) if self.by_word else [marked]
-        return np.frombuffer(b"".join(map(self.__getitem__, words)), "<i4")
+        return np.frombuffer(b"".join(map(self.words.__getitem__, words)), "<i4")
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ids; bytes that form no character become U+FFFD."""
@@ -195,13 +215,14 @@ def encode_texts(docs: DataFrame, model: Model, text: str = "text") -> DataFrame
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(shared.value)
-        for batch in batches:
+        for batch in sliced(batches):
             texts = [t or "" for t in batch.column("text").to_pylist()]
             ids = [own.encode(t) for t in texts]
             ends = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([*ids, np.empty(0, "<i4")])))
             same = pa.array([own.decode(i) == t for i, t in zip(ids, texts, strict=True)], pa.bool_())
             yield pa.RecordBatch.from_arrays([batch.column("_row"), lists, same], ["_row", "piece_ids", "restored"])
+        own.forget()  # the worker process lives on and serves other stages
 
     schema = rows.select("_row", F.array().cast("array<int>").alias("piece_ids"), F.lit(True).alias("restored")).schema
     return unpacked(rows.mapInArrow(encode, schema), docs.columns, ["piece_ids", "restored"])

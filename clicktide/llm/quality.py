@@ -11,11 +11,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from clicktide.llm.rows import documents, packed, unpacked
+from clicktide.llm.rows import ROW, documents, packed, sliced, unpacked
 from clicktide.llm.shingles import MULTIPLIER
 from clicktide.sources.tables import read_table
 
@@ -168,18 +169,18 @@ def judge_quality(docs: DataFrame, trees: Trees, text: str = "text") -> DataFram
     rows = packed(docs, text=text)
     outputs = [*COUNTS, "base_failed", "quality_score", "kept"]
 
-    def judge(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            counts = np.array([text_counts(t or "") for t in batch["text"]], np.int64).reshape(len(batch), -1)
-            out = pd.DataFrame(counts[:, : len(COUNTS)], columns=COUNTS, index=batch.index)
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in sliced(batches):
+            counts = np.array([text_counts(t.as_py() or "") for t in batch.column("text")], np.int64).reshape(len(batch), -1)
+            out = pd.DataFrame(counts[:, : len(COUNTS)], columns=COUNTS)
             failed = (out["n_words"] < LEAST_WORDS) | (out["n_repeat_words"] > MOST_REPEATED * out["n_words"])
             score = trees.score(_statistics(counts))
-            judged = out.assign(base_failed=failed, quality_score=score, kept=~failed & (score >= 0.5))
-            yield pd.concat([batch.drop(columns="text"), judged], axis=1)
+            judged = pa.RecordBatch.from_pandas(out.assign(base_failed=failed, quality_score=score, kept=~failed & (score >= 0.5)), preserve_index=False)
+            yield pa.RecordBatch.from_arrays([batch.column(ROW), *judged.columns], [ROW, *judged.schema.names])
 
     kinds = {**dict.fromkeys(COUNTS, "long"), "base_failed": "boolean", "quality_score": "double", "kept": "boolean"}
-    schema = rows.select("_row", *[F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]).schema
-    return unpacked(rows.mapInPandas(judge, schema), docs.columns, outputs)
+    schema = rows.select(ROW, *[F.lit(None).cast(kind).alias(name) for name, kind in kinds.items()]).schema
+    return unpacked(rows.mapInArrow(judge, schema), docs.columns, outputs)
 
 
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:

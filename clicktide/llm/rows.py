@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +35,13 @@ def unpacked(df: DataFrame, columns: Sequence[str], outputs: Sequence[str] = ())
     return df.select(*kept, *outputs)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], rows: int = 1024) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, so that fewer texts are Python values at once."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` under the cluster's shared checkpoint folder and read it back.
 

@@ -17,11 +17,11 @@ from dataclasses import dataclass, field
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clicktide.llm.rows import documents, packed, unpacked
+from clicktide.llm.rows import documents, packed, sliced, unpacked
 from clicktide.sources.tables import read_table
 
 #: Latin letters with the Cyrillic and Greek letters, digits and signs that stand in for them. i, l and 1 are one letter.
@@ -36,10 +36,11 @@ _GAP = re.compile(r"[\W_]+")
 
 #: Most labelled documents that the lexicon and the curve are learned from, picked by a hash of their id.
 SAMPLE_ROWS = 20_000
-#: Shortest word start that can be a term, most terms, and the different preceding words a term must be seen after.
-SHORTEST, MOST_TERMS, LEAST_CONTEXTS = 4, 2_000, 8
-#: Most uses of a term in harmless documents for each use in a toxic one.
-MOST_HARMLESS = 0.02
+#: Word starts of so many letters can be terms. A longer word is found by its start.
+SHORTEST, LONGEST = 4, 14
+#: Least separate uses in toxic documents, and how much more frequent than in harmless ones a term must be (as a logarithm,
+#: after taking off two standard errors).
+LEAST_USES, LEAST_WEIGHT = 3, 2.5
 
 
 @dataclass(frozen=True)
@@ -80,16 +81,18 @@ def evidence(text: str, automaton: ahocorasick.Automaton) -> float:
     return math.log1p(100 * total / math.sqrt(max(1, folded.count(" ") - 1)))
 
 
-def _with_evidence(rows: DataFrame, lexicon: Lexicon, schema: str) -> DataFrame:
-    """Replace the column text by its evidence."""
+def _with_evidence(rows: DataFrame, lexicon: Lexicon) -> DataFrame:
+    """Replace the column text by its evidence. The other columns never become Python values."""
+    schema = rows.drop("text").withColumn("evidence", F.lit(0.0)).schema
 
-    def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         automaton = _automaton(lexicon) if lexicon.terms else None
-        for batch in batches:
-            found = [evidence(t, automaton) if t and automaton else 0.0 for t in batch["text"]]
-            yield batch.drop(columns="text").assign(evidence=found)
+        for batch in sliced(batches):
+            found = [evidence(t.as_py(), automaton) if automaton and t.as_py() else 0.0 for t in batch.column("text")]
+            kept = [i for i, name in enumerate(batch.schema.names) if name != "text"]
+            yield batch.select(kept).append_column("evidence", pa.array(found, pa.float64()))
 
-    return rows.mapInPandas(measure, schema)
+    return rows.mapInArrow(measure, schema)
 
 
 def _folded(text: Column) -> Column:
@@ -98,10 +101,21 @@ def _folded(text: Column) -> Column:
 
 def _starts(words: DataFrame) -> DataFrame:
     """A row for each start of a word that can be a term."""
-    lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(14)))
+    lengths = F.sequence(F.lit(SHORTEST), F.least(F.length("word"), F.lit(LONGEST)))
     return words.withColumn("_n", F.explode(lengths)).withColumn("term", F.expr("substring(word, 1, _n)"))
 
 
+def _uses(sample: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Words (word, before, doc_id) of toxic documents, and the number of harmless documents by word."""
+    split = F.split(_folded(F.col("text")), " ")
+    pairs = F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))
+    toxic = sample.where("toxic = 1").select("doc_id", split.alias("w")).select("doc_id", F.explode(pairs).alias("p")).select(
+        "doc_id", "p.word", "p.before").where(f"length(word) >= {SHORTEST}").distinct()
+    harmless = sample.where("toxic = 0").select(F.explode(F.array_distinct(split)).alias("word")).where(
+        f"length(word) >= {SHORTEST}").groupBy("word").count()
+    return toxic, harmless
+
+
 def _curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, float]:
     """Offset and slope of a logistic regression with evenly weighted classes, by Newton's method."""
     weight = np.where(y == 1, 0.5 / max(1, (y == 1).sum()), 0.5 / max(1, (y == 0).sum()))
@@ -117,12 +131,14 @@ def _curve(x: np.ndarray, y: np.ndarray, ridge: float = 1e-3) -> tuple[float, fl
     return float(beta[0]), float(beta[1])
 
 
-def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> Lexicon:
+def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, most_terms: int = 2_000) -> Lexicon:
     """Learn from ``labels`` (doc_id, toxic 0 or 1) of ``docs`` (doc_id, text), at most ``sample_rows`` of them.
 
-    A term is the shortest word start that is much more frequent in toxic documents and seen there after several
-    different words; that keeps out rare words of a text that was copied often. Without examples of both classes
-    the lexicon is empty and every score is the same.
+    A term is a word start that is clearly more frequent in toxic documents than in others, and more clearly so than
+    shorter and longer starts of the same words. Its uses there count by documents or by words before it, whichever are fewer; so neither a word that one text repeats nor
+    one of a text that was copied often counts more than once. The strongest ``most_terms`` terms are kept, and as
+    many exception phrases: a harmless word before a term, often seen in harmless documents and never in toxic ones.
+    Without examples of both classes the lexicon is empty and every score is the same.
     """
     picked = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     picked = picked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
@@ -132,28 +148,35 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_
         sample.unpersist()
         return Lexicon({}, offset=0.0 if not sizes else (-4.0 if 0 in sizes else 4.0))
 
-    words = sample.select("toxic", F.split(_folded(F.col("text")), " ").alias("w")).select(
-        "toxic", F.explode(F.arrays_zip(F.col("w").alias("word"), F.concat(F.array(F.lit("")), F.col("w")).alias("before"))).alias("p"))
-    seen = words.select("toxic", "p.word", "p.before").where(f"length(word) >= {SHORTEST}").groupBy("toxic", "word", "before").count()
-    bad = _starts(seen.where("toxic = 1")).groupBy("term").agg(
-        F.sum("count").alias("bad"), F.count_distinct("before").alias("contexts")).where(F.col("contexts") >= LEAST_CONTEXTS)
-    fine = _starts(seen.where("toxic = 0").groupBy("word").agg(F.sum("count").alias("count"))).groupBy("term").agg(
-        F.sum("count").alias("fine"))
-    strong = bad.join(fine, "term", "left").fillna(0, ["fine"]).where(F.col("fine") <= MOST_HARMLESS * F.col("bad"))
-    found = strong.orderBy(F.desc("contexts"), F.length("term"), "term").limit(MOST_TERMS).collect()
-    weights = {r["term"]: math.log((r["bad"] + 0.5) / sizes[1] * sizes[0] / (r["fine"] + 0.5)) for r in found}
-    chosen = {t: max(w, 0.1) for t, w in weights.items() if not any(t[:n] in weights for n in range(SHORTEST, len(t)))}
-
-    harmless = frozenset()
+    toxic, harmless = _uses(sample)
+    bad = toxic.groupBy("word").agg(F.count_distinct("doc_id").alias("docs"), F.count_distinct("before").alias("befores"))
+    bad = _starts(bad.select("word", F.least("docs", "befores").alias("n"))).groupBy("term").agg(F.sum("n").alias("bad")).where(
+        F.col("bad") >= LEAST_USES)
+    fine = _starts(harmless).groupBy("term").agg(F.sum("count").alias("fine"))
+    known = bad.join(fine, "term", "left").fillna(0, ["fine"])
+    weight = F.log((F.col("bad") + 0.5) / sizes[1] * sizes[0] / (F.col("fine") + 0.5))
+    sure = weight - 2 * F.sqrt(1 / (F.col("bad") + 0.5) + 1 / (F.col("fine") + 0.5))
+    strong = known.select("term", sure.alias("sure")).where(F.col("sure") >= LEAST_WEIGHT)
+    chosen: dict[str, float] = {}
+    for term, own in strong.orderBy(F.desc("sure"), F.length("term"), "term").limit(most_terms).collect():
+        if not any(term.startswith(t) or t.startswith(term) for t in chosen):
+            chosen[term] = own
+
+    harmless_phrases = frozenset()
     if chosen:
-        sides = seen.groupBy("word", "before").pivot("toxic", [0, 1]).sum("count").where("`0` >= 3 and `1` is null and before <> ''")
-        near = _starts(sides).where(F.col("term").isin(*chosen)).select("before", "word").distinct().limit(MOST_TERMS)
-        harmless = frozenset(f"{r['before']} {r['word']}" for r in near.collect())
-    lexicon = Lexicon(chosen, harmless)
-    scored = _with_evidence(sample.select("toxic", "text"), lexicon, "toxic int, evidence double").toPandas()
+        w = F.split(_folded(F.col("text")), " ")
+        pairs = F.arrays_zip(w.alias("before"), F.slice(w, 2, F.size(w)).alias("word"))
+        starts = F.array(*map(F.lit, sorted(chosen)))
+        near = sample.select("toxic", F.explode(pairs).alias("p")).select("toxic", "p.*").where(
+            F.exists(F.transform(F.sequence(F.lit(SHORTEST), F.lit(LONGEST)), lambda n: F.substring("word", F.lit(1), n)), lambda t: F.array_contains(starts, t)))
+        spared = near.groupBy("before", "word").agg(F.count("*").alias("n"), F.max("toxic").alias("toxic")).where("toxic = 0 and n >= 3 and before <> ''")
+        found = spared.orderBy(F.desc("n"), "before", "word").limit(most_terms).collect()
+        harmless_phrases = frozenset(f"{r['before']} {r['word']}" for r in found)
+    lexicon = Lexicon(chosen, harmless_phrases)
+    scored = _with_evidence(sample.select("toxic", "text"), lexicon).toPandas()
     sample.unpersist()
     offset, slope = _curve(scored["evidence"].to_numpy(), scored["toxic"].to_numpy())
-    return Lexicon(chosen, harmless, offset, slope)
+    return Lexicon(chosen, harmless_phrases, offset, slope)
 
 
 def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> DataFrame:
@@ -162,8 +185,7 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text: str = "text") -> Dat
     A null or empty text has no evidence and gets the score of a text without any term. Texts are scored whole.
     """
     keep = packed(docs, text=text)
-    schema = keep.select("_row").withColumn("evidence", F.lit(0.0)).schema
-    measured = _with_evidence(keep, lexicon, schema)
+    measured = _with_evidence(keep, lexicon)
     score = 1 / (1 + F.exp(-(F.lit(lexicon.offset) + lexicon.slope * F.col("evidence"))))
     scored = measured.withColumn("score", score).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
     return unpacked(scored, docs.columns, ["score", "predicted"])

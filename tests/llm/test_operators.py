@@ -51,7 +51,7 @@ def test_near_duplicates_match_brute_force(spark):
 
 
 def test_near_duplicates_in_large_regions(spark, monkeypatch):
-    monkeypatch.setattr(neardup, "SPLIT_ROWS", 10)
+    monkeypatch.setattr(neardup, "PART_SHINGLES", 2000)
     common = [f"common{i}" for i in range(174)]
     texts = [" ".join(common + [f"pair{n // 2}x{i}" for i in range(4)] + [f"own{n}x{i}" for i in range(22)]) for n in range(120)]
     sets = [set(zip(t.split(), t.split()[1:], strict=False)) for t in texts[:4]]
@@ -188,6 +188,10 @@ def test_chat_masks_cover_the_trained_texts(spark):
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
     trained = tokenizer.decode([i for i, m in zip(got[1].token_ids, got[1].loss_mask, strict=True) if m], skip_special_tokens=False)
     assert trained == chat.escape(odd) + " é\U0001f600" and not any(got[2].loss_mask) and None in got
+    ids, mask = got[1].token_ids, list(got[1].loss_mask)
+    assert chat.trained_texts(ids, mask, tokenizer) == [odd, " é\U0001f600"]
+    mask[mask.index(True)] = False
+    assert chat.trained_texts(ids, mask, tokenizer) != [odd, " é\U0001f600"]
 
 
 def test_pieces_match_the_library_and_viterbi_matches_all_segmentations(spark):
@@ -246,10 +250,30 @@ def test_quality_counts_match_their_definition():
         assert quality.text_counts(said)[:5] == want
 
 
-def test_held_out_quality_and_toxicity(spark, small_dir):
-    labels = spark.read.parquet(os.path.join(small_dir, "labels.parquet"))
-    judged = quality.document_quality(spark, small_dir).join(labels, "doc_id").toPandas()
-    whole = judged[~judged["base_failed"]]
-    assert (whole["kept"] == (whole["quality"] == 1)).mean() > 0.95
-    scored = toxicity.document_toxicity(spark, small_dir).join(labels, "doc_id").where("held_out").toPandas()
-    assert (scored["predicted"] == scored["toxic"]).mean() > 0.9
+def test_what_a_codec_remembers_is_bounded(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 50)
+    own = pieces.Codec(pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")))
+    before = own.encode("the frequent word").tolist()
+    for i in range(2000):
+        own.encode(f"the frequent word and a rare one {i * 7919:x}")
+    assert max(len(m) + len(m.older) for m in (own.words, own.stable)) <= 100
+    assert "▁frequent" in own.words and own.encode("the frequent word").tolist() == before
+
+
+def test_held_out_quality(spark, small_dir):
+    """The trees never see the labels they are tested with."""
+    labels, docs = (spark.read.parquet(os.path.join(small_dir, f"{t}.parquet")) for t in ("labels", "documents"))
+    held_out = toxicity.held_out()
+    judged = quality.judge_quality(docs, quality.learn_quality(docs, labels.where(~held_out))).join(labels.where(held_out), "doc_id")
+    whole = judged.where("not base_failed").toPandas()
+    good = whole["quality"] == 1
+    assert whole.loc[good, "kept"].mean() > 0.9 and (~whole.loc[~good, "kept"]).mean() > 0.7
+
+
+def test_held_out_toxicity_in_each_language(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labels, docs = (spark.read.parquet(os.path.join(folder, f"{t}.parquet")) for t in ("labels", "documents"))
+    scored = toxicity.document_toxicity(spark, folder).where("held_out").join(labels, "doc_id").join(docs.select("doc_id", "lang"), "doc_id").toPandas()
+    caught = scored[scored["toxic"] == 1].groupby("lang")["predicted"].mean()
+    assert len(caught) == 4 and (caught > 0.8).all(), caught
+    assert scored[scored["toxic"] == 0]["predicted"].mean() < 0.03
