@@ -24,9 +24,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, once; rows without an id all stay."""
+    """Keep the document with the smallest id of each near-duplicate group, once; rows without an id all stay.
+
+    Of several rows with that id, the one whose text comes first in order stays.
+    """
     kept = neardup.near_duplicates(docs).where("kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id is null"))
+    first = F.min(F.struct("text", F.struct(*docs.columns).alias("row"))).alias("first")
+    once = docs.join(kept, "doc_id", "left_semi").groupBy("doc_id").agg(first).select("first.row.*")
+    return once.unionByName(docs.where("doc_id is null"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
