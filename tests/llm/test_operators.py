@@ -131,6 +131,26 @@ def test_reliable_labelers_get_weight():
     assert belief[-1] > 0.9 > 0.1 > belief[0] and weights["regex"] > abs(weights["context"])
 
 
+def test_secrets_are_told_from_other_long_strings(spark):
+    """Made-up keys, file names and numbers: keys are found by several signs together, and nothing else is."""
+    rng = random.Random(8)
+
+    def key(n, letters="0123456789abcdef"):
+        return "a1" + "".join(rng.choices(letters, k=n - 2))
+
+    mixed = "0123456789abcdefghijkXYZ"
+    secret = [f'word1 token = "{key(40)}" word2' for _ in range(40)] + [f"PASSWORD: {key(20, mixed)}" for _ in range(10)]
+    secret += [f"api_key=AKIA{key(16, mixed)}, word3" for _ in range(10)]
+    harmless = [f"see reports/{rng.randrange(3000)}/annual-summary-{i} there" for i in range(40)] + [f"build word5-word6-word{i}-final" for i in range(40)]
+    odd = [None, "", "token = ", "é" * 40, "ab12" * 5000, "token = word", "someone1234567890@example.com"]
+    docs = table(spark, secret + harmless + odd)
+    found = privacy.find_personal_data(docs, privacy.learn_span_classifier(docs))
+    flagged = {r.doc_id: [r.text[s.start : s.end] for s in r.personal_data if s.kind == "secret"] for r in found.collect()}
+    assert [i for i in range(len(secret)) if len(flagged[i]) != 1] == []
+    assert flagged[0][0] in secret[0] and len(flagged[0][0]) == 40
+    assert not any(flagged[i] for i in range(len(secret), len(flagged)))
+
+
 def test_toxicity_learns_terms_and_sees_through_disguise(spark):
     rng, rows, labels = random.Random(2), [], []
     for i in range(300):
