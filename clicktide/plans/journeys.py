@@ -64,6 +64,43 @@ def next_items(spark: SparkSession, base_dir: str) -> DataFrame:
         "item_id", "rk", "next_item_id", "steps", (F.col("steps") / F.col("leaving")).alias("share"))
 
 
+# --------------------------------------------------------------------------- bought together
+
+BOUGHT_TOGETHER_SQL = """
+WITH bought AS (SELECT DISTINCT user_id, item_id FROM user_behavior WHERE behavior = 'buy'),
+items AS (SELECT item_id, count(*) AS buyers FROM bought GROUP BY item_id),
+pairs AS (
+  SELECT a.item_id, b.item_id AS other_item_id, count(*) AS common_buyers
+  FROM bought AS a JOIN bought AS b ON a.user_id = b.user_id AND a.item_id <> b.item_id GROUP BY ALL)
+SELECT p.item_id, row_number() OVER (PARTITION BY p.item_id ORDER BY common_buyers DESC, o.buyers, other_item_id) AS rk,
+       other_item_id, common_buyers, common_buyers / i.buyers AS share,
+       common_buyers * (SELECT count(DISTINCT user_id) FROM bought) / (i.buyers * o.buyers) AS lift
+FROM pairs AS p JOIN items AS i ON i.item_id = p.item_id JOIN items AS o ON o.item_id = other_item_id
+QUALIFY rk <= 5
+"""
+
+
+def bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each item the 5 items that most of its buyers also bought, with share of buyers and lift.
+
+    Each pair of a buyer's different items is counted once, for both directions, and combined before it is shuffled.
+    The work grows with the square of what one user buys; adaptive execution splits a user with very many purchases.
+    """
+    bought = user_behavior(spark, base_dir).where("behavior = 'buy'").select("user_id", "item_id").distinct()
+    items = bought.groupBy("item_id").agg(F.count("*").alias("buyers"))
+    everyone = bought.agg(F.count_distinct("user_id").alias("users"))
+    later = bought.select("user_id", F.col("item_id").alias("other_item_id"))
+    once = bought.join(later, "user_id").where("item_id < other_item_id").groupBy("item_id", "other_item_id").agg(F.count("*").alias("common_buyers"))
+    both = F.array(F.struct("item_id", "other_item_id"), F.struct(F.col("other_item_id").alias("item_id"), F.col("item_id").alias("other_item_id")))
+    pairs = once.select(F.explode(both).alias("pair"), "common_buyers").select("pair.*", "common_buyers")
+    others = items.select(F.col("item_id").alias("other_item_id"), F.col("buyers").alias("other_buyers"))
+    ranked = top_n(pairs.join(others, "other_item_id"), ["item_id"],
+                   [F.desc("common_buyers"), F.asc("other_buyers"), F.asc("other_item_id")], TOP_N)
+    lift = F.col("common_buyers") * F.col("users") / (F.col("buyers") * F.col("other_buyers"))
+    return ranked.join(items, "item_id").join(F.broadcast(everyone)).select(  # everyone has one row
+        "item_id", "rk", "other_item_id", "common_buyers", (F.col("common_buyers") / F.col("buyers")).alias("share"), lift.alias("lift"))
+
+
 # --------------------------------------------------------------------------- purchase funnel
 
 ITEM_FUNNEL_SQL = """

@@ -8,7 +8,7 @@ each request lies in 120 windows; counts go through 5 s panes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clicktide.functions.time import HOUR, seconds_of
@@ -162,3 +162,34 @@ def approx_unique_ips_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     return req.groupBy(tumbling_window_end(event_second(), HOUR)).agg(
         F.count(F.lit(1)).alias("requests"), approx_distinct("ip").alias("ip_estimate")
     )
+
+
+CLIENT_PEAK_RATES_SQL = """
+WITH received AS (SELECT DISTINCT ip, user_id, event_time, method, url FROM page_requests),
+spans AS (
+  SELECT ip, event_time, count(*) OVER (
+    PARTITION BY ip ORDER BY event_time RANGE BETWEEN CURRENT ROW AND INTERVAL '59.999999 seconds' FOLLOWING) AS peak
+  FROM received)
+SELECT ip, count(*) AS requests, max(peak) AS peak, arg_min(event_time, (-peak, event_time)) AS peak_start FROM spans GROUP BY ip
+"""
+PEAK_SPAN_S = 60
+
+
+def client_peak_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per client address: its requests, and the most within any 60 seconds, with the first start of such a span.
+
+    Requests are first counted by moment. A client's moments are put in order hour by hour, so that a crawler spreads over
+    many tasks; those of an hour's first minute are also given to the hour before, where spans may end in them.
+    """
+    micros, span = 1_000_000, PEAK_SPAN_S * 1_000_000
+    received = page_requests(spark, base_dir).select(*REQUEST_IDENTITY).distinct()
+    moments = received.groupBy("ip", F.unix_micros("event_time").alias("t")).agg(F.count("*").alias("n"))
+    hour = F.floor(F.col("t") / (HOUR * micros))
+    into_hour = F.col("t") - hour * (HOUR * micros)
+    hours = F.when(into_hour < span, F.array(hour, hour - 1)).otherwise(F.array(hour))
+    placed = moments.select("ip", "t", "n", hour.alias("own"), F.explode(hours).alias("hour"))
+    ahead = Window.partitionBy("ip", "hour").orderBy("t").rangeBetween(0, span - 1)
+    spans = placed.withColumn("peak", F.sum("n").over(ahead)).where("own = hour")
+    best = F.max(F.struct("peak", (-F.col("t")).alias("back"))).alias("best")
+    return spans.groupBy("ip").agg(F.sum("n").alias("requests"), best).select(
+        "ip", "requests", "best.peak", F.timestamp_micros(-F.col("best.back")).alias("peak_start"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from clicktide.plans import behavior, ingest, journeys, late_data, requests
+from clicktide.plans import behavior, ingest, journeys, late_data, repair, requests
 from tests.compare import assert_same_rows
 
-MODULES = (behavior, requests, late_data, ingest, journeys)
+MODULES = (behavior, requests, late_data, ingest, journeys, repair)
 
 
 def _pairs():

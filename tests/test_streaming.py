@@ -207,6 +207,21 @@ def test_events_loaded_again_change_nothing(spark, tmp_path):
     assert sorted(map(str, R.behavior_history(spark, loc).collect())) == found
 
 
+def test_lists_of_viewed_items_take_late_views_and_repeats(spark, tmp_path):
+    folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
+    feed = [("behavior/20260302/00/a.csv", [view(1, item, 100 + item) for item in range(1, 13)]),
+            ("behavior/20260302/01/a.csv", [view(1, 2, 500), view(1, 4, 50), view(1, 1, 90), view(2, 7, 9223372036854775807 - DAY), "bad"]),
+            ("behavior/20260302/02/a.csv", [view(1, 20, 106), view(1, 2, 500).replace(",1,pv", ",0,pv")])]
+    put_lines(spark, folder, 0, feed)
+    R.recently_viewed_job(line_stream(spark, folder, 1), loc).finish()
+    told = lambda: sorted(tuple(r) for r in R.recently_viewed(spark, loc).collect())
+    want = [(2, 500, 0), *((item, 100 + item, 1) for item in range(12, 5, -1)), (20, 106, 1), (5, 105, 1)]
+    lists = [(1, rk, item, category, DAY + at) for rk, (item, at, category) in enumerate(want, 1)]
+    assert told() == [*lists, (2, 1, 7, 1, 9223372036854775807)]
+    R.recently_viewed_job(line_stream(spark, folder), J.Locations(loc.output, str(tmp_path / "other-checkpoint"))).finish()
+    assert told() == [*lists, (2, 1, 7, 1, 9223372036854775807)], "loading all files again changes nothing"
+
+
 @pytest.mark.parametrize(("job", "table"), [
     (J.hot_items_job, J.hot_items_job_ranking), (J.behavior_lines_hourly_job, J.hourly_table), (J.hot_items_sql_job, J.changelog_table)])
 def test_extreme_times_pass_through(spark, tmp_path, job, table):
