@@ -14,13 +14,17 @@ from collections.abc import Iterator, Sequence
 from functools import cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from clicktide.llm.rows import sliced
+
 SEPARATOR = "<|endoftext|>"
 _OPENING, _ESCAPED = re.compile(r"<(\\*)\|"), re.compile(r"<\\(\\*)\|")
+#: Conversations encoded at once. An encoding takes some hundred bytes a token until its ids and mask are taken from it.
+ENCODED_AT_ONCE = 64
 OUTPUT = "conv_id long, formatted string, token_ids array<int>, loss_mask array<boolean>, loss_spans array<struct<start:int,end:int>>"
 
 
@@ -76,6 +80,22 @@ def trained_texts(token_ids: Sequence[int], loss_mask: Sequence[bool], tokenizer
     return [unescape(tokenizer.decode(list(token_ids[a:b]), skip_special_tokens=False)) for a, b in edges.reshape(-1, 2)]
 
 
+def encoded_turns(batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, trained: str) -> Iterator[pa.RecordBatch]:
+    """The columns of OUTPUT for rows of conv_id and turns, a few conversations at a time."""
+    places = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    for batch in sliced(batches, ENCODED_AT_ONCE):
+        rendered = [render([(t["role"], t["text"]) for t in one], trained) for one in batch["turns"].to_pylist()]
+        encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
+        masks = [token_mask(e.offsets, spans) for e, (_, spans) in zip(encoded, rendered, strict=True)]
+        yield pa.RecordBatch.from_arrays([
+            batch["conv_id"],
+            pa.array([text for text, _ in rendered], pa.string()),
+            pa.array([e.ids for e in encoded], pa.list_(pa.int32())),
+            pa.array(masks, pa.list_(pa.bool_())),
+            pa.array([[{"start": s, "end": e} for s, e in spans] for _, spans in rendered], places),
+        ], ["conv_id", "formatted", "token_ids", "loss_mask", "loss_spans"])
+
+
 def format_conversations(turns: DataFrame, tokenizer_path: str | None = None, trained: str = "assistant") -> DataFrame:
     """One row per conversation of ``turns`` (conv_id, turn, role, text): formatted, token_ids, loss_mask, loss_spans.
 
@@ -85,19 +105,9 @@ def format_conversations(turns: DataFrame, tokenizer_path: str | None = None, tr
     conversation is one output row and has to fit into a task. The tokenizer (byte_bpe_50k.json in TOKENIZER_DIR by
     default) must have the separator as a special token.
     """
-    def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = load_tokenizer(tokenizer_path)
-        for batch in batches:
-            rendered = [render([(t["role"], t["text"]) for t in one], trained) for one in batch["turns"]]
-            encoded = tokenizer.encode_batch([text for text, _ in rendered], add_special_tokens=False)
-            yield pd.DataFrame({
-                "conv_id": batch["conv_id"].astype("Int64"),
-                "formatted": [text for text, _ in rendered],
-                "token_ids": [e.ids for e in encoded],
-                "loss_mask": [token_mask(e.offsets, spans) for e, (_, spans) in zip(encoded, rendered, strict=True)],
-                "loss_spans": [[{"start": s, "end": e} for s, e in spans] for _, spans in rendered],
-            })
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return encoded_turns(batches, load_tokenizer(tokenizer_path), trained)
 
     row = F.struct(F.col("turn").cast("long").alias("turn"), F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
     whole = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(F.array_sort(F.collect_list(row)).alias("turns"))
-    return whole.mapInPandas(encode, OUTPUT)
+    return whole.mapInArrow(encode, OUTPUT)

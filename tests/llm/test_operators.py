@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -214,6 +215,21 @@ def test_chat_masks_cover_the_trained_texts(spark):
     assert chat.trained_texts(ids, mask, tokenizer) != [odd, " é\U0001f600"]
 
 
+def test_chat_encodes_a_few_conversations_at_a_time():
+    tokenizer, sizes = chat.load_tokenizer(), []
+
+    class Watched:
+        def encode_batch(self, texts, **options):
+            sizes.append(len(texts))
+            return tokenizer.encode_batch(texts, **options)
+
+    turns = [[{"turn": 0, "role": "assistant", "text": f"made-up answer {i}"}] for i in range(1000)]
+    batch = pa.RecordBatch.from_pydict({"conv_id": list(range(1000)), "turns": turns})
+    got = [row for part in chat.encoded_turns(iter([batch]), Watched(), "assistant") for row in part.to_pylist()]
+    assert max(sizes) <= chat.ENCODED_AT_ONCE and [r["conv_id"] for r in got] == list(range(1000))
+    assert all(chat.parse(r["formatted"]) == [("assistant", f"made-up answer {r['conv_id']}")] for r in got)
+
+
 def test_pieces_match_the_library_and_viterbi_matches_all_segmentations(spark):
     import sentencepiece
 
