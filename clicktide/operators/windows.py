@@ -12,21 +12,27 @@ indices, and so does every lateness status of a row (see
 ``+n`` where it starts and ``-n`` after it ends; the change points are summed
 per (time bucket, key, index) - again partial-then-final - and a running sum
 per (time bucket, key) gives the count on each stretch of windows where it is
-constant. Only those stretches are expanded to one row per window.
+constant. Only those stretches are expanded to one row per window, and a ranking
+expands them a batch at a time, so that it never sorts or shuffles a row per window and key.
 
 Buckets are ``bucket_span`` window indices wide (the analyses use one window
 length), so a run touches at most two buckets, and a (bucket, key) group holds
 at most ``bucket_span + 1`` change points however hot the key is: no task ever
 holds a key's whole history, and parallelism grows with time span and key
-count alike.
+count alike. The keys of a bucket are dealt to SHARES tasks at most, so a ranking
+gets at most so many times n candidates per window, however many tasks there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from clicktide.functions.time import to_millis, tumbling_end, window_index
 from clicktide.operators.topn import top_n
@@ -38,6 +44,10 @@ INDEX = "_index"
 AT = "_at"
 UNTIL = "_until"
 PRESENT = "_present"
+SHARE = "_share"
+
+#: Tasks that the keys of one bucket are dealt to.
+SHARES = 8
 
 
 def windows_per_row(size: int, slide: int) -> int:
@@ -69,7 +79,8 @@ def run_segments(
     under one key). Without it the points are shuffled once, on (bucket, key),
     which serves both steps; that suits runs already aggregated per key and
     run (panes, lateness runs), where a (bucket, key) group receives at most a
-    few points per index.
+    few points per index. Each shuffle that leads to the running sum is on
+    (bucket, share of the keys).
     """
     width = F.lit(bucket_span)
     b = F.col(BUCKET)
@@ -80,16 +91,19 @@ def run_segments(
         *[F.col(v) for v in values],
         F.explode(F.sequence(F.floor(F.col(lo) / width), F.floor(F.col(hi) / width))).alias(BUCKET),
     )
+    share = F.pmod(F.xxhash64(*keys), F.lit(SHARES)) if keys else F.lit(0)
+    if not combine:
+        per_bucket = per_bucket.withColumn(SHARE, share).repartition(BUCKET, SHARE)
+    groups = [BUCKET, *keys] if combine else [BUCKET, SHARE, *keys]
     bucket_end = (b + 1) * width
     enter = F.struct(F.greatest(F.col(lo), b * width).alias(AT), *[F.col(v).alias(v) for v in values])
     leave = F.struct((F.col(hi) + 1).alias(AT), *[(-F.col(v)).alias(v) for v in values])
-    points = per_bucket.select(BUCKET, *keys, F.explode(F.array(enter, leave)).alias("_p"))
-    points = points.select(BUCKET, *keys, "_p.*").where(F.col(AT) < bucket_end)
+    points = per_bucket.select(*groups, F.explode(F.array(enter, leave)).alias("_p"))
+    points = points.select(*groups, "_p.*").where(F.col(AT) < bucket_end)
     if combine:
         points = points.groupBy(BUCKET, *keys, AT).agg(*[F.sum(v).alias(v) for v in values])
-    else:
-        points = points.repartition(BUCKET, *keys)
-    order = Window.partitionBy(BUCKET, *keys).orderBy(AT)
+        points = points.withColumn(SHARE, share).repartition(BUCKET, SHARE)
+    order = Window.partitionBy(BUCKET, SHARE, *keys).orderBy(AT)
     # A range frame sums every point up to and including the index, so points
     # meeting at one index share one level; only the last of them is followed by
     # a later index, and the others give empty stretches that are dropped.
@@ -215,11 +229,38 @@ def sliding_distinct_counts(
     return segments_to_windows(segments, keys, [distinct_name, count_col], slide)
 
 
+def best_of_batch(batch: pa.RecordBatch, groups: Sequence[str], keys: Sequence[str], by: Sequence[str], n: int) -> pa.RecordBatch:
+    """The first ``n`` stretches of a batch on each window and group, as rows with the window's ``_index``.
+
+    Stretches are put in order once. A stable sort by window of the places in that order then ranks every window.
+    """
+    order = [(c, "descending") for c in by] + [(c, "ascending") for c in keys]
+    ranked = batch.take(pc.sort_indices(batch, sort_keys=order, null_placement="at_start"))
+    at, until = (ranked[c].to_numpy(zero_copy_only=False) for c in (AT, UNTIL))
+    lengths = until - at
+    row = np.repeat(np.arange(len(at)), lengths)
+    index = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths - at, lengths)
+    by_window = np.argsort(index, kind="stable")
+    for column in groups:
+        codes = ranked[column].dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)
+        by_window = by_window[np.argsort(codes[row[by_window]], kind="stable")]
+    row, index = row[by_window], index[by_window]
+    new = np.ones(len(row), bool)
+    new[1:] = index[1:] != index[:-1]
+    for column in groups:
+        codes = ranked[column].dictionary_encode(null_encoding="encode").indices.to_numpy(zero_copy_only=False)[row]
+        new[1:] |= codes[1:] != codes[:-1]
+    first = np.maximum.accumulate(np.where(new, np.arange(len(row)), 0))
+    best = np.arange(len(row)) - first < n
+    rows = ranked.drop_columns([AT, UNTIL]).take(pa.array(row[best]))
+    return pa.RecordBatch.from_arrays([pa.array(index[best]), *rows.columns], [INDEX, *rows.schema.names])
+
+
 def ranked_windows(
     segments: DataFrame,
     keys: Sequence[str],
     values: Sequence[str],
-    order_cols: Sequence[Column],
+    by: Sequence[str],
     n: int,
     slide: int,
     groups: Sequence[str] = (),
@@ -227,16 +268,24 @@ def ranked_windows(
 ) -> DataFrame:
     """Top ``n`` keys per window (and ``groups``) from stretches of constant counts.
 
-    ``order_cols`` must end with the keys so the order is total. Stretches are
-    expanded where they are partitioned, by (bucket, key); the ranking keeps
-    at most ``n`` rows per window in every task before the shuffle on the
-    window (``WindowGroupLimit``).
+    The highest ``by`` (some of ``values``) come first, and the lowest keys among equals. Stretches are expanded
+    batch by batch where they are, and only the best ``n`` of a batch leave it for each window. So what is sorted
+    and shuffled by window are candidates, not all windows of all keys.
     """
-    rows = expand_segments(segments, [*groups, *keys], values).select(
+    columns = [*groups, *keys, *values]
+    rows = segments.select(*columns, AT, UNTIL)
+    output = T.StructType([T.StructField(INDEX, T.LongType()), *[rows.schema[c] for c in columns]])
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield best_of_batch(batch, groups, keys, by, n)
+
+    candidates = rows.mapInArrow(best, output).select(
         *groups, to_millis(F.col(INDEX) * F.lit(slide)).alias("window_end"), *keys, *values
     )
     # window_end leads the partition spec so the sort prefix is a distinct number per window.
-    return top_n(rows, ["window_end", *groups], order_cols, n, rank_col)
+    return top_n(candidates, ["window_end", *groups], [*map(F.desc, by), *map(F.asc, keys)], n, rank_col)
 
 
 def tumbling_window_end(seconds: Column, size: int) -> Column:

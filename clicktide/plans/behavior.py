@@ -108,7 +108,7 @@ def item_segments(events: DataFrame, size: int = ITEM_WINDOW, slide: int = ITEM_
 
 def rank_items(segments: DataFrame, n: int = TOP_N) -> DataFrame:
     """Top ``n`` items per window by views, ties broken by the smaller item id."""
-    ranked = ranked_windows(segments, ["item_id"], ["cnt"], [F.desc("cnt"), F.asc("item_id")], n, ITEM_SLIDE)
+    ranked = ranked_windows(segments, ["item_id"], ["cnt"], ["cnt"], n, ITEM_SLIDE)
     return ranked.select("window_end", "rk", "item_id", "cnt")
 
 
@@ -189,7 +189,7 @@ def rank_categories(events: DataFrame) -> DataFrame:
     ev = views(events).where(F.col("category_id").isNotNull())
     segments = sliding_segments(ev, F.col("ts"), ["category_id"], ITEM_WINDOW, ITEM_SLIDE)
     ranked = ranked_windows(
-        segments, ["category_id"], ["cnt"], [F.desc("cnt"), F.asc("category_id")], TOP_N, ITEM_SLIDE
+        segments, ["category_id"], ["cnt"], ["cnt"], TOP_N, ITEM_SLIDE
     )
     return ranked.select("window_end", "rk", "category_id", "cnt")
 
@@ -230,7 +230,7 @@ def hot_items_by_visitors(spark: SparkSession, base_dir: str) -> DataFrame:
         ev, F.col("ts"), ["item_id"], "user_id", ITEM_WINDOW, ITEM_SLIDE, "visitors"
     )
     ranked = ranked_windows(
-        segments, ["item_id"], ["visitors", "cnt"], [F.desc("visitors"), F.desc("cnt"), F.asc("item_id")],
+        segments, ["item_id"], ["visitors", "cnt"], ["visitors", "cnt"],
         TOP_N, ITEM_SLIDE,
     )
     return ranked.select("window_end", "rk", "item_id", "visitors", "cnt")

@@ -252,7 +252,7 @@ def first_and_final_rankings(spark: SparkSession, base_dir: str) -> DataFrame:
             F.struct(F.lit("final").alias("ranking"), F.col("final").alias("cnt")),
         )).alias("_c")
     ).select("_c.ranking", BUCKET, "url", AT, UNTIL, "_c.cnt").where(F.col("cnt") > 0)
-    ranked = ranked_windows(both, ["url"], ["cnt"], [F.desc("cnt"), F.asc("url")], 5, PAGE_SLIDE, groups=["ranking"])
+    ranked = ranked_windows(both, ["url"], ["cnt"], ["cnt"], 5, PAGE_SLIDE, groups=["ranking"])
     return ranked.select("ranking", "window_end", "rk", "url", "cnt")
 
 

@@ -82,7 +82,7 @@ def url_segments(requests: DataFrame, size: int = PAGE_WINDOW, slide: int = PAGE
 
 def rank_urls(segments: DataFrame, n: int = TOP_N, slide: int = PAGE_SLIDE) -> DataFrame:
     """Top ``n`` URLs per window by count, ties broken by URL code points."""
-    ranked = ranked_windows(segments, ["url"], ["cnt"], [F.desc("cnt"), F.asc("url")], n, slide)
+    ranked = ranked_windows(segments, ["url"], ["cnt"], ["cnt"], n, slide)
     return ranked.select("window_end", "rk", "url", "cnt")
 
 
@@ -122,7 +122,7 @@ def hot_ips(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top 5 client addresses by requests (any method) per sliding window, with distinct URLs."""
     req = page_requests(spark, base_dir)
     segments = sliding_distinct_segments(req, event_second(), ["ip"], "url", PAGE_WINDOW, PAGE_SLIDE, "urls")
-    ranked = ranked_windows(segments, ["ip"], ["cnt", "urls"], [F.desc("cnt"), F.asc("ip")], TOP_N, PAGE_SLIDE)
+    ranked = ranked_windows(segments, ["ip"], ["cnt", "urls"], ["cnt"], TOP_N, PAGE_SLIDE)
     return ranked.select("window_end", "rk", "ip", "cnt", "urls")
 
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -13,6 +15,7 @@ from clicktide.operators.changelog import table_diff
 from clicktide.operators.dedup import first_arrival
 from clicktide.operators.sketches import heavy_hitters
 from clicktide.operators.topn import top_n
+from clicktide.operators.windows import AT, UNTIL, best_of_batch, ranked_windows
 
 
 def test_prior_max_and_running_count_match_a_scan(spark):
@@ -209,3 +212,24 @@ def test_daily_hot_items_and_hourly_addresses_against_exact_counts(spark, small_
     estimate = both[next(c for c in approx.columns if "ip" in c)]
     assert len(both) == len(exact) == len(approx)
     assert ((estimate - both["n"]).abs() / both["n"]).max() <= 0.10
+
+
+def test_rankings_take_a_few_candidates_per_window_from_each_batch(spark):
+    rng = np.random.default_rng(3)
+    rows = [(f"k{i:04d}", int(at), int(at + rng.integers(1, 12)), int(rng.integers(1, 9)), "ab"[i % 2]) for i, at in enumerate(rng.integers(0, 40, 3000))]
+    rows.append((None, 5, 7, 8, "a"))
+    names = ["key", AT, UNTIL, "cnt", "kind"]
+    batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], names)
+    expected = {}
+    for key, at, until, cnt, kind in rows:
+        for index in range(at, until):
+            expected.setdefault((kind, index), []).append((-cnt, key or "", key))
+    expected = {w: [(-c, key) for c, _, key in sorted(found)[:5]] for w, found in expected.items()}
+    got = {}
+    best = best_of_batch(batch, ["kind"], ["key"], ["cnt"], 5).to_pylist()
+    for r in best:
+        got.setdefault((r["kind"], r["_index"]), []).append((r["cnt"], r["key"]))
+    assert got == expected
+    ranked = ranked_windows(spark.createDataFrame(rows, "key string, _at long, _until long, cnt long, kind string"), ["key"], ["cnt"], ["cnt"], 5, 1, ["kind"])
+    placed = sorted((r.kind, r.window_end // 1000, r.rk, r.cnt, r.key) for r in ranked.collect())
+    assert placed == sorted((*w, i + 1, *found) for w, rows in expected.items() for i, found in enumerate(rows))
