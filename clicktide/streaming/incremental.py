@@ -15,9 +15,11 @@ and folders into micro-batches, as long as folders arrive in name order.
 The newest folder may still receive files, which meet the watermark of the
 folders before it. So that watermark decides which windows are final.
 
-Counts per window are kept only while a window can still change ("open"
-windows) as a snapshot per batch; windows the watermark has passed are
-final, emitted once and dropped from the snapshot.
+Counts are kept only while a window can still change ("open" windows) as a
+snapshot per batch; windows the watermark has passed are final, emitted once
+and dropped from the snapshot. Sliding windows are kept as runs: how many rows
+of a key count in all windows from one to another. There are never more runs
+than rows, however many windows a row lies in.
 """
 
 from __future__ import annotations
@@ -105,6 +107,28 @@ def counted_index_range(t: Column, cutoff: Column, size: int, slide: int) -> tup
     return F.coalesce(lo, first), last
 
 
+def window_runs(
+    rows: DataFrame, t: Column, cutoff: Column, keys: Sequence[str], size: int, slide: int, count_col: str = "cnt"
+) -> DataFrame:
+    """``keys, lo, hi, count_col``: rows per key that count in the windows with index ``lo`` to ``hi``."""
+    lo, hi = counted_index_range(t, cutoff, size, slide)
+    runs = rows.groupBy(*keys, lo.alias("lo"), hi.alias("hi")).agg(F.count(F.lit(1)).alias(count_col))
+    return runs.where(F.col("lo") <= F.col("hi"))
+
+
+def merge_runs(open_runs: DataFrame, delta: DataFrame, keys: Sequence[str], count_col: str = "cnt") -> DataFrame:
+    """Add this batch's runs to those of the open windows."""
+    return open_runs.unionByName(delta).groupBy(*keys, "lo", "hi").agg(F.sum(count_col).cast("bigint").alias(count_col))
+
+
+def split_runs(runs: DataFrame, last: int | None) -> tuple[DataFrame, DataFrame]:
+    """The runs' parts up to the window with index ``last`` (None: none), and those after it."""
+    if last is None:
+        return runs.where(F.lit(False)), runs
+    upto = runs.where(F.col("lo") <= last).withColumn("hi", F.least("hi", F.lit(last).cast("bigint")))
+    return upto, runs.where(F.col("hi") > last).withColumn("lo", F.greatest("lo", F.lit(last + 1).cast("bigint")))
+
+
 def window_counts(
     rows: DataFrame, t: Column, cutoff: Column, keys: Sequence[str], size: int, slide: int, count_col: str = "cnt"
 ) -> DataFrame:
@@ -115,9 +139,7 @@ def window_counts(
     :func:`clicktide.operators.windows.run_totals`, so no aggregation runs over
     (window, key) pairs.
     """
-    lo, hi = counted_index_range(t, cutoff, size, slide)
-    runs = rows.groupBy(*keys, lo.alias("lo"), hi.alias("hi")).agg(F.count(F.lit(1)).alias(count_col))
-    runs = runs.where(F.col("lo") <= F.col("hi"))
+    runs = window_runs(rows, t, cutoff, keys, size, slide, count_col)
     totals = run_totals(runs, keys, [count_col], size // slide, combine=not keys)
     return totals.select((F.col(INDEX) * F.lit(slide * 1000)).alias("window_end"), *keys, count_col)
 

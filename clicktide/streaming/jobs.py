@@ -35,7 +35,7 @@ from pyspark.sql.streaming import StreamingQuery
 from clicktide.functions.time import HOUR
 from clicktide.operators.changelog import table_diff
 from clicktide.operators.reports import leaderboards
-from clicktide.operators.topn import top_n
+from clicktide.operators.windows import ranked_windows, run_segments
 from clicktide.sources.lines import (
     MOST_SECONDS,
     PARSED,
@@ -50,9 +50,11 @@ from clicktide.streaming.incremental import (
     advance_marks,
     marks_schema,
     merge_counts,
+    merge_runs,
     newest_event,
     split_closed,
-    window_counts,
+    split_runs,
+    window_runs,
     with_folder_marks,
 )
 from clicktide.streaming.ranking import changes, ranking_schema, revise
@@ -81,9 +83,8 @@ URL_RANKING = ranking_schema("url", T.StringType())
 ITEM_COUNTS = T.StructType(
     [T.StructField("window_end", T.LongType()), T.StructField("item_id", T.LongType()), T.StructField("cnt", T.LongType())]
 )
-URL_COUNTS = T.StructType(
-    [T.StructField("window_end", T.LongType()), T.StructField("url", T.StringType()), T.StructField("cnt", T.LongType())]
-)
+ITEM_RUNS = T.StructType([T.StructField("item_id", T.LongType()), *[T.StructField(c, T.LongType()) for c in ("lo", "hi", "cnt")]])
+URL_RUNS = T.StructType([T.StructField("url", T.StringType()), *[T.StructField(c, T.LongType()) for c in ("lo", "hi", "cnt")]])
 VISITS = T.StructType(
     [T.StructField("window_end", T.LongType()), T.StructField("user_id", T.LongType()), T.StructField("views", T.LongType())]
 )
@@ -186,9 +187,22 @@ def _closing(close: Callable[[], None], close_at_end: bool, processing_time: str
     return close if close_at_end and not processing_time else None
 
 
-def _rank(counts: DataFrame, key: str, n: int) -> DataFrame:
-    ranked = top_n(counts.where(F.col("cnt") > 0), ["window_end"], [F.desc("cnt"), F.asc(key)], n)
-    return ranked.select("window_end", "rk", key, "cnt")
+def _rank(runs: DataFrame, key: str, n: int, size: int, slide: int) -> DataFrame:
+    segments = run_segments(runs, [key], ["cnt"], size // slide, combine=False)
+    return ranked_windows(segments, [key], ["cnt"], ["cnt"], n, slide).select("window_end", "rk", key, "cnt")
+
+
+def _rank_items(runs: DataFrame, n: int) -> DataFrame:
+    return _rank(runs, "item_id", n, ITEM_WINDOW_S, ITEM_SLIDE_S)
+
+
+def _rank_urls(runs: DataFrame, n: int) -> DataFrame:
+    return _rank(runs, "url", n, PAGE_WINDOW_S, PAGE_SLIDE_S)
+
+
+def _last_window(mark: int | None, behind: int, slide: int) -> int | None:
+    """Index of the last window that ends ``behind`` seconds before a watermark or earlier."""
+    return None if mark is None else (mark - behind) // slide
 
 
 def _publish_ranking(ranked: DataFrame, loc: Locations, key: str, label: str, batch_id: int | None) -> None:
@@ -265,18 +279,18 @@ def hot_items_job(
         events = _accepted_behavior_rows(parsed).persist()
         marks = advance_marks(events, loc.table("marks"), FOLDER, F.col("ts"), batch_id)
         views = with_folder_marks(events, FOLDER, marks).where(_is_view())
-        delta = window_counts(views, F.col("ts"), F.col(FOLDER_MARK), ["item_id"], ITEM_WINDOW_S, ITEM_SLIDE_S)
-        counts = merge_counts(latest_before(spark, loc.table("state"), batch_id, ITEM_COUNTS), delta, ["item_id"])
+        delta = window_runs(views, F.col("ts"), F.col(FOLDER_MARK), ["item_id"], ITEM_WINDOW_S, ITEM_SLIDE_S)
+        counts = merge_runs(latest_before(spark, loc.table("state"), batch_id, ITEM_RUNS), delta, ["item_id"])
         counts = counts.persist()
-        final, still_open = split_closed(counts, None if marks.after is None else marks.after * 1000)
-        _publish_ranking(_rank(final, "item_id", n), loc, "item_id", "itemId", batch_id)
+        final, still_open = split_runs(counts, _last_window(marks.after, 0, ITEM_SLIDE_S))
+        _publish_ranking(_rank_items(final, n), loc, "item_id", "itemId", batch_id)
         write_snapshot(still_open, loc.table("state"), batch_id)
         counts.unpersist()
         events.unpersist()
 
     def close() -> None:
         spark = lines.sparkSession
-        _publish_ranking(_rank(latest(spark, loc.table("state"), ITEM_COUNTS), "item_id", n), loc, "item_id", "itemId", None)
+        _publish_ranking(_rank_items(latest(spark, loc.table("state"), ITEM_RUNS), n), loc, "item_id", "itemId", None)
 
     query = each_batch(lines, step, "lines", loc, processing_time)
     return Job([query], _closing(close, close_at_end, processing_time))
@@ -540,7 +554,7 @@ def traffic_table(spark: SparkSession, loc: Locations) -> DataFrame:
 # --------------------------------------------------------------------------- hot pages
 
 def _page_counts(batch: DataFrame, loc: Locations, batch_id: int) -> tuple[DataFrame, DataFrame, Marks]:
-    """Parse, quarantine, route late GETs; return (requests with marks, merged counts, the marks)."""
+    """Parse, quarantine, route late GETs; return (requests with marks, merged runs of windows, the marks)."""
     spark = batch.sparkSession
     parsed = parse_access_lines(batch)
     write_batch(rejected_lines(parsed), loc.table("quarantine"), batch_id)
@@ -551,10 +565,10 @@ def _page_counts(batch: DataFrame, loc: Locations, batch_id: int) -> tuple[DataF
     late = marked.where(is_get() & (F.col(FOLDER_MARK) - F.lit(PAGE_DISORDER_S) >= last_end + F.lit(PAGE_LATENESS_S)))
     write_batch(late.select(*LATE_SCHEMA.fieldNames()), loc.table("late"), batch_id)
     gets = marked.where(is_get())
-    delta = window_counts(
+    delta = window_runs(
         gets, F.col("t"), F.col(FOLDER_MARK) - F.lit(PAGE_CUTOFF_S), ["url"], PAGE_WINDOW_S, PAGE_SLIDE_S
     )
-    counts = merge_counts(latest_before(spark, loc.table("state"), batch_id, URL_COUNTS), delta, ["url"]).persist()
+    counts = merge_runs(latest_before(spark, loc.table("state"), batch_id, URL_RUNS), delta, ["url"]).persist()
     # The parsed rows are needed only until the marked rows and counts are cached.
     marked.count()
     counts.count()
@@ -574,15 +588,15 @@ def hot_pages_job(
 
     def step(batch: DataFrame, batch_id: int) -> None:
         marked, counts, marks = _page_counts(batch, loc, batch_id)
-        final, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
-        _publish_ranking(_rank(final, "url", n), loc, "url", "page", batch_id)
+        final, still_open = split_runs(counts, _last_window(marks.after, PAGE_CUTOFF_S, PAGE_SLIDE_S))
+        _publish_ranking(_rank_urls(final, n), loc, "url", "page", batch_id)
         write_snapshot(still_open, loc.table("state"), batch_id)
         counts.unpersist()
         marked.unpersist()
 
     def close() -> None:
         spark = lines.sparkSession
-        _publish_ranking(_rank(latest(spark, loc.table("state"), URL_COUNTS), "url", n), loc, "url", "page", None)
+        _publish_ranking(_rank_urls(latest(spark, loc.table("state"), URL_RUNS), n), loc, "url", "page", None)
 
     return Job([each_batch(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))
 
@@ -613,33 +627,30 @@ def hot_pages_revisions_job(
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         marked, counts, marks = _page_counts(batch, loc, batch_id)
-        previous = latest_before(spark, loc.table("state"), batch_id, URL_COUNTS)
-        fired_before = None if marks.newest_before is None else (marks.newest_before - PAGE_DISORDER_S) * 1000
-        fired_after = None if marks.newest_after is None else (marks.newest_after - PAGE_DISORDER_S) * 1000
-        end = F.col("window_end")
-        touched = counts.join(previous, ["window_end", "url", "cnt"], "left_anti").select("window_end").distinct()
-        old_top = _rank(previous.join(touched, "window_end", "left_semi"), "url", n)
-        new_top = _rank(counts, "url", n)
-        changed = table_diff(old_top, new_top.join(touched, "window_end", "left_semi"), ["window_end", "rk"], ["url", "cnt"])
-        changed = changed.select("window_end").distinct()
-        was_fired = F.lit(False) if fired_before is None else end <= F.lit(fired_before)
-        is_fired = F.lit(False) if fired_after is None else end <= F.lit(fired_after)
-        first = new_top.where(is_fired & ~was_fired)
-        revised = new_top.where(was_fired).join(changed, "window_end", "left_semi")
+        previous = latest_before(spark, loc.table("state"), batch_id, URL_RUNS)
+        fired_before = _last_window(marks.newest_before, PAGE_DISORDER_S, PAGE_SLIDE_S)
+        fired_after = _last_window(marks.newest_after, PAGE_DISORDER_S, PAGE_SLIDE_S)
+        old_top = _rank_urls(split_runs(previous, fired_before)[0], n)
+        new_top = _rank_urls(split_runs(counts, fired_after)[0], n).persist()
+        was_fired = F.lit(False) if fired_before is None else F.col("window_end") <= F.lit(fired_before * PAGE_SLIDE_S * 1000)
+        changed = table_diff(old_top, new_top.where(was_fired), ["window_end", "rk"], ["url", "cnt"])
+        first = new_top.where(~was_fired)
+        revised = new_top.where(was_fired).join(changed.select("window_end").distinct(), "window_end", "left_semi")
         published = first.unionByName(revised).withColumn("revision", F.lit(batch_id).cast("bigint"))
         write_batch(published.select(*REVISION_SCHEMA.fieldNames()), loc.table("revisions"), batch_id)
-        _, still_open = split_closed(counts, None if marks.after is None else (marks.after - PAGE_CUTOFF_S) * 1000)
+        _, still_open = split_runs(counts, _last_window(marks.after, PAGE_CUTOFF_S, PAGE_SLIDE_S))
         write_snapshot(still_open, loc.table("state"), batch_id)
+        new_top.unpersist()
         counts.unpersist()
         marked.unpersist()
 
     def close() -> None:
         spark = lines.sparkSession
         newest = newest_event(latest(spark, loc.table("marks"), marks_schema(FOLDER, T.StringType())))
-        state = latest(spark, loc.table("state"), URL_COUNTS)
-        unfired = state if newest is None else state.where(F.col("window_end") > F.lit((newest - PAGE_DISORDER_S) * 1000))
+        state = latest(spark, loc.table("state"), URL_RUNS)
+        _, unfired = split_runs(state, _last_window(newest, PAGE_DISORDER_S, PAGE_SLIDE_S))
         final_id = max(batch_ids(spark, loc.table("revisions")) or [-1]) + 1
-        last = _rank(unfired, "url", n).withColumn("revision", F.lit(final_id).cast("bigint"))
+        last = _rank_urls(unfired, n).withColumn("revision", F.lit(final_id).cast("bigint"))
         _write_open(last.select(*REVISION_SCHEMA.fieldNames()), loc, "revisions")
 
     return Job([each_batch(lines, step, "lines", loc, processing_time)], _closing(close, close_at_end, processing_time))

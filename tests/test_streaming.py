@@ -7,9 +7,11 @@ import os
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from clicktide.streaming import jobs as J
 from clicktide.streaming import revised as R
+from clicktide.streaming.incremental import merge_runs, split_runs, window_runs
 from clicktide.streaming.ranking import changes
 from clicktide.streaming.sources import BEHAVIOR_SCHEMA, LINE_SCHEMA, behavior_stream, line_stream, text_lines, text_stream
 
@@ -259,3 +261,12 @@ def test_ranks_have_no_gap_after_any_change(spark):
         ranks = sorted(rk for end, rk, _, _ in live if end == change.window_end)
         assert ranks == list(range(1, len(ranks) + 1))
     assert live == set(new) and all(c.window_end != 2 and (c.window_end, c.rk) != (1, 1) for c in log)
+
+
+def test_open_windows_are_kept_as_runs_and_not_one_by_one(spark):
+    gets = spark.createDataFrame([("/a", 1000), ("/a", 1001), ("/b", 1003)], "url string, t long")
+    runs = window_runs(gets, F.col("t"), F.lit(None).cast("long"), ["url"], 600, 5)
+    assert sorted(map(tuple, runs.collect())) == [("/a", 201, 320, 2), ("/b", 201, 320, 1)]
+    final, still_open = split_runs(merge_runs(runs, runs, ["url"]), 250)
+    assert sorted(map(tuple, final.collect())) == [("/a", 201, 250, 4), ("/b", 201, 250, 2)]
+    assert sorted(map(tuple, still_open.collect())) == [("/a", 251, 320, 4), ("/b", 251, 320, 2)]
