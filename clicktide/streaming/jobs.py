@@ -163,7 +163,7 @@ def _start(writer, name: str, loc: Locations, processing_time: str | None) -> St
 
 def each_batch(
     df: DataFrame, fn: Callable[[DataFrame, int], None], name: str, loc: Locations,
-    processing_time: str | None, mode: str = "append",
+    processing_time: str | None,
 ) -> StreamingQuery:
     def run(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
@@ -172,7 +172,7 @@ def each_batch(
         finally:
             batch.unpersist()
 
-    return _start(df.writeStream.outputMode(mode).foreachBatch(run), name, loc, processing_time)
+    return _start(df.writeStream.foreachBatch(run), name, loc, processing_time)
 
 
 def _is_view() -> Column:
@@ -401,26 +401,31 @@ def changelog_table(spark: SparkSession, loc: Locations) -> DataFrame:
 def hot_items_changelog_job(events: DataFrame, loc: Locations, processing_time: str | None = None) -> Job:
     """Typed behaviour stream -> changelog of the hot items ranking; every view counts, however late.
 
-    A windowed count in update mode (Spark state store): each micro-batch
-    yields the new counts of the (window, item) pairs it changed, and the live
-    top 5 of the touched windows is revised from them (see
-    :mod:`clicktide.streaming.ranking`). With no lateness bound no window ever
-    becomes final, so nothing is evicted.
+    With no lateness bound no window ever becomes final, so all counts are kept:
+    each batch adds its own as runs of windows to ``counts`` and rewrites none
+    of the earlier ones. It then ranks the windows from its oldest to its
+    newest view anew and publishes what changes (see
+    :mod:`clicktide.streaming.ranking`).
     """
-    views = events.where(_is_view()).select(F.timestamp_seconds("ts").alias("event_time"), "item_id")
-    counts = views.groupBy(F.window("event_time", "1 hour", "5 minutes").alias("window"), "item_id").agg(
-        F.count(F.lit(1)).alias("cnt")
-    ).select(F.unix_millis(F.col("window.end")).alias("window_end"), "item_id", "cnt")
-    order = [F.desc("cnt"), F.asc("item_id")]
+    views = events.where(_is_view()).select("item_id", "ts")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        delta = window_runs(batch, F.col("ts"), F.lit(None).cast("long"), ["item_id"], ITEM_WINDOW_S, ITEM_SLIDE_S)
+        write_batch(delta, loc.table("counts"), batch_id)
+        counts = read_table(spark, loc.table("counts"), ITEM_RUNS).where(F.col(BATCH) <= batch_id)
+        first, last = counts.where(F.col(BATCH) == batch_id).agg(F.min("lo"), F.max("hi")).first()
+        if first is None:
+            first, last = 0, -1
+        touched = split_runs(split_runs(counts.drop(BATCH), last)[0], first - 1)[1]
+        top = _rank_items(touched, TOP_N).persist()
         live = latest_before(spark, loc.table("live"), batch_id, ITEM_RANKING)
-        new_live, old_touched, new_touched = revise(live, batch, "item_id", order, TOP_N)
-        write_batch(changes(old_touched, new_touched, "item_id", batch_id), loc.table("changelog"), batch_id)
+        new_live, old = revise(live, top, first * ITEM_SLIDE_S * 1000, last * ITEM_SLIDE_S * 1000)
+        write_batch(changes(old, top, "item_id", batch_id), loc.table("changelog"), batch_id)
         write_snapshot(new_live, loc.table("live"), batch_id)
+        top.unpersist()
 
-    return Job([each_batch(counts, publish, "counts", loc, processing_time, mode="update")])
+    return Job([each_batch(views, publish, "counts", loc, processing_time)])
 
 
 # --------------------------------------------------------------------------- hourly traffic

@@ -1,21 +1,16 @@
-"""Top-N rankings kept current from update-mode window counts.
+"""Top-N rankings kept current while counts of any window may still grow.
 
-A streaming aggregation in update mode emits, per micro-batch, the new count
-of every (window, key) it changed. Counts only grow, so a key outside a
-window's top N that did not change cannot enter it: the new top N of a window
-is the top N of its previous top N (with updated counts) and the keys updated
-in this batch. The live ranking therefore needs only N rows per window, never
-the window's full key set; it is stored as one small snapshot per batch.
+The live ranking holds N rows per window, never the window's full key set, and
+is stored as one small snapshot per batch. A batch ranks the windows anew that
+its rows can lie in, and the changelog tells how their live rows change.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktide.operators.topn import top_n
-
 
 def ranking_schema(key: str, key_type: T.DataType) -> T.StructType:
     return T.StructType(
@@ -28,25 +23,13 @@ def ranking_schema(key: str, key_type: T.DataType) -> T.StructType:
     )
 
 
-def revise(
-    live: DataFrame, updates: DataFrame, key: str, order: list[Column], n: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Re-rank the windows touched by ``updates`` (``window_end, key, cnt``).
+def revise(live: DataFrame, ranked: DataFrame, first: int, last: int) -> tuple[DataFrame, DataFrame]:
+    """Put a new ranking of the windows that end from ``first`` to ``last`` (epoch ms) in place of the live one.
 
-    Returns ``(new_live, old_touched, new_touched)``: the whole live ranking
-    after the batch, and the touched windows' rankings before and after.
+    Returns ``(new_live, old)``: the whole live ranking after that, and its rows that were replaced.
     """
-    touched = updates.select("window_end").distinct()
-    old_touched = live.join(touched, "window_end", "left_semi")
-    candidates = (
-        old_touched.select("window_end", key, "cnt")
-        .unionByName(updates.select("window_end", key, "cnt"))
-        .groupBy("window_end", key)
-        .agg(F.max("cnt").alias("cnt"))
-    )
-    new_touched = top_n(candidates, ["window_end"], order, n).select("window_end", "rk", key, "cnt")
-    new_live = live.join(touched, "window_end", "left_anti").unionByName(new_touched)
-    return new_live, old_touched, new_touched
+    replaced = F.col("window_end").between(first, last)
+    return live.where(~replaced).unionByName(ranked), live.where(replaced)
 
 
 def changes(old: DataFrame, new: DataFrame, key: str, batch_id: int) -> DataFrame:

@@ -118,16 +118,21 @@ def test_a_resumed_run_reports_each_hour_once(spark, tmp_path):
     assert [r[1] for r in rows(J.hourly_table(spark, loc))] == [3, 1, 2, 1]
 
 
-def test_upserted_traffic_is_the_same_for_any_grouping_and_after_a_replay(spark, tmp_path):
-    folder = str(tmp_path / "feed")
+def put_views(spark, folder, views):
+    """Write (seq, item, second, arrival second) as one file of a typed view each."""
     os.makedirs(folder)
-    seconds = [(0, 10, 10), (1, 7300, 3605), (2, 20, 3610), (3, 3590, 3620), (4, 9000, 7205), (5, 7205, 7210)]
-    for seq, second, arrived in seconds:
-        row = (seq, seq % 3, 5, 1, "pv", DAY + second, dt.datetime.fromtimestamp(DAY + arrived, dt.UTC))
+    for seq, item, second, arrived in views:
+        row = (seq, seq % 3, item, 1, "pv", DAY + second, dt.datetime.fromtimestamp(DAY + arrived, dt.UTC))
         path = os.path.join(folder, f"{seq}.parquet")
         frame = spark.createDataFrame([row], BEHAVIOR_SCHEMA).toPandas()
         frame.astype({"category_id": "int32", "arrival_time": "datetime64[us]"}).to_parquet(path, index=False)
         os.utime(path, (DAY + seq, DAY + seq))
+
+
+def test_upserted_traffic_is_the_same_for_any_grouping_and_after_a_replay(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    seconds = [(0, 10, 10), (1, 7300, 3605), (2, 20, 3610), (3, 3590, 3620), (4, 9000, 7205), (5, 7205, 7210)]
+    put_views(spark, folder, [(seq, 5, second, arrived) for seq, second, arrived in seconds])
     found = []
     for files in (1, 10):
         loc = locations(tmp_path, str(files))
@@ -142,6 +147,30 @@ def test_upserted_traffic_is_the_same_for_any_grouping_and_after_a_replay(spark,
     assert rows(J.traffic_table(spark, loc)) == found[0]
 
 
+def test_changelog_keeps_one_count_for_all_windows_of_a_view(spark, tmp_path):
+    folder = str(tmp_path / "feed")
+    views = [(0, 5, 10, 10), (1, 6, 7300, 7305), (2, 6, 20, 7310), (3, 6, 3590, 7320), (4, 7, 90000, 90000)]
+    put_views(spark, folder, views)
+    want = Counter((DAY + s // 300 * 300 + 300 * i, item) for _, item, s, _ in views for i in range(1, 13))
+
+    def live(loc):
+        found = set()
+        for change in J.changelog_table(spark, loc).orderBy("change_seq").collect():
+            row = tuple(change)[2:]
+            assert (row in found) != change.is_add
+            found ^= {row}
+        return {(end // 1000, item): n for end, _, item, n in found}
+
+    for files in (1, 10):
+        loc = locations(tmp_path, str(files))
+        J.hot_items_changelog_job(behavior_stream(spark, folder, files), loc).finish()
+        assert live(loc) == want
+        assert spark.read.parquet(loc.table("counts")).count() == len(views)
+    forget_last_commit(tmp_path / "1" / "check" / "counts")
+    J.hot_items_changelog_job(behavior_stream(spark, folder, 1), locations(tmp_path, "1")).finish()
+    assert live(locations(tmp_path, "1")) == want
+
+
 def test_jobs_read_plain_text_files(spark, tmp_path):
     for i, (name, lines) in enumerate(BEHAVIOR):
         path = tmp_path / "feed" / name
