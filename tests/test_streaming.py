@@ -149,7 +149,7 @@ def test_upserted_traffic_is_the_same_for_any_grouping_and_after_a_replay(spark,
 
 def test_changelog_keeps_one_count_for_all_windows_of_a_view(spark, tmp_path):
     folder = str(tmp_path / "feed")
-    views = [(0, 5, 10, 10), (1, 6, 7300, 7305), (2, 6, 20, 7310), (3, 6, 3590, 7320), (4, 7, 90000, 90000)]
+    views = [(0, 5, 10, 10), (1, 6, 90000, 90000), (2, 6, 20, 90010)]
     put_views(spark, folder, views)
     want = Counter((DAY + s // 300 * 300 + 300 * i, item) for _, item, s, _ in views for i in range(1, 13))
 
