@@ -48,20 +48,27 @@ class Marks:
 
     by_folder: DataFrame
     after: int | None
-    newest_before: int | None
     newest_after: int | None
+    earlier: DataFrame
+
+    @property
+    def newest_before(self) -> int | None:
+        """Read from the earlier snapshot only by the jobs that publish windows before they are final."""
+        return newest_event(self.earlier)
 
 
 def _exclusive_marks(newest: DataFrame, folder: str) -> DataFrame:
     """``folder, _folder_mark``: newest event second over folders with a smaller name (null for the first)."""
     earlier = Window.orderBy(folder).rowsBetween(Window.unboundedPreceding, -1)
-    return newest.select(folder, F.max("max_event").over(earlier).alias(FOLDER_MARK))
+    return newest.select(folder, "max_event", F.max("max_event").over(earlier).alias(FOLDER_MARK))
 
 
-def settled_mark(newest: DataFrame, folder: str) -> int | None:
-    """The watermark that every row still to come has at least."""
+def settled_marks(newest: DataFrame, folder: str) -> tuple[int | None, int | None]:
+    """The watermark that every row still to come has at least, and the newest event second of all folders."""
     last = _exclusive_marks(newest, folder).orderBy(F.desc(folder)).first()
-    return None if last is None else last[FOLDER_MARK]
+    if last is None:
+        return None, None
+    return last[FOLDER_MARK], max((t for t in (last[FOLDER_MARK], last["max_event"]) if t is not None), default=None)
 
 
 def newest_event(newest: DataFrame) -> int | None:
@@ -81,8 +88,7 @@ def advance_marks(rows: DataFrame, table: str, folder: str, t: Column, batch_id:
     merged = earlier.unionByName(mine).groupBy(folder).agg(F.max("max_event").alias("max_event"))
     write_snapshot(merged.coalesce(1), table, batch_id)
     now = latest_before(spark, table, batch_id + 1, schema)
-    return Marks(_exclusive_marks(now, folder), settled_mark(now, folder),
-                 newest_event(earlier), newest_event(now))
+    return Marks(_exclusive_marks(now, folder).drop("max_event"), *settled_marks(now, folder), earlier)
 
 
 def marks_schema(folder: str, kind: T.DataType) -> T.StructType:

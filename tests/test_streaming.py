@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clicktide.streaming import jobs as J
 from clicktide.streaming import revised as R
-from clicktide.streaming.incremental import merge_runs, split_runs, window_runs
+from clicktide.streaming.incremental import advance_marks, merge_runs, split_runs, window_runs
 from clicktide.streaming.ranking import changes
 from clicktide.streaming.sources import BEHAVIOR_SCHEMA, LINE_SCHEMA, behavior_stream, line_stream, text_lines, text_stream
 
@@ -299,3 +299,18 @@ def test_open_windows_are_kept_as_runs_and_not_one_by_one(spark):
     final, still_open = split_runs(merge_runs(runs, runs, ["url"]), 250)
     assert sorted(map(tuple, final.collect())) == [("/a", 201, 250, 4), ("/b", 201, 250, 2)]
     assert sorted(map(tuple, still_open.collect())) == [("/a", 251, 320, 4), ("/b", 251, 320, 2)]
+
+
+def test_watermarks_of_a_batch_are_read_at_once(spark, tmp_path):
+    table = str(tmp_path / "marks")
+    advance_marks(spark.createDataFrame([("a", 50), ("b", 90)], "folder string, t long"), table, "folder", F.col("t"), 0)
+    batch = spark.createDataFrame([("b", 95), ("c", 70)], "folder string, t long")
+    spark.sparkContext.setJobGroup("all of it", "")
+    marks = advance_marks(batch, table, "folder", F.col("t"), 1)
+    spark.sparkContext.setJobGroup("one look", "")
+    before = marks.newest_before
+    spark.sparkContext.setJobGroup("", "")
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    assert (marks.after, before, marks.newest_after) == (95, 90, 95)
+    assert sorted(map(tuple, marks.by_folder.collect())) == [("a", None), ("b", 50), ("c", 95)]
+    assert len(jobs("one look")) > 0, "only jobs that need the newest event before a batch look it up"
