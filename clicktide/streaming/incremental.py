@@ -31,7 +31,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clicktide.operators.windows import INDEX, run_totals
 from clicktide.streaming.sinks import latest_before, write_snapshot
 
 FOLDER_MARK = "_folder_mark"
@@ -135,21 +134,6 @@ def split_runs(runs: DataFrame, last: int | None) -> tuple[DataFrame, DataFrame]
     return upto, runs.where(F.col("hi") > last).withColumn("lo", F.greatest("lo", F.lit(last + 1).cast("bigint")))
 
 
-def window_counts(
-    rows: DataFrame, t: Column, cutoff: Column, keys: Sequence[str], size: int, slide: int, count_col: str = "cnt"
-) -> DataFrame:
-    """``window_end, keys, count_col``: counted rows per window and key.
-
-    Rows are grouped per (key, first index, last index), and those runs are
-    summed per window with the change-point sum of
-    :func:`clicktide.operators.windows.run_totals`, so no aggregation runs over
-    (window, key) pairs.
-    """
-    runs = window_runs(rows, t, cutoff, keys, size, slide, count_col)
-    totals = run_totals(runs, keys, [count_col], size // slide, combine=not keys)
-    return totals.select((F.col(INDEX) * F.lit(slide * 1000)).alias("window_end"), *keys, count_col)
-
-
 def merge_counts(open_counts: DataFrame, delta: DataFrame, keys: Sequence[str], count_col: str = "cnt") -> DataFrame:
     """Add this batch's counts to the open windows' counts."""
     both = open_counts.select("window_end", *keys, count_col).unionByName(delta.select("window_end", *keys, count_col))

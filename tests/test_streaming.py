@@ -209,6 +209,15 @@ def test_url_counts_are_revised_survive_a_replay_and_are_repaired(spark, tmp_pat
         assert rows(R.repaired_url_counts(spark, loc)) == sorted((end * 1000, url, 0, n, n) for (end, url), n in missed.items())
 
 
+def test_url_counts_take_no_more_rows_than_requests(spark, tmp_path):
+    folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
+    put_lines(spark, folder, 0, ACCESS)
+    R.url_counts_job(line_stream(spark, folder), loc).finish()
+    R.repair_url_counts(spark, loc)
+    assert spark.read.parquet(loc.table("url_counts")).where("event_day is not null").count() <= 2 * sum(len(lines) for _, lines in ACCESS)
+    assert R.repaired_url_counts(spark, loc).count() == 120
+
+
 def test_a_late_request_joins_two_visits(spark, tmp_path):
     folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
     feed = [("access/20260302/00/a.log", [get(86000, "/b"), get(86000, "/a"), get(100, "/x")]),
