@@ -209,6 +209,19 @@ def test_url_counts_are_revised_survive_a_replay_and_are_repaired(spark, tmp_pat
         assert rows(R.repaired_url_counts(spark, loc)) == sorted((end * 1000, url, 0, n, n) for (end, url), n in missed.items())
 
 
+def test_lines_of_a_batch_are_parsed_once(spark, tmp_path, monkeypatch):
+    folder, loc, seen, parse = str(tmp_path / "feed"), locations(tmp_path, "job"), spark.sparkContext.accumulator(0), J.parse_access_lines
+
+    def counted(line):
+        seen.add(1)
+        return line
+
+    monkeypatch.setattr(J, "parse_access_lines", lambda lines: parse(lines.withColumn("line", F.udf(counted)("line"))))
+    put_lines(spark, folder, 0, ACCESS)
+    J.hot_pages_job(line_stream(spark, folder), loc, close_at_end=False).finish()
+    assert seen.value == sum(len(lines) for _, lines in ACCESS)
+
+
 def test_url_counts_take_no_more_rows_than_requests(spark, tmp_path):
     folder, loc = str(tmp_path / "feed"), locations(tmp_path, "job")
     put_lines(spark, folder, 0, ACCESS)
